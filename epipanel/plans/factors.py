@@ -381,28 +381,59 @@ def factor_regression(
     socio: DataFrame, deaths: DataFrame, vacc: DataFrame, measure: str = "total_cases"
 ) -> DataFrame:
     """Ordinary least squares of 100 * measure / population on the six
-    factors, with an intercept and no penalty, fitted by Spark ML's normal
-    equation solver (one distributed pass for the sufficient statistics).
-    Returns one row per term plus 'r2' and 'rows'."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    factors, with an intercept and no penalty.
+
+    Spark computes the sufficient statistics in two global aggregations over
+    the training rows (means and spreads, then cross-products of the
+    standardized, centred columns); only those 7x7 numbers reach the driver,
+    where the normal equations are solved. When the factors are collinear
+    (or there are fewer rows than terms) the least-squares fit is not unique
+    and the minimum-norm solution in standardized units is reported.
+    Returns one row per term plus 'r2' and 'rows'.
+    """
+    import numpy as np
 
     base = social_base(socio, deaths, vacc)
-    train = base.filter(
-        F.col("population").isNotNull() & (F.col("population") != 0)
-    ).filter(F.col(measure).isNotNull())
-    train = filter_not_null(train, *FACTORS).select(
-        *[F.col(f).cast("double") for f in FACTORS], pct(measure, "population").alias("label")
-    )
-    features = VectorAssembler(inputCols=list(FACTORS), outputCol="features").transform(train)
-    model = LinearRegression(
-        featuresCol="features", labelCol="label", fitIntercept=True, regParam=0.0, solver="auto"
-    ).fit(features)
-    summary = model.summary
-    terms = [("intercept", float(model.intercept))]
-    terms += [(f, float(c)) for f, c in zip(FACTORS, model.coefficients.toArray())]
-    terms += [("r2", float(summary.r2)), ("rows", float(summary.numInstances))]
+    train = filter_not_null(
+        base.filter(F.col("population").isNotNull() & (F.col("population") != 0)), measure, *FACTORS
+    ).select(*[F.col(f).cast("double").alias(f) for f in FACTORS], pct(measure, "population").alias("y"))
+    cols = [*FACTORS, "y"]
+    moments = train.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in FACTORS],
+    ).first()
+    n = int(moments["n"])
     spark = base.sparkSession
+    if n == 0:
+        terms = [("intercept", None), *[(f, None) for f in FACTORS], ("r2", None), ("rows", 0.0)]
+        return spark.createDataFrame(terms, "term string, coefficient double")
+    means = {c: float(moments[f"m_{c}"]) for c in cols}
+    spreads = {f: float(moments[f"s_{f}"] or 0.0) for f in FACTORS}
+    z = {
+        f: (F.col(f) - F.lit(means[f])) / F.lit(spreads[f]) if spreads[f] > 0 else F.lit(0.0)
+        for f in FACTORS
+    }
+    yc = F.col("y") - F.lit(means["y"])
+    k = len(FACTORS)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    sums = train.agg(
+        *[F.sum(z[FACTORS[i]] * z[FACTORS[j]]).alias(f"g_{i}_{j}") for i, j in pairs],
+        *[F.sum(z[f] * yc).alias(f"c_{i}") for i, f in enumerate(FACTORS)],
+        F.sum(yc * yc).alias("syy"),
+    ).first()
+    gram = np.zeros((k, k))
+    for i, j in pairs:
+        gram[i, j] = gram[j, i] = float(sums[f"g_{i}_{j}"])
+    cross = np.array([float(sums[f"c_{i}"]) for i in range(k)])
+    syy = float(sums["syy"])
+    b = np.linalg.lstsq(gram, cross, rcond=None)[0]
+    coef = [b[i] / spreads[f] if spreads[f] > 0 else 0.0 for i, f in enumerate(FACTORS)]
+    intercept = means["y"] - sum(c * means[f] for c, f in zip(coef, FACTORS))
+    sse = max(syy - 2.0 * float(b @ cross) + float(b @ gram @ b), 0.0)
+    r2 = 1.0 - sse / syy if syy > 0 else None
+    terms = [("intercept", float(intercept)), *[(f, float(c)) for f, c in zip(FACTORS, coef)]]
+    terms += [("r2", r2), ("rows", float(n))]
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
