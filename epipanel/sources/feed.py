@@ -14,8 +14,8 @@ Accepted rows get one spelling per location (the one most rows use when case
 is ignored, ties to the smallest in binary order), and per location and day
 the latest delivery wins (ties broken by the greatest row, so reruns agree).
 
-Outputs are written as Parquet into folders named after a checksum of the
-input, table by table; a table whose folder is already complete is not
+Outputs are written as Parquet into folders named after the identity of
+the input files, table by table; a table whose folder is already complete is not
 written again. A rerun therefore changes nothing, and a run restarted after
 a stop completes the missing tables without duplicating finished ones and
 without deleting anything.
@@ -164,6 +164,25 @@ def content_tag(df: DataFrame) -> str:
     return f"{n}-{abs(int(total or 0)) % (1 << 64):016x}"
 
 
+def version_tag(df: DataFrame) -> str:
+    """Identity of a DataFrame's input: its files' paths, sizes and
+    modification times (read from the file system, no data pass). Inputs
+    that are not file scans fall back to ``content_tag``."""
+    import hashlib
+
+    spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    if not files:
+        return "c" + content_tag(df)
+    conf = spark._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for name in files:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return "f" + digest.hexdigest()[:20]
+
+
 def _complete(spark: SparkSession, folder: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
@@ -189,7 +208,7 @@ def load_wide_feed(spark: SparkSession, wide: DataFrame, out_root: str | None =
     """Validate and type the feed, quarantine rejected rows and write the
     accepted rows as the three typed tables. Returns the stored tables."""
     root = (out_root or f"{work_dir(spark).rstrip('/')}/feed").rstrip("/")
-    folder = f"{root}/load-{content_tag(wide)}"
+    folder = f"{root}/load-{version_tag(wide)}"
     quarantine = write_once(spark, quarantined_rows(wide), f"{folder}/quarantine")
     feed = write_once(spark, accepted_feed(wide), f"{folder}/feed")
     tables = {name: write_once(spark, df, f"{folder}/{name}") for name, df in split_feed(feed).items()}
@@ -227,7 +246,7 @@ def merge_feed_into_panel(
         )
         kept = current.join(incoming.select("location", "date"), ["location", "date"], "left_anti")
         result = kept.unionByName(incoming.select(*cols))
-        tag = content_tag(current)
+        tag = version_tag(panel[name])
         merged[name] = write_once(spark, result, f"{load.folder}/merged-{name}-{tag}")
     summary = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return summary, merged

@@ -20,42 +20,6 @@ from pyspark.sql.streaming.state import GroupState
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def apply_revisions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One (location, date): keep the winning report of each region and emit
-    the day's sums when a winner changes."""
-    location, day = key
-    winners, version = (json.loads(state.get[0]), state.get[1]) if state.exists else ({}, 0)
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(ts=pdf["reported_at"].astype("int64"))
-        best = pdf.sort_values(["revision", "ts", "report_id"]).drop_duplicates("region", keep="last")
-        for row in best.itertuples(index=False):
-            tests = None if pd.isna(row.new_tests) else int(row.new_tests)
-            cand = [int(row.revision), int(row.ts), int(row.report_id), int(row.new_cases), int(row.new_deaths), tests]
-            cur = winners.get(row.region)
-            if cur is None or cand[:3] > cur[:3]:
-                winners[row.region] = cand
-                changed = True
-    if not changed:
-        return
-    version += 1
-    state.update((json.dumps(winners), version))
-    tests = [w[5] for w in winners.values() if w[5] is not None]
-    yield pd.DataFrame(
-        {
-            "location": [location],
-            "date": [day],
-            "new_cases": [sum(w[3] for w in winners.values())],
-            "new_deaths": [sum(w[4] for w in winners.values())],
-            "new_tests": pd.array([sum(tests) if tests else None], dtype="Int64"),
-            "regions": [len(winners)],
-            "version": [version],
-        }
-    )
-
-
 def running_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One location: keep its current daily flows and re-emit the running
     totals from the earliest changed day onwards."""

@@ -37,7 +37,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epipanel.sources.session_tables import work_dir
 from epipanel.streaming.keyed_state import (
-    apply_revisions,
     latest_day,
     region_sessions,
     running_totals,
@@ -150,26 +149,93 @@ FLOW_SCHEMA = (
     "location string, date date, new_cases long, new_deaths long, new_tests long, "
     "regions long, version long"
 )
-_FLOW_STATE = "winners string, version long"
+
+
+def winning_reports(reports: Column) -> Column:
+    """From an array of report structs (region first, then revision,
+    reported_at and report_id), the winning report of each region: after an
+    ascending sort a region's winner is its last element."""
+    ordered = F.array_sort(reports)
+
+    def last_of_region(x: Column, i: Column) -> Column:
+        following = F.try_element_at(ordered, i + F.lit(2))
+        return F.coalesce(following["region"] != x["region"], F.lit(True))
+
+    return F.filter(ordered, last_of_region)
 
 
 def daily_flow_stream(reports: DataFrame) -> DataFrame:
-    """Versioned national daily flows from a report stream."""
-    cols = reports.select("location", "region", "date", "report_id", "revision", "reported_at", "new_cases", "new_deaths", "new_tests")
-    return cols.groupBy("location", "date").applyInPandasWithState(
-        apply_revisions, FLOW_SCHEMA, _FLOW_STATE, "append", GroupStateTimeout.NoTimeout
+    """National daily flows from a report stream, as an update-mode
+    aggregation keyed by (location, date). The state of a key is the set of
+    distinct reports of that day (at most regions x revisions, copies
+    collapse), held in Spark's state store; the winners and sums are
+    computed from it with higher-order functions, all in the JVM."""
+    report = F.struct("region", "revision", "reported_at", "report_id", "new_cases", "new_deaths", "new_tests")
+    day = reports.groupBy("location", "date").agg(F.collect_set(report).alias("reports"))
+    winners = winning_reports(F.col("reports"))
+    def total(items: Column, field: str) -> Column:
+        return F.aggregate(items, F.lit(0).cast("bigint"), lambda acc, x: acc + x[field])
+
+    tests = F.filter(winners, lambda x: x["new_tests"].isNotNull())
+    return day.select(
+        "location",
+        "date",
+        total(winners, "new_cases").alias("new_cases"),
+        total(winners, "new_deaths").alias("new_deaths"),
+        F.when(F.size(tests) > 0, total(tests, "new_tests")).alias("new_tests"),
+        F.size(winners).cast("bigint").alias("regions"),
     )
 
 
+def _write_batch_once(output: str):
+    """foreachBatch writer: batch ``n`` goes to ``<output>/batch-<n>``
+    tagged with version ``n``, unless that folder is already complete (a
+    replayed batch after a restart). A replay of a half-written batch adds
+    copies of the same versioned rows, which the readers collapse."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{output}/batch-{batch_id:012d}"
+        spark = batch.sparkSession
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+            return
+        batch.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
+
+    return write
+
+
 def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
     folders = stream_folders(spark, "daily_flows", source, root)
-    run_to_sink(daily_flow_stream(report_stream(spark, source)), folders, trigger)
+    writer = (
+        daily_flow_stream(report_stream(spark, source))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", folders.checkpoint)
+        .foreachBatch(_write_batch_once(folders.output))
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    query = writer.start()
+    if not trigger or trigger.get("availableNow"):
+        query.awaitTermination()
     return folders
 
 
+def flow_versions(spark: SparkSession, folders: StreamFolders, stream: bool = False) -> DataFrame:
+    """All versioned daily-flow rows written so far (batch or stream)."""
+    path = f"{folders.output}/batch-*"
+    if stream:
+        return spark.readStream.schema(FLOW_SCHEMA).parquet(path)
+    try:
+        return spark.read.schema(FLOW_SCHEMA).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], FLOW_SCHEMA)
+        raise
+
+
 def current_daily_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    flows = read_sink(spark, folders, FLOW_SCHEMA)
-    return latest_version(flows, ["location", "date"], ["new_cases", "new_deaths", "new_tests", "regions"])
+    return latest_version(
+        flow_versions(spark, folders), ["location", "date"], ["new_cases", "new_deaths", "new_tests", "regions"]
+    )
 
 
 # --------------------------------------------------------------------------
@@ -182,7 +248,7 @@ _TOTALS_STATE = "days string, version long"
 def run_running_totals(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
     flows = run_daily_flows(spark, source, root, trigger)
     folders = stream_folders(spark, "running_totals", source, root)
-    stream = read_parquet_stream(spark, flows.output, FLOW_SCHEMA).groupBy("location").applyInPandasWithState(
+    stream = flow_versions(spark, flows, stream=True).groupBy("location").applyInPandasWithState(
         running_totals, TOTALS_SCHEMA, _TOTALS_STATE, "append", GroupStateTimeout.NoTimeout
     )
     run_to_sink(stream, folders, trigger)
@@ -204,7 +270,7 @@ _SNAPSHOT_STATE = "latest string, new_cases long, new_deaths long, regions long,
 def run_latest_snapshot(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
     flows = run_daily_flows(spark, source, root, trigger)
     folders = stream_folders(spark, "latest_snapshot", source, root)
-    stream = read_parquet_stream(spark, flows.output, FLOW_SCHEMA).groupBy("location").applyInPandasWithState(
+    stream = flow_versions(spark, flows, stream=True).groupBy("location").applyInPandasWithState(
         latest_day, SNAPSHOT_SCHEMA, _SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     run_to_sink(stream, folders, trigger)

@@ -148,7 +148,7 @@ def test_spelling_ties_go_to_the_smallest_name(spark):
 def test_feed_rerun_and_restart(spark, small_dir):
     wide = spark.read.schema(WIDE_FEED_SCHEMA).parquet(os.path.join(small_dir, "wide_feed.parquet"))
     root = tempfile.mkdtemp(prefix="feed-root-")
-    folder = f"{root}/load-{feed.content_tag(wide)}"
+    folder = f"{root}/load-{feed.version_tag(wide)}"
     # A run stopped after its first table: only the quarantine is complete.
     feed.write_once(spark, feed.quarantined_rows(wide), f"{folder}/quarantine")
     load = feed.load_wide_feed(spark, wide, root)
