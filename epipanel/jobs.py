@@ -119,7 +119,7 @@ def cumulative_consistency_check(spark: SparkSession, base_dir: str) -> DataFram
 def country_outcome_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per country: totals and fatality on its last row, peak daily
     cases with the earliest date reaching it, and the first date with a case. One
-    aggregation keyed on location, sharing the de-duplication's exchange."""
+    aggregation keyed on location over rows already freed of copies."""
     return cases.country_outcome_profile(tables.deaths(spark, base_dir))
 
 

@@ -21,16 +21,17 @@ KEY = ("location", "date")
 # --------------------------------------------------------------------------
 # De-duplication and keys
 # --------------------------------------------------------------------------
-def drop_exact_copies(df: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
+def drop_exact_copies(df: DataFrame) -> DataFrame:
     """Keep one row of every group of identical rows.
 
-    With ``cluster_by`` the rows are hash-partitioned on those columns first.
-    That exchange also satisfies a later window or aggregate keyed on the
-    same columns (or a superset of them), so de-duplication costs no extra
-    shuffle in front of a per-location window.
+    Spark plans this as a partial aggregation in every map task, an exchange
+    on the whole row and a final aggregation. Copies are merged before the
+    shuffle, so a group of copies holding a large share of the input never
+    travels to one task. A later window or aggregate keyed on location pays
+    its own exchange, but of rows that are already unique per key; hashing
+    on location first would send every copy of a busy location to a single
+    task and lose the map-side merge.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.distinct()
 
 
@@ -105,10 +106,7 @@ def latest_factor_base(
     day = latest_date(socio)
 
     def cut(df: DataFrame, cols: list[str]) -> DataFrame:
-        # After the date filter each side holds one row per location; the
-        # repartition on the join key lets the distinct and the join share
-        # one exchange.
-        return drop_exact_copies(df.filter(F.col("date") == day).select(*cols), cluster_by=KEY)
+        return drop_exact_copies(df.filter(F.col("date") == day).select(*cols))
 
     s = cut(socio, list(socio.columns)).withColumnRenamed("population", "socio_population")
     d = cut(deaths, ["location", "date", "population", "total_cases", "total_deaths"])

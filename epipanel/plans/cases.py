@@ -48,15 +48,13 @@ def fatality_timeline(deaths: DataFrame, pattern: str = "uru%") -> DataFrame:
 
 
 def _high_fatality_keys(
-    deaths: DataFrame, min_cases: int, min_pct: float, cluster_by_location: bool = False
+    deaths: DataFrame, min_cases: int, min_pct: float
 ) -> DataFrame:
     """(location, date, m) where total_cases > min_cases and m, the greatest
     fatality among the key's rows, is over min_pct (before rounding)."""
     rows = deaths.filter(F.col("total_cases") > F.lit(min_cases)).select(
         "location", "date", pct("total_deaths", "total_cases").alias("fatality")
     )
-    if cluster_by_location:
-        rows = rows.repartition("location")
     keys = rows.groupBy("location", "date").agg(F.max("fatality").alias("m"))
     return keys.filter(F.col("m") > F.lit(float(min_pct)))
 
@@ -75,9 +73,9 @@ def high_fatality_days(deaths: DataFrame, min_cases: int = 100, min_pct: float =
 def high_fatality_day_counts(
     deaths: DataFrame, min_cases: int = 100, min_pct: float = 20
 ) -> DataFrame:
-    """Number of high-fatality days per location. Rows are hash-partitioned
-    by location once; both aggregations reuse that partitioning."""
-    keys = _high_fatality_keys(deaths, min_cases, min_pct, cluster_by_location=True)
+    """Number of high-fatality days per location. Copies of a location-day
+    are merged map-side before the first exchange."""
+    keys = _high_fatality_keys(deaths, min_cases, min_pct)
     counts = keys.groupBy("location").agg(F.count("date").alias("number_of_days"))
     return counts.orderBy(F.col("number_of_days").desc(), "location")
 
@@ -161,8 +159,7 @@ def continent_deaths_with_total(deaths: DataFrame) -> DataFrame:
 
 def _running_case_totals(deaths: DataFrame, locations: Iterable[str] | None) -> DataFrame:
     rows = deaths if locations is None else filter_in_list(deaths, "location", locations)
-    # One exchange on location serves both the de-duplication and the windows.
-    rows = drop_exact_copies(rows, cluster_by=["location"])
+    rows = drop_exact_copies(rows)
     by_loc = Window.partitionBy("location")
     return rows.withColumn(
         "running", F.sum("new_cases").over(by_loc.orderBy("date"))
@@ -219,7 +216,7 @@ def week_start(c: str = "date"):
 
 def weekly_location_totals(deaths: DataFrame) -> DataFrame:
     """Daily flows of each location summed into Monday-to-Sunday weeks."""
-    rows = drop_exact_copies(deaths, cluster_by=["location"])
+    rows = drop_exact_copies(deaths)
     return (
         rows.withColumn("week_start", week_start("date"))
         .groupBy("location", "week_start")
@@ -235,7 +232,7 @@ def weekly_location_totals(deaths: DataFrame) -> DataFrame:
 def rolling_7day_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
     """Trailing mean of daily cases and deaths over the location's rows dated
     within the last ``days`` days. Missing days are not counted as zero."""
-    rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"), cluster_by=["location"])
+    rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"))
     w = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return rows.select(
         "location",
@@ -265,8 +262,7 @@ def cumulative_consistency_check(deaths: DataFrame) -> DataFrame:
     """
     measures = {"cases": ("total_cases", "new_cases"), "deaths": ("total_deaths", "new_deaths")}
     rows = drop_exact_copies(
-        deaths.select("location", "date", "total_cases", "new_cases", "total_deaths", "new_deaths"),
-        cluster_by=["location"],
+        deaths.select("location", "date", "total_cases", "new_cases", "total_deaths", "new_deaths")
     )
     ordered = Window.partitionBy("location").orderBy("date")
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -301,9 +297,9 @@ def cumulative_consistency_check(deaths: DataFrame) -> DataFrame:
 def country_outcome_profile(deaths: DataFrame) -> DataFrame:
     """One summary row per country: totals and fatality on its last row,
     peak daily cases with the earliest date reaching it, and the first date
-    with a case. One aggregation keyed on location, sharing the
-    de-duplication's exchange."""
-    rows = drop_exact_copies(countries_only(deaths), cluster_by=["location"])
+    with a case. One aggregation keyed on location over
+    rows already freed of copies."""
+    rows = drop_exact_copies(countries_only(deaths))
     last = F.max(F.struct("date", "continent", "total_cases", "total_deaths"))
     peak = F.max(
         F.when(

@@ -39,10 +39,11 @@ class DuplicateKeyError(ValueError):
 
 def duplicate_keys(table: DataFrame, table_name: str) -> DataFrame:
     """Keys of one table that occur more than once, with the number of rows
-    (copies) and of distinct whole rows (versions). One exchange on the key
-    serves both aggregations."""
+    (copies) and of distinct whole rows (versions). Copies are counted
+    map-side before the first exchange, so a key with very many copies never
+    gathers its raw rows in one task."""
     cols = table.columns
-    per_version = table.repartition("location", "date").groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    per_version = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_version.groupBy("location", "date").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     )

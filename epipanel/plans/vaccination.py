@@ -122,8 +122,7 @@ def fill_forward_vaccinations(vacc: DataFrame) -> DataFrame:
     """Each vaccination measure carried forward from the location's last
     non-NULL report on or before each row's date."""
     rows = drop_exact_copies(
-        vacc.select("location", "date", "people_vaccinated", "people_fully_vaccinated"),
-        cluster_by=["location"],
+        vacc.select("location", "date", "people_vaccinated", "people_fully_vaccinated")
     )
     w = Window.partitionBy("location").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

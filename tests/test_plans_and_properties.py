@@ -59,9 +59,17 @@ def test_location_list_is_pushed_and_columns_pruned(spark, small_dir):
     assert read == "struct<location:string,continent:string,total_deaths:bigint>"
 
 
-def test_dedup_and_window_share_one_exchange(spark, small_dir):
+def first_node(text: str, name: str) -> int:
+    return min(int(n) for n in re.findall(rf"^\((\d+)\) {name}\b", text, re.M))
+
+
+def test_copies_merge_before_the_first_exchange(spark, small_dir):
+    # The formatted plan numbers nodes from the scan upwards, so the partial
+    # aggregation of the de-duplication must come before any exchange.
     text = plan(cases.cumulative_cases_per_population(tables.deaths(spark, small_dir)))
-    assert len(re.findall(r"Arguments: hashpartitioning\(", text)) == 1
+    assert first_node(text, "HashAggregate") < first_node(text, "Exchange")
+    keys = plan(jobs.validate_panel_keys(spark, small_dir))
+    assert first_node(keys, "HashAggregate") < first_node(keys, "Exchange")
 
 
 # --------------------------------------------------------------------------
