@@ -45,11 +45,15 @@ def cast_numeric(c: str | Column, strict: bool = True) -> Column:
     return cleaned.cast("double") if strict else cleaned.try_cast("double")
 
 
-def pct(num: str | Column, den: str | Column) -> Column:
+def percent_of(num: str | Column, den: str | Column) -> Column:
     """100 * num / den as a double; NULL for a NULL side or a zero denominator."""
     return F.try_divide(F.lit(100.0) * col_of(num).cast("double"), col_of(den).cast("double"))
 
 
+# The short name used throughout the analyses.
+pct = percent_of
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double; NULL for a NULL side or a zero denominator."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import approx, cases, factors, quality, vaccination
+from epipanel.plans import approx, cases, factors, quality, steps, vaccination
 from epipanel.sources import feed, tables
 
 
@@ -36,8 +36,7 @@ def high_fatality_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def high_fatality_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of high-fatality days per location. Rows are hash-partitioned by location
-    once; both aggregations reuse that partitioning."""
+    """Number of high-fatality days per location."""
     return cases.high_fatality_day_counts(tables.deaths(spark, base_dir))
 
 
@@ -381,3 +380,72 @@ def merge_feed_into_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = {name: tables.scan_table(spark, base_dir, name) for name in tables.PANEL_TABLES}
     summary, _ = feed.merge_feed_into_panel(spark, tables.wide_feed(spark, base_dir), panel)
     return summary
+
+
+# --------------------------------------------------------------------------
+# Single building blocks over whole tables
+# --------------------------------------------------------------------------
+def running_totals_all_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals of daily cases and deaths for every location."""
+    return steps.running_totals_all_locations(tables.deaths(spark, base_dir))
+
+
+def share_of_location_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day's cases beside the location's whole-history total and its share."""
+    return steps.share_of_location_total(tables.deaths(spark, base_dir))
+
+
+def aligned_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three daily tables aligned on location and date over every date."""
+    return steps.aligned_panel(*_factor_tables(spark, base_dir))
+
+
+def latest_deaths_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the cases and deaths table on its latest date."""
+    return steps.latest_deaths_rows(tables.deaths(spark, base_dir))
+
+
+def location_population_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct location, continent and population combinations."""
+    return steps.location_population_pairs(tables.deaths(spark, base_dir))
+
+
+def outbreak_peak_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Locations whose largest one-day case count exceeded 1% of their population."""
+    return steps.outbreak_peak_locations(tables.deaths(spark, base_dir))
+
+
+def yearly_fatality_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent and year, summed new deaths as a percentage of summed new cases."""
+    return steps.yearly_fatality_by_continent(tables.deaths(spark, base_dir))
+
+
+def panel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of totals, peak and date range over all countries."""
+    return steps.panel_totals(tables.deaths(spark, base_dir))
+
+
+def largest_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten country-days with the most new cases."""
+    return steps.largest_daily_counts(tables.deaths(spark, base_dir))
+
+
+def peak_days_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's three days with the most new cases."""
+    return steps.peak_days_per_location(tables.deaths(spark, base_dir))
+
+
+def rows_per_location_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct days per location in each daily table, stacked."""
+    socio, deaths, vacc = _factor_tables(spark, base_dir)
+    return steps.rows_per_location_by_table(deaths, vacc, socio)
+
+
+def testing_coverage_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location, days in the table and days with a reported test count."""
+    return steps.testing_coverage_days(tables.deaths(spark, base_dir))
+
+
+def weekday_case_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent and weekday, the mean of daily new cases across countries."""
+    return steps.weekday_case_pattern(tables.deaths(spark, base_dir))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.expressions import col_of
+from epipanel.functions.expressions import col_of, percent_of
 
 KEY = ("location", "date")
 
@@ -89,6 +89,25 @@ def join_inner(left: DataFrame, right: DataFrame, key: str | Sequence[str] = "co
     return left.join(right, list(key) if not isinstance(key, str) else key, "inner")
 
 
+def join_composite_key(
+    derived: DataFrame, base: DataFrame, keys: Sequence[str] = KEY
+) -> DataFrame:
+    """Join a result derived from a table back to that table's rows on a
+    composite key (inner; the key columns appear once)."""
+    return derived.join(base, list(keys), "inner")
+
+
+def join_three_way(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, keys: Sequence[str] = KEY
+) -> DataFrame:
+    """Align the three daily tables on (location, date); a key missing from
+    any one of them is lost. Each join shuffles both sides on the key (or
+    broadcasts a side that adaptive execution measures as small); the second
+    join reuses the first one's partitioning."""
+    k = list(keys)
+    return socio.join(deaths, k, "inner").join(vacc, k, "inner")
+
+
 def latest_factor_base(
     socio: DataFrame,
     deaths: DataFrame,
@@ -112,7 +131,7 @@ def latest_factor_base(
     d = cut(deaths, ["location", "date", "population", "total_cases", "total_deaths"])
     d = d.withColumnRenamed("population", "deaths_population")
     v = cut(vacc, ["location", "date", "people_vaccinated", "people_fully_vaccinated"])
-    joined = s.join(d, list(KEY), "inner").join(v, list(KEY), "inner")
+    joined = join_three_way(s, d, v)
     source = "socio_population" if population_from == "socioeconomics" else "deaths_population"
     return joined.withColumn("population", F.col(source))
 
@@ -125,6 +144,49 @@ def group_agg(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
 
 
+def group_max(df: DataFrame, keys: Sequence[str], expr: str | Column, name: str = "max") -> DataFrame:
+    """Peak of a value or ratio per group (NULLs skipped)."""
+    return df.groupBy(*keys).agg(F.max(col_of(expr)).alias(name))
+
+
+def group_sum(df: DataFrame, keys: Sequence[str], *cols: str) -> DataFrame:
+    """Totals of the given columns per group, named as the columns."""
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def group_count(df: DataFrame, keys: Sequence[str], column: str, name: str = "n") -> DataFrame:
+    """Number of non-NULL values of ``column`` per group."""
+    return df.groupBy(*keys).agg(F.count(column).alias(name))
+
+
+def group_avg(df: DataFrame, keys: Sequence[str], expr: str | Column, name: str = "avg") -> DataFrame:
+    """Unweighted mean of a value or of per-row ratios per group."""
+    return df.groupBy(*keys).agg(F.avg(col_of(expr)).alias(name))
+
+
+def global_agg(df: DataFrame, *aggs: Column) -> DataFrame:
+    """Ungrouped aggregates: always exactly one row, computed as partial
+    aggregates in every task and merged in one small final step."""
+    return df.agg(*aggs)
+
+
+def group_having(
+    df: DataFrame, keys: Sequence[str], agg: Column, predicate: Callable[[Column], Column]
+) -> DataFrame:
+    """Aggregate per group and keep the groups whose unrounded aggregate
+    passes ``predicate`` (given the aggregate column). The aggregate is
+    named ``value``."""
+    return df.groupBy(*keys).agg(agg.alias("value")).filter(predicate(F.col("value")))
+
+
+def ratio_of_sums(
+    df: DataFrame, keys: Sequence[str], num: str, den: str, name: str = "percentage"
+) -> DataFrame:
+    """One group total as a percentage of another: 100 * sum(num) / sum(den),
+    NULL for a zero or NULL denominator."""
+    return df.groupBy(*keys).agg(percent_of(F.sum(num), F.sum(den)).alias(name))
+
+
 def population_by_continent(deaths: DataFrame) -> DataFrame:
     """Sum of population over the distinct (location, continent, population)
     triples of each continent; a location with two populations counts twice."""
@@ -157,6 +219,20 @@ def top_n_per_group(
     return out.drop(rn) if rank_col is None else out
 
 
+def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Sort on one or more columns, either way; NULL sorts lowest (first
+    ascending, last descending)."""
+    return df.orderBy(*[col_of(k) for k in keys])
+
+
+def sort_by_hidden_key(df: DataFrame, key: str | Column | Sequence[str | Column], *outputs: str | Column) -> DataFrame:
+    """Sort on columns that are not in the output (a raw date or an
+    unrounded ratio), then keep only ``outputs``; the projection keeps the
+    sort order."""
+    keys = list(key) if isinstance(key, (list, tuple)) else [key]
+    return df.orderBy(*[col_of(k) for k in keys]).select(*[col_of(o) for o in outputs])
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows overall; planned as TakeOrderedAndProject (a
     per-partition top-n and a merge), never a full sort."""

@@ -48,8 +48,10 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def create_table(spark: SparkSession, name: str, columns_ddl: str, location: str | None = None) -> str:
-    """Create an empty typed Parquet table, for example with
+def create_temp_table(
+    spark: SparkSession, name: str, columns_ddl: str, location: str | None = None
+) -> str:
+    """Create an empty typed Parquet table for this run's results, for example with
     ``columns_ddl="continent VARCHAR(200), rate DECIMAL(10,4)"``. Writes
     that overflow a declared length or precision fail. Returns the folder."""
     if location is None:
@@ -67,6 +69,6 @@ def recreate_and_fill(spark: SparkSession, df: DataFrame, name: str, columns_ddl
     """Drop ``name`` if present, create it with ``columns_ddl``, insert
     ``df`` and return the stored rows."""
     drop_table_if_exists(spark, name)
-    create_table(spark, name, columns_ddl)
+    create_temp_table(spark, name, columns_ddl)
     insert_select(df, name)
     return spark.table(name)

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from epipanel import jobs
-from epipanel.plans import cases, factors, quality, vaccination
+from epipanel.plans import cases, factors, quality, steps, vaccination
 from epipanel.sources import feed
 from epipanel.streaming import reports
 
@@ -32,6 +32,11 @@ STATEMENTS = {
         "continent_age_vs_cases", "latest_factor_snapshot", "factor_correlations")},
     **{n: getattr(quality, n.upper() + "_SQL") for n in (
         "stale_locations", "validate_panel_keys", "location_dimension", "reports_vs_panel_reconciliation")},
+    **{n: getattr(steps, n.upper() + "_SQL") for n in (
+        "running_totals_all_locations", "share_of_location_total", "aligned_panel", "latest_deaths_rows",
+        "location_population_pairs", "outbreak_peak_locations", "yearly_fatality_by_continent",
+        "panel_totals", "largest_daily_counts", "peak_days_per_location", "rows_per_location_by_table",
+        "testing_coverage_days", "weekday_case_pattern")},
     **{n: getattr(feed, n.upper() + "_SQL") for n in (
         "load_wide_feed", "feed_quarantine_summary", "merge_feed_into_panel")},
 }
@@ -54,7 +59,7 @@ ORDERED = {
     "life_expectancy_deaths", "life_expectancy_first_dose", "life_expectancy_fully_vaccinated",
     "handwashing_cases", "handwashing_deaths", "handwashing_first_dose", "handwashing_fully_vaccinated",
     "median_age_cases_by_location", "median_age_cases", "median_age_ranking", "continent_median_age",
-    "continent_age_vs_cases",
+    "continent_age_vs_cases", "largest_daily_counts",
 }
 
 
