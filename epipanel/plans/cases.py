@@ -25,8 +25,17 @@ from epipanel.functions.expressions import (
 from epipanel.operators.relational import (
     countries_only,
     drop_exact_copies,
+    filter_compare,
     filter_in_list,
     filter_like,
+    global_agg,
+    group_count,
+    group_having,
+    group_max,
+    group_sum,
+    join_inner,
+    sort_by_hidden_key,
+    union_all,
     population_by_continent as _population_by_continent,
 )
 
@@ -37,7 +46,9 @@ def fatality_timeline(deaths: DataFrame, pattern: str = "uru%") -> DataFrame:
     """Daily case fatality and deaths per population for the locations whose
     lower-cased name matches ``pattern`` (SQL LIKE), ordered by date."""
     rows = drop_exact_copies(filter_like(deaths, "location", pattern))
-    return rows.orderBy("date", "location").select(
+    return sort_by_hidden_key(
+        rows,
+        ["date", "location"],
         "location",
         format_date_de("date").alias("date1"),
         num("total_cases").alias("total_cases"),
@@ -52,11 +63,13 @@ def _high_fatality_keys(
 ) -> DataFrame:
     """(location, date, m) where total_cases > min_cases and m, the greatest
     fatality among the key's rows, is over min_pct (before rounding)."""
-    rows = deaths.filter(F.col("total_cases") > F.lit(min_cases)).select(
+    rows = filter_compare(deaths, F.col("total_cases") > F.lit(min_cases)).select(
         "location", "date", pct("total_deaths", "total_cases").alias("fatality")
     )
-    keys = rows.groupBy("location", "date").agg(F.max("fatality").alias("m"))
-    return keys.filter(F.col("m") > F.lit(float(min_pct)))
+    keys = group_having(
+        rows, ["location", "date"], F.max("fatality"), lambda m: m > F.lit(float(min_pct))
+    )
+    return keys.withColumnRenamed("value", "m")
 
 
 def high_fatality_days(deaths: DataFrame, min_cases: int = 100, min_pct: float = 20) -> DataFrame:
@@ -76,16 +89,14 @@ def high_fatality_day_counts(
     """Number of high-fatality days per location. Copies of a location-day
     are merged map-side before the first exchange."""
     keys = _high_fatality_keys(deaths, min_cases, min_pct)
-    counts = keys.groupBy("location").agg(F.count("date").alias("number_of_days"))
+    counts = group_count(keys, ["location"], "date", "number_of_days")
     return counts.orderBy(F.col("number_of_days").desc(), "location")
 
 
 def infection_rate_ranking(deaths: DataFrame) -> DataFrame:
     """Peak share of the population ever infected, per location (roll-ups
     included). It is the peak, not the last value."""
-    peaks = deaths.groupBy("location").agg(
-        F.max(ratio("total_cases", "population")).alias("peak")
-    )
+    peaks = group_max(deaths, ["location"], ratio("total_cases", "population"), "peak")
     out = peaks.select(
         "location", round_half_away(F.col("peak") * F.lit(100.0), 2).alias("cases_per_population")
     )
@@ -94,19 +105,20 @@ def infection_rate_ranking(deaths: DataFrame) -> DataFrame:
 
 def death_count_ranking(deaths: DataFrame) -> DataFrame:
     """Countries by their highest cumulative death count, sorted as numbers."""
-    peaks = countries_only(deaths).groupBy("location").agg(F.max("total_deaths").alias("m"))
-    return peaks.orderBy(F.col("m").desc_nulls_last(), "location").select(
-        "location", num("m").alias("total_deaths")
+    peaks = group_max(countries_only(deaths), ["location"], "total_deaths", "m")
+    return sort_by_hidden_key(
+        peaks, [F.col("m").desc_nulls_last(), "location"], "location", num("m").alias("total_deaths")
     )
 
 
 def death_rate_ranking(deaths: DataFrame) -> DataFrame:
     """Countries by their peak cumulative deaths per population."""
-    peaks = countries_only(deaths).groupBy("location").agg(
-        F.max(pct("total_deaths", "population")).alias("m")
-    )
-    return peaks.orderBy(F.col("m").desc_nulls_last(), "location").select(
-        "location", round_half_away("m", 2).alias("death_per_population")
+    peaks = group_max(countries_only(deaths), ["location"], pct("total_deaths", "population"), "m")
+    return sort_by_hidden_key(
+        peaks,
+        [F.col("m").desc_nulls_last(), "location"],
+        "location",
+        round_half_away("m", 2).alias("death_per_population"),
     )
 
 
@@ -132,7 +144,7 @@ def continent_summary(deaths: DataFrame, denominator: str = "row_sum") -> DataFr
     )
     # Both sides hold one row per continent; adaptive execution broadcasts
     # whichever is small at run time.
-    joined = flows.join(_population_by_continent(rows), "continent", "inner")
+    joined = join_inner(flows, _population_by_continent(rows), "continent")
     den = (
         F.col("total_population").cast("double") * F.col("n")
         if denominator == "row_sum"
@@ -152,9 +164,11 @@ def continent_deaths_with_total(deaths: DataFrame) -> DataFrame:
     left out so they are not counted twice. The total is summed from the
     per-continent sums, so the daily rows are read once."""
     rows = drop_exact_copies(countries_only(deaths).select("location", "continent", "date", "new_deaths"))
-    per_continent = rows.groupBy("continent").agg(F.sum("new_deaths").alias("s"))
-    total = per_continent.agg(F.sum("s").alias("s")).select(F.lit("Total").alias("continent"), "s")
-    return per_continent.unionByName(total).select("continent", num("s").alias("total_deaths"))
+    per_continent = group_sum(rows, ["continent"], "new_deaths")
+    total = global_agg(per_continent, F.sum("new_deaths").alias("new_deaths")).select(
+        F.lit("Total").alias("continent"), "new_deaths"
+    )
+    return union_all(per_continent, total).select("continent", num("new_deaths").alias("total_deaths"))
 
 
 def _running_case_totals(deaths: DataFrame, locations: Iterable[str] | None) -> DataFrame:
