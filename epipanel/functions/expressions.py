@@ -120,10 +120,15 @@ def case_bucket(
 def running_sum(c: str | Column, by: str = "location", order: str = "date") -> Column:
     """Cumulative total per ``by`` in ``order``. The frame is RANGE up to the
     current row, so tied order values share a total. NULL until the first
-    value; later NULLs keep the total."""
+    value; later NULLs keep the total.
+
+    This is the definition as one window, which holds each ``by`` group in
+    one task; ``operators.series.running_sums`` computes the same totals
+    split into blocks of days for tables where one group can be large."""
     return F.sum(col_of(c)).over(Window.partitionBy(by).orderBy(order))
 
 
 def partition_total(c: str | Column, by: str = "location") -> Column:
-    """Whole-partition total on every row."""
+    """Whole-partition total on every row (as one window; see
+    ``operators.series.running_sums(totals=...)`` for the split form)."""
     return F.sum(col_of(c)).over(Window.partitionBy(by))

@@ -1,0 +1,165 @@
+"""Per-location scans over dated rows, split by date blocks.
+
+A plain ``Window.partitionBy("location").orderBy("date")`` sends all rows of a
+location to one task. That is fine while a location's history is short, but
+a location holding a large share of the table would then be computed by a
+single task. These functions split every location's history into blocks of
+``block_days`` consecutive days and compute a scan in two steps:
+
+1. inside each (location, block) with an ordinary window, and
+2. across blocks from a small table with one row per (location, block)
+   (the block's total, last known value, ...), built by a partial
+   aggregation that merges rows map-side before its exchange.
+
+The second step's per-block results are joined back on (location, block),
+the same key the first step is partitioned on, so the join and the window
+share one exchange of the detail rows. Each task holds at most one block of
+one location, whatever share of the table a location has.
+
+The results equal the plain per-location windows (see the tests): running
+sums keep the RANGE frame's rule that tied dates share a total, and a value
+carried forward is the last non-NULL one in date order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from epipanel.functions.expressions import col_of
+
+BLOCK_DAYS = 32
+_KEY = "__key"
+_BLK = "__block"
+
+
+def block_of(order: str = "date", block_days: int = BLOCK_DAYS) -> Column:
+    """The block number: whole ``block_days`` spans since 1970-01-01."""
+    return F.floor(F.unix_date(F.col(order)) / F.lit(block_days))
+
+
+def with_block(df: DataFrame, key: str, order: str = "date", block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Add the grouping key wrapped in a struct and the block number. The
+    wrapped key compares equal when the key is NULL, so rows without a key
+    form one group, as in a window partition, and the join below needs no
+    rewriting that would change its hash partitioning."""
+    return df.select("*", F.struct(F.col(key)).alias(_KEY), block_of(order, block_days).alias(_BLK))
+
+
+def _join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Attach the per-block results to the detail rows. The join hashes on
+    (key, block), which is also the partitioning of the windows inside each
+    block, so the detail rows are exchanged once."""
+    b = blocks.withColumnRenamed(_KEY, "__bkey").withColumnRenamed(_BLK, "__bblk")
+    cond = (rows[_KEY] == b["__bkey"]) & (rows[_BLK] == b["__bblk"])
+    return rows.join(b, cond, "left").drop("__bkey", "__bblk")
+
+
+def running_sums(
+    df: DataFrame,
+    sums: Mapping[str, str | Column],
+    key: str = "location",
+    order: str = "date",
+    block_days: int = BLOCK_DAYS,
+    totals: Mapping[str, str | Column] | None = None,
+) -> DataFrame:
+    """Add cumulative sums per ``key`` in ``order`` (RANGE frame: rows on the
+    same date share a total; NULL until the first non-NULL value) named by
+    the keys of ``sums``, and optionally whole-history totals per ``key``
+    named by the keys of ``totals``."""
+    totals = dict(totals or {})
+    x = with_block(df, key, order, block_days)
+    parts = {f"__s{i}": col_of(c) for i, c in enumerate(sums.values())}
+    whole = {f"__w{i}": col_of(c) for i, c in enumerate(totals.values())}
+    per_block = x.groupBy(_KEY, _BLK).agg(
+        *[F.sum(c).alias(n) for n, c in parts.items()],
+        *[F.sum(c).alias(n) for n, c in whole.items()],
+    )
+    earlier = Window.partitionBy(_KEY).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = Window.partitionBy(_KEY)
+    blocks = per_block.select(
+        _KEY,
+        _BLK,
+        *[F.sum(n).over(earlier).alias(f"{n}_before") for n in parts],
+        *[F.sum(n).over(all_blocks).alias(n) for n in whole],
+    )
+    inside = Window.partitionBy(_KEY, _BLK).orderBy(order)
+    joined = _join_blocks(x, blocks).select(
+        "*", *[F.sum(c).over(inside).alias(f"{p}_here") for p, c in parts.items()]
+    )
+    outs = []
+    for name, p in zip(sums, parts):
+        here, before = F.col(f"{p}_here"), F.col(f"{p}_before")
+        total = F.when(here.isNull() & before.isNull(), F.lit(None)).otherwise(
+            F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))
+        )
+        outs.append(total.alias(name))
+    outs += [F.col(n).alias(name) for name, n in zip(totals, whole)]
+    return joined.select(*df.columns, *outs)
+
+
+def last_known(
+    df: DataFrame,
+    values: Mapping[str, str | Column],
+    key: str = "location",
+    order: str = "date",
+    block_days: int = BLOCK_DAYS,
+    strictly_before: bool = False,
+) -> DataFrame:
+    """Add, for every row, the last non-NULL value of each expression in
+    ``values`` among the rows of its ``key`` up to and including it in
+    ``order`` (or strictly before it when ``strictly_before``), named by the
+    keys of ``values``. Ties in ``order`` are taken in an arbitrary order, as
+    in a ROWS window; the callers pass rows unique per (key, order)."""
+    x = with_block(df, key, order, block_days)
+    exprs = {f"__v{i}": col_of(c) for i, c in enumerate(values.values())}
+    x = x.select("*", *[c.alias(n) for n, c in exprs.items()])
+    # The last non-NULL value of each block: the greatest (date, value)
+    # among rows where the value is set.
+    per_block = x.groupBy(_KEY, _BLK).agg(
+        *[F.max(F.when(F.col(n).isNotNull(), F.struct(F.col(order).alias("o"), F.col(n).alias("v"))))["v"].alias(n)
+          for n in exprs]
+    )
+    earlier = Window.partitionBy(_KEY).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_block.select(
+        _KEY, _BLK, *[F.last(n, ignorenulls=True).over(earlier).alias(f"{n}_before") for n in exprs]
+    )
+    upto = -1 if strictly_before else Window.currentRow
+    inside = Window.partitionBy(_KEY, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    joined = _join_blocks(x, blocks)
+    outs = [
+        F.coalesce(F.last(n, ignorenulls=True).over(inside), F.col(f"{n}_before")).alias(name)
+        for name, n in zip(values, exprs)
+    ]
+    return joined.select(*df.columns, *outs)
+
+
+def trailing_means(
+    df: DataFrame,
+    means: Mapping[str, str | Column],
+    days: int,
+    key: str = "location",
+    order: str = "date",
+    block_days: int = BLOCK_DAYS,
+) -> DataFrame:
+    """Add the mean of each expression over the rows of the same ``key``
+    dated within the last ``days`` days up to each row (NULLs skipped; days
+    without a row are not counted).
+
+    Rows in the last ``days - 1`` days of a block are also sent, marked as
+    borrowed, to the next block, so every block holds the whole trailing
+    span of its own rows; the borrowed copies are dropped after the window.
+    This copies at most ``(days - 1) / block_days`` of the rows."""
+    if days < 1 or days - 1 > block_days:
+        raise ValueError("days must be between 1 and block_days + 1")
+    day = F.unix_date(F.col(order))
+    blk = F.floor(day / F.lit(block_days))
+    in_tail = day - blk * F.lit(block_days) >= F.lit(block_days - (days - 1))
+    homes = F.when(in_tail, F.array(blk, blk + 1)).otherwise(F.array(blk))
+    x = df.select("*", F.struct(F.col(key)).alias(_KEY), F.explode(homes).alias(_BLK), blk.alias("__home"))
+    w = Window.partitionBy(_KEY, _BLK).orderBy(F.unix_date(F.col(order))).rangeBetween(-(days - 1), 0)
+    outs = [F.avg(col_of(c)).over(w).alias(name) for name, c in means.items()]
+    out = x.select(*df.columns, _BLK, "__home", *outs)
+    return out.filter(F.col(_BLK) == F.col("__home")).select(*df.columns, *means)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
@@ -38,6 +38,7 @@ from epipanel.operators.relational import (
     union_all,
     population_by_continent as _population_by_continent,
 )
+from epipanel.operators.series import last_known, running_sums, trailing_means
 
 FLOWS = ("cases", "deaths", "tests")
 
@@ -172,12 +173,12 @@ def continent_deaths_with_total(deaths: DataFrame) -> DataFrame:
 
 
 def _running_case_totals(deaths: DataFrame, locations: Iterable[str] | None) -> DataFrame:
+    """Rows freed of copies with the running and whole-history case totals
+    of their location, computed per date block so no location is held by
+    one task."""
     rows = deaths if locations is None else filter_in_list(deaths, "location", locations)
     rows = drop_exact_copies(rows)
-    by_loc = Window.partitionBy("location")
-    return rows.withColumn(
-        "running", F.sum("new_cases").over(by_loc.orderBy("date"))
-    ).withColumn("whole", F.sum("new_cases").over(by_loc))
+    return running_sums(rows, {"running": "new_cases"}, totals={"whole": "new_cases"})
 
 
 def cumulative_cases(deaths: DataFrame, locations: Iterable[str] | None = None) -> DataFrame:
@@ -247,13 +248,9 @@ def rolling_7day_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
     """Trailing mean of daily cases and deaths over the location's rows dated
     within the last ``days`` days. Missing days are not counted as zero."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"))
-    w = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
-    return rows.select(
-        "location",
-        "date",
-        F.avg("new_cases").over(w).alias("new_cases_7day"),
-        F.avg("new_deaths").over(w).alias("new_deaths_7day"),
-    )
+    return trailing_means(
+        rows, {"new_cases_7day": "new_cases", "new_deaths_7day": "new_deaths"}, days
+    ).select("location", "date", "new_cases_7day", "new_deaths_7day")
 
 
 def negative_corrections(deaths: DataFrame) -> DataFrame:
@@ -278,16 +275,15 @@ def cumulative_consistency_check(deaths: DataFrame) -> DataFrame:
     rows = drop_exact_copies(
         deaths.select("location", "date", "total_cases", "new_cases", "total_deaths", "new_deaths")
     )
-    ordered = Window.partitionBy("location").orderBy("date")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    for name, (total, flow) in measures.items():
-        rows = rows.withColumn(f"c_{name}", F.sum(F.coalesce(F.col(flow), F.lit(0))).over(upto))
+    rows = running_sums(
+        rows,
+        {f"c_{name}": F.coalesce(F.col(flow), F.lit(0)) for name, (total, flow) in measures.items()},
+    )
+    earlier = {}
     for name, (total, flow) in measures.items():
-        marked_c = F.when(F.col(total).isNotNull(), F.col(f"c_{name}"))
-        rows = rows.withColumn(
-            f"prev_total_{name}", F.last(F.col(total), ignorenulls=True).over(before)
-        ).withColumn(f"prev_c_{name}", F.last(marked_c, ignorenulls=True).over(before))
+        earlier[f"prev_total_{name}"] = F.col(total)
+        earlier[f"prev_c_{name}"] = F.when(F.col(total).isNotNull(), F.col(f"c_{name}"))
+    rows = last_known(rows, earlier, strictly_before=True)
     checks = []
     for name, (total, flow) in measures.items():
         expected = (

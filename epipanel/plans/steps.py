@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
-from epipanel.functions.expressions import (
-    format_date_de,
-    partition_total,
-    percent_of,
-    round_half_away,
-    running_sum,
-)
+from epipanel.functions.expressions import format_date_de, percent_of, round_half_away
 from epipanel.operators.relational import (
     KEY,
     countries_only,
@@ -36,22 +30,18 @@ from epipanel.operators.relational import (
     top_n_per_group,
     union_all,
 )
+from epipanel.operators.series import running_sums
 
 
 def running_totals_all_locations(deaths: DataFrame) -> DataFrame:
     """Running totals of daily cases and deaths for every location, by date.
 
-    Rows are unique per (location, date) after the copies are removed, so a
-    location's window partition is its own calendar, however large the
-    table grows."""
+    Rows are unique per (location, date) after the copies are removed. The
+    totals are built per block of days and carried across blocks, so a
+    location with a long or dense history is spread over many tasks."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"))
-    return rows.select(
-        "location",
-        "date",
-        "new_cases",
-        "new_deaths",
-        running_sum("new_cases").alias("running_cases"),
-        running_sum("new_deaths").alias("running_deaths"),
+    return running_sums(
+        rows, {"running_cases": "new_cases", "running_deaths": "new_deaths"}
     )
 
 
@@ -65,15 +55,16 @@ FROM (SELECT DISTINCT location, date, new_cases, new_deaths FROM deaths)
 
 def share_of_location_total(deaths: DataFrame) -> DataFrame:
     """Every day's cases beside the location's whole-history total and the
-    day's share of it (percent, 4 places)."""
+    day's share of it (percent, 4 places). The total is summed per block of
+    days first, so no task holds a whole location."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases"))
-    whole = partition_total("new_cases")
-    return rows.select(
+    whole = running_sums(rows, {}, totals={"location_total_cases": "new_cases"})
+    return whole.select(
         "location",
         "date",
         "new_cases",
-        whole.alias("location_total_cases"),
-        round_half_away(percent_of("new_cases", whole), 4).alias("share_of_total"),
+        "location_total_cases",
+        round_half_away(percent_of("new_cases", "location_total_cases"), 4).alias("share_of_total"),
     )
 
 

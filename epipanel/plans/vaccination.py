@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
@@ -23,6 +23,7 @@ from epipanel.operators.relational import (
     top_n,
     top_n_per_group,
 )
+from epipanel.operators.series import last_known
 from epipanel.sources.session_tables import recreate_and_fill
 
 RATE = "rate"
@@ -124,17 +125,20 @@ def fill_forward_vaccinations(vacc: DataFrame) -> DataFrame:
     rows = drop_exact_copies(
         vacc.select("location", "date", "people_vaccinated", "people_fully_vaccinated")
     )
-    w = Window.partitionBy("location").orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    filled = last_known(
+        rows,
+        {
+            "filled_first_dose": "people_vaccinated",
+            "filled_fully": "people_fully_vaccinated",
+            "as_of_date": F.when(F.col("people_vaccinated").isNotNull(), F.col("date")),
+        },
     )
-    return rows.select(
+    return filled.select(
         "location",
         "date",
-        F.last("people_vaccinated", ignorenulls=True).over(w).alias("people_vaccinated"),
-        F.last("people_fully_vaccinated", ignorenulls=True).over(w).alias("people_fully_vaccinated"),
-        F.last(
-            F.when(F.col("people_vaccinated").isNotNull(), F.col("date")), ignorenulls=True
-        ).over(w).alias("as_of_date"),
+        F.col("filled_first_dose").alias("people_vaccinated"),
+        F.col("filled_fully").alias("people_fully_vaccinated"),
+        "as_of_date",
     )
 
 

@@ -1,0 +1,100 @@
+"""The block-split scans give the same results as plain per-location
+windows, including NULL keys, NULL values, tied dates, dates before 1970 and
+blocks with no value at all."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from epipanel.operators import series
+
+
+def _series_rows(seed: int = 7):
+    rng = random.Random(seed)
+    base = dt.date(1969, 11, 20)
+    rows = []
+    for loc in ["A", "B", "C", None]:
+        for d in sorted(rng.sample(range(0, 420), 160)):
+            v = rng.choice([None, None, rng.randint(-5, 60)])
+            w = rng.choice([None, float(rng.randint(0, 9))])
+            rows.append((loc, base + dt.timedelta(days=d), v, w))
+    # A location whose first two months carry no value at all.
+    for d in range(0, 120, 3):
+        rows.append(("D", base + dt.timedelta(days=d), None if d < 60 else d, None))
+    return rows
+
+
+@pytest.fixture(scope="module")
+def panel(spark):
+    return spark.createDataFrame(_series_rows(), "location string, date date, v long, w double")
+
+
+def _sorted(df):
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    return sorted((tuple(r) for r in df.collect()), key=key)
+
+
+@pytest.mark.parametrize("block_days", [1, 5, 32])
+def test_running_sums_match_window(spark, panel, block_days):
+    # A repeated date: the RANGE frame gives both rows the same total.
+    rows = panel.union(spark.createDataFrame([("B", dt.date(1970, 1, 3), 4, 1.0)] * 2, panel.schema))
+    by = Window.partitionBy("location")
+    expected = rows.select(
+        "*",
+        F.sum("v").over(by.orderBy("date")).alias("run"),
+        F.sum("v").over(by).alias("whole"),
+    )
+    got = series.running_sums(rows, {"run": "v"}, block_days=block_days, totals={"whole": "v"})
+    assert got.columns == expected.columns
+    assert _sorted(got) == _sorted(expected)
+
+
+@pytest.mark.parametrize("strictly_before", [False, True])
+@pytest.mark.parametrize("block_days", [1, 6, 32])
+def test_last_known_matches_window(panel, strictly_before, block_days):
+    w = Window.partitionBy("location").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, -1 if strictly_before else Window.currentRow
+    )
+    expected = panel.select(
+        "*",
+        F.last("v", ignorenulls=True).over(w).alias("lv"),
+        F.last("w", ignorenulls=True).over(w).alias("lw"),
+    )
+    got = series.last_known(
+        panel, {"lv": "v", "lw": "w"}, block_days=block_days, strictly_before=strictly_before
+    )
+    assert _sorted(got) == _sorted(expected)
+
+
+@pytest.mark.parametrize("days,block_days", [(1, 4), (7, 6), (7, 32), (14, 13)])
+def test_trailing_means_match_window(panel, days, block_days):
+    w = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    expected = _sorted(panel.select("*", F.avg("v").over(w).alias("m")))
+    got = _sorted(series.trailing_means(panel, {"m": "v"}, days, block_days=block_days))
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a[:4] == b[:4]
+        assert (a[4] is None and b[4] is None) or a[4] == pytest.approx(b[4], rel=1e-12)
+
+
+def test_trailing_means_rejects_spans_longer_than_a_block(panel):
+    with pytest.raises(ValueError):
+        series.trailing_means(panel, {"m": "v"}, 10, block_days=5)
+
+
+def test_detail_rows_are_exchanged_once(panel):
+    """The join to the per-block results and the window inside each block
+    share the (key, block) partitioning: the plan has one exchange of the
+    detail rows and three of the small per-block table (partial aggregate,
+    window over blocks, join side)."""
+    got = series.running_sums(panel, {"run": "v"})
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 4
