@@ -46,7 +46,11 @@ FLOWS = ("cases", "deaths", "tests")
 def fatality_timeline(deaths: DataFrame, pattern: str = "uru%") -> DataFrame:
     """Daily case fatality and deaths per population for the locations whose
     lower-cased name matches ``pattern`` (SQL LIKE), ordered by date."""
-    rows = drop_exact_copies(filter_like(deaths, "location", pattern))
+    rows = drop_exact_copies(
+        filter_like(deaths, "location", pattern).select(
+            "location", "date", "population", "total_cases", "total_deaths"
+        )
+    )
     return sort_by_hidden_key(
         rows,
         ["date", "location"],
@@ -138,7 +142,9 @@ def continent_summary(deaths: DataFrame, denominator: str = "row_sum") -> DataFr
     """
     if denominator not in ("row_sum", "population"):
         raise ValueError("denominator must be 'row_sum' or 'population'")
-    rows = drop_exact_copies(countries_only(deaths))
+    rows = drop_exact_copies(
+        countries_only(deaths).select("location", "continent", "date", "population", *[f"new_{x}" for x in FLOWS])
+    )
     flows = rows.groupBy("continent").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(f"new_{x}").alias(f"s_{x}") for x in FLOWS],
@@ -177,7 +183,7 @@ def _running_case_totals(deaths: DataFrame, locations: Iterable[str] | None) ->
     of their location, computed per date block so no location is held by
     one task."""
     rows = deaths if locations is None else filter_in_list(deaths, "location", locations)
-    rows = drop_exact_copies(rows)
+    rows = drop_exact_copies(rows.select("continent", "location", "date", "population", "new_cases"))
     return running_sums(rows, {"running": "new_cases"}, totals={"whole": "new_cases"})
 
 
@@ -214,7 +220,9 @@ def cumulative_cases_per_population(
 def continent_daily_totals(deaths: DataFrame) -> DataFrame:
     """Daily new cases, deaths and tests summed over each continent's
     countries, with the number of countries reporting cases that day."""
-    rows = drop_exact_copies(countries_only(deaths))
+    rows = drop_exact_copies(
+        countries_only(deaths).select("location", "continent", "date", *[f"new_{x}" for x in FLOWS])
+    )
     return rows.groupBy("continent", "date").agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),
@@ -231,7 +239,7 @@ def week_start(c: str = "date"):
 
 def weekly_location_totals(deaths: DataFrame) -> DataFrame:
     """Daily flows of each location summed into Monday-to-Sunday weeks."""
-    rows = drop_exact_copies(deaths)
+    rows = drop_exact_copies(deaths.select("location", "date", *[f"new_{x}" for x in FLOWS]))
     return (
         rows.withColumn("week_start", week_start("date"))
         .groupBy("location", "week_start")

@@ -166,7 +166,9 @@ GROUP BY continent, year(date)
 def panel_totals(deaths: DataFrame) -> DataFrame:
     """One row over all countries: summed daily cases and deaths, the largest
     cumulative count, the number of location-days and the covered dates."""
-    rows = drop_exact_copies(countries_only(deaths))
+    rows = drop_exact_copies(
+        countries_only(deaths).select("location", "date", "new_cases", "new_deaths", "total_cases")
+    )
     return global_agg(
         rows,
         F.sum("new_cases").alias("new_cases"),
