@@ -97,6 +97,18 @@ def weekly_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return cases.weekly_location_totals(tables.deaths(spark, base_dir))
 
 
+def weekly_test_positivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location and Monday week, new cases as a percentage of new tests over the
+    days that report tests."""
+    return cases.weekly_test_positivity(tables.deaths(spark, base_dir))
+
+
+def continent_latest_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent, the sum of each country's last reported total cases and deaths
+    with per-head and fatality percentages."""
+    return cases.continent_latest_totals(tables.deaths(spark, base_dir))
+
+
 def rolling_7day_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing mean of daily cases and deaths over the location's rows dated within the
     last ``days`` days. Missing days are not counted as zero."""

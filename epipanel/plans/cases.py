@@ -343,6 +343,67 @@ def country_outcome_profile(deaths: DataFrame) -> DataFrame:
     )
 
 
+def weekly_test_positivity(deaths: DataFrame) -> DataFrame:
+    """Per location and Monday week, the share of tests that were positive:
+    new cases divided by new tests over the days that report a test count.
+    A high share points to under-testing. Days without a test count are left
+    out of both sums (the filter reaches the Parquet scan); the share is NULL
+    when the week's tests sum to zero."""
+    rows = drop_exact_copies(
+        deaths.filter(F.col("new_tests").isNotNull()).select("location", "date", "new_cases", "new_tests")
+    )
+    weekly = rows.groupBy("location", week_start("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("tested_days"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_tests").alias("new_tests"),
+    )
+    return weekly.withColumn(
+        "positivity_percentage", round_half_away(pct("new_cases", "new_tests"), 4)
+    )
+
+
+def continent_latest_totals(deaths: DataFrame) -> DataFrame:
+    """Per continent, the sum of each country's most recent reported total
+    cases and deaths, with the population of those countries and per-head
+    and fatality percentages.
+
+    Each country contributes its last non-NULL value of each measure (and
+    the continent of its last row), so countries that stopped reporting
+    still count. Both aggregations merge rows map-side: the per-country
+    maxima of (date, value) pairs and the per-continent sums."""
+    rows = drop_exact_copies(
+        countries_only(deaths).select(
+            "location", "continent", "date", "population", "total_cases", "total_deaths"
+        )
+    )
+
+    def last_of(c: str):
+        return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("date").alias("d"), F.col(c).alias("v"))))["v"]
+
+    per_country = rows.groupBy("location").agg(
+        last_of("continent").alias("continent"),
+        last_of("population").alias("population"),
+        last_of("total_cases").alias("total_cases"),
+        last_of("total_deaths").alias("total_deaths"),
+    )
+    per_continent = per_country.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("population").alias("population"),
+        F.sum("total_cases").alias("total_cases"),
+        F.sum("total_deaths").alias("total_deaths"),
+    )
+    return per_continent.select(
+        "continent",
+        "countries",
+        "population",
+        "total_cases",
+        "total_deaths",
+        round_half_away(pct("total_cases", "population"), 4).alias("cases_per_population"),
+        round_half_away(pct("total_deaths", "population"), 4).alias("deaths_per_population"),
+        round_half_away(pct("total_deaths", "total_cases"), 4).alias("fatality_percentage"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over tables registered under their
 # own names; the tests compare each analysis above with its statement.
@@ -507,3 +568,29 @@ FROM last l JOIN peak p ON p.location = l.location
 LEFT JOIN peak_day pd ON pd.location = l.location
 LEFT JOIN first_case f ON f.location = l.location
 """
+
+WEEKLY_TEST_POSITIVITY_SQL = f"""
+SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS tested_days,
+       CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_tests) AS BIGINT) AS new_tests,
+       {q.rnd(q.pct('sum(new_cases)', 'sum(new_tests)'), 4)} AS positivity_percentage
+FROM (SELECT DISTINCT location, date, new_cases, new_tests FROM deaths WHERE new_tests IS NOT NULL)
+GROUP BY location, week_start
+"""
+
+CONTINENT_LATEST_TOTALS_SQL = f"""
+WITH rows AS (SELECT DISTINCT location, continent, date, population, total_cases, total_deaths
+              FROM deaths WHERE continent IS NOT NULL),
+per_country AS (
+    SELECT location,
+           arg_max(continent, date) AS continent,
+           arg_max(population, date) FILTER (WHERE population IS NOT NULL) AS population,
+           arg_max(total_cases, date) FILTER (WHERE total_cases IS NOT NULL) AS total_cases,
+           arg_max(total_deaths, date) FILTER (WHERE total_deaths IS NOT NULL) AS total_deaths
+    FROM rows GROUP BY location)
+SELECT continent, count(*) AS countries, CAST(sum(population) AS BIGINT) AS population,
+       CAST(sum(total_cases) AS BIGINT) AS total_cases, CAST(sum(total_deaths) AS BIGINT) AS total_deaths,
+       {q.rnd(q.pct('sum(total_cases)', 'sum(population)'), 4)} AS cases_per_population,
+       {q.rnd(q.pct('sum(total_deaths)', 'sum(population)'), 4)} AS deaths_per_population,
+       {q.rnd(q.pct('sum(total_deaths)', 'sum(total_cases)'), 4)} AS fatality_percentage
+FROM per_country GROUP BY continent
+"""

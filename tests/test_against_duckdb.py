@@ -17,7 +17,8 @@ STATEMENTS = {
         "death_count_ranking", "death_rate_ranking", "population_by_continent", "continent_summary",
         "continent_deaths_with_total", "cumulative_cases", "cumulative_cases_per_population",
         "continent_daily_totals", "weekly_location_totals", "rolling_7day_cases", "negative_corrections",
-        "cumulative_consistency_check", "country_outcome_profile")},
+        "cumulative_consistency_check", "country_outcome_profile", "weekly_test_positivity",
+        "continent_latest_totals")},
     **{n: getattr(vaccination, n.upper() + "_SQL") for n in (
         "latest_vaccination_coverage", "top_vaccinated_per_continent", "top_vaccinated_overall",
         "top_vaccinated_table", "vaccination_coverage_by_continent", "fill_forward_vaccinations",

@@ -182,3 +182,39 @@ def test_continent_age_vs_cases_rounds_age_first(panel):
         ("Asia", 25.5, 13.0),
         ("Europe", 45.0, 0.01),
     ]
+
+
+def test_weekly_test_positivity_uses_tested_days_only(panel):
+    # Both days fall in the week starting Monday 2021-06-28; only rows with a
+    # test count enter the sums.
+    got = {r.location: r for r in cases.weekly_test_positivity(panel[1]).collect()}
+    assert sorted(got) == ["Bora", "Urua", "World"]
+    week = dt.date(2021, 6, 28)
+    assert tuple(got["Urua"]) == ("Urua", week, 1, 100, 400, 25.0)
+    assert tuple(got["Bora"]) == ("Bora", week, 1, 200, 100, 200.0)
+    assert got["World"].positivity_percentage == 352.0
+
+
+def test_weekly_test_positivity_zero_tests_is_null(spark):
+    from epipanel.sources.tables import DEATHS_SCHEMA
+
+    rows = [("Gora", "Asia", D1, 10, 5, 0, 0, 5, 0), ("Gora", "Asia", D1, 10, 5, 0, 0, 5, 0)]
+    got = cases.weekly_test_positivity(spark.createDataFrame(rows, DEATHS_SCHEMA)).collect()
+    assert [(r.tested_days, r.new_tests, r.positivity_percentage) for r in got] == [(1, 0, None)]
+
+
+def test_continent_latest_totals_take_each_countrys_last_value(spark, panel):
+    from epipanel.sources.tables import DEATHS_SCHEMA
+
+    # An extra made-up country whose last row has no totals: its earlier
+    # values count.
+    extra = spark.createDataFrame(
+        [("Fora", "Europe", D1, 300, 5, 1, None, 50, 2), ("Fora", "Europe", D2, 300, None, None, None, None, None)],
+        DEATHS_SCHEMA,
+    )
+    got = {r.continent: tuple(r) for r in cases.continent_latest_totals(panel[1].union(extra)).collect()}
+    assert got["Asia"] == ("Asia", 3, 7000, 760, 190, 10.8571, 2.7143, 25.0)
+    europe = got["Europe"]
+    assert europe[:5] == ("Europe", 3, 16778017, 1050, 3)
+    assert europe[5:] == (0.0063, 0.0, 0.2857)
+    assert None not in got
