@@ -322,6 +322,14 @@ def top_vaccinated_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return vaccination.top_vaccinated_table(spark, tables.vaccinations(spark, base_dir))
 
 
+def vaccination_before_fatality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country and quarter, first-dose coverage at the quarter's start beside
+    the quarter's case fatality."""
+    return vaccination.vaccination_before_fatality(
+        tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir)
+    )
+
+
 def last_reported_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each location's most recent non-NULL cumulative measures and dates."""
     return vaccination.last_reported_values(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
@@ -176,6 +176,62 @@ def last_reported_values(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
     return agg.select(*cols)
 
 
+def vaccination_before_fatality(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Per country and calendar quarter, first-dose coverage from the last
+    report before the quarter began, beside the quarter's case fatality
+    (new deaths as a percentage of new cases).
+
+    Both tables are reduced to one row per (location, quarter) in a single
+    aggregation over their union: daily flows are summed into their own
+    quarter, and each quarter's last vaccination report is filed under the
+    next quarter, where it is the value at the quarter's start. Rows merge
+    map-side before the exchange. A country that skipped reporting for a
+    quarter keeps its earlier value: a window carries it forward over the
+    per-quarter rows, a few per year per country."""
+    quarter = F.trunc("date", "quarter")
+    flows = drop_exact_copies(
+        countries_only(deaths).select("location", "date", "new_cases", "new_deaths")
+    ).select(
+        "location",
+        quarter.alias("quarter_start"),
+        "new_cases",
+        "new_deaths",
+        F.lit(None).cast("struct<date:date,people_vaccinated:bigint,population:bigint>").alias("report"),
+        F.lit(True).alias("has_flows"),
+    )
+    reports = drop_exact_copies(
+        vacc.filter(F.col("people_vaccinated").isNotNull()).select(
+            "location", "date", "people_vaccinated", "population"
+        )
+    ).select(
+        "location",
+        F.add_months(quarter, 3).alias("quarter_start"),
+        F.lit(None).cast("bigint").alias("new_cases"),
+        F.lit(None).cast("bigint").alias("new_deaths"),
+        F.struct("date", "people_vaccinated", "population").alias("report"),
+        F.lit(False).alias("has_flows"),
+    )
+    per_quarter = flows.unionByName(reports).groupBy("location", "quarter_start").agg(
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+        F.max("report").alias("report"),
+        F.max("has_flows").alias("has_flows"),
+    )
+    so_far = Window.partitionBy("location").orderBy("quarter_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    carried = per_quarter.withColumn("report", F.last("report", ignorenulls=True).over(so_far))
+    return carried.filter("has_flows").select(
+        "location",
+        "quarter_start",
+        F.col("report.date").alias("first_dose_date"),
+        round_half_away(pct("report.people_vaccinated", "report.population"), 2).alias("first_dose_percentage"),
+        "new_cases",
+        "new_deaths",
+        round_half_away(pct("new_deaths", "new_cases"), 4).alias("fatality_percentage"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
@@ -254,3 +310,21 @@ SELECT l.location, tc.v AS total_cases, tc.d AS total_cases_date, td.v AS total_
 FROM locs l LEFT JOIN tc USING (location) LEFT JOIN td USING (location)
 LEFT JOIN pv USING (location) LEFT JOIN pf USING (location)
 """
+
+VACCINATION_BEFORE_FATALITY_SQL = f"""
+WITH d AS (SELECT location, CAST(date_trunc('quarter', date) AS DATE) AS quarter_start,
+                  CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths
+           FROM (SELECT DISTINCT location, date, new_cases, new_deaths FROM deaths
+                 WHERE continent IS NOT NULL)
+           GROUP BY location, quarter_start),
+v AS (SELECT DISTINCT location, date, people_vaccinated, population FROM vaccinations
+      WHERE people_vaccinated IS NOT NULL),
+pick AS (SELECT d.*, (SELECT max(v.date) FROM v WHERE v.location = d.location
+                      AND v.date < d.quarter_start) AS first_dose_date
+         FROM d)
+SELECT p.location, p.quarter_start, p.first_dose_date,
+       {q.rnd(q.pct('v.people_vaccinated', 'v.population'), 2)} AS first_dose_percentage,
+       p.new_cases, p.new_deaths,
+       {q.rnd(q.pct('p.new_deaths', 'p.new_cases'), 4)} AS fatality_percentage
+FROM pick p LEFT JOIN v ON v.location = p.location AND v.date = p.first_dose_date
+"""

@@ -22,7 +22,7 @@ STATEMENTS = {
     **{n: getattr(vaccination, n.upper() + "_SQL") for n in (
         "latest_vaccination_coverage", "top_vaccinated_per_continent", "top_vaccinated_overall",
         "top_vaccinated_table", "vaccination_coverage_by_continent", "fill_forward_vaccinations",
-        "last_reported_values")},
+        "last_reported_values", "vaccination_before_fatality")},
     **{n: getattr(factors, n.upper() + "_SQL") for n in (
         "poverty_cases", "poverty_deaths", "poverty_first_dose", "poverty_fully_vaccinated",
         "gdp_cases", "gdp_deaths", "gdp_first_dose", "gdp_fully_vaccinated", "social_detail",

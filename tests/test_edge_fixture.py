@@ -218,3 +218,35 @@ def test_continent_latest_totals_take_each_countrys_last_value(spark, panel):
     assert europe[:5] == ("Europe", 3, 16778017, 1050, 3)
     assert europe[5:] == (0.0063, 0.0, 0.2857)
     assert None not in got
+
+
+def test_vaccination_before_fatality_carries_coverage_into_later_quarters(spark):
+    from epipanel.sources.tables import DEATHS_SCHEMA, VACCINATIONS_SCHEMA
+
+    # A made-up country with reports in the first two quarters only, a copied
+    # daily row, a quarter without cases, and a roll-up that must not appear.
+    q2, q3, q4 = dt.date(2021, 5, 1), dt.date(2021, 7, 1), dt.date(2021, 11, 1)
+    deaths = spark.createDataFrame(
+        [
+            ("Hora", "Asia", q2, 1000, 10, 1, None, 10, 1),
+            ("Hora", "Asia", q3, 1000, 20, 2, None, 30, 3),
+            ("Hora", "Asia", q3, 1000, 20, 2, None, 30, 3),
+            ("Hora", "Asia", q4, 1000, 0, 0, None, 30, 3),
+            ("World", None, q3, 9000, 50, 5, None, 50, 5),
+        ],
+        DEATHS_SCHEMA,
+    )
+    vacc = spark.createDataFrame(
+        [
+            ("Hora", "Asia", dt.date(2021, 3, 15), 1000, 100, None),
+            ("Hora", "Asia", dt.date(2021, 6, 30), 1000, 300, None),
+            ("Hora", "Asia", dt.date(2021, 7, 2), 1000, None, None),
+        ],
+        VACCINATIONS_SCHEMA,
+    )
+    got = sorted(tuple(r) for r in vaccination.vaccination_before_fatality(deaths, vacc).collect())
+    assert got == [
+        ("Hora", dt.date(2021, 4, 1), dt.date(2021, 3, 15), 10.0, 10, 1, 10.0),
+        ("Hora", dt.date(2021, 7, 1), dt.date(2021, 6, 30), 30.0, 20, 2, 10.0),
+        ("Hora", dt.date(2021, 10, 1), dt.date(2021, 6, 30), 30.0, 0, 0, None),
+    ]
