@@ -112,7 +112,9 @@ def region_sessions(gap: int):
         days, version = (set(json.loads(state.get[0])), state.get[1]) if state.exists else (set(), 0)
         before = len(days)
         for pdf in batches:
-            days.update(int(x) for x in pdf["day"])
+            # A region sends many reports per day; only the distinct days
+            # reach Python objects.
+            days.update(int(x) for x in pd.unique(pdf["day"]))
         if len(days) == before:
             return
         version += 1
