@@ -85,52 +85,3 @@ def latest_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
             "version": [version],
         }
     )
-
-
-def sessions_of(days: list[int], gap: int) -> list[tuple[int, int, int]]:
-    """(start, end, count) of runs of sorted day numbers with no step
-    longer than ``gap``."""
-    out = []
-    start = prev = None
-    count = 0
-    for d in days:
-        if start is not None and d - prev <= gap:
-            prev, count = d, count + 1
-            continue
-        if start is not None:
-            out.append((start, prev, count))
-        start = prev = d
-        count = 1
-    if start is not None:
-        out.append((start, prev, count))
-    return out
-
-
-def region_sessions(gap: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        location, region = key
-        days, version = (set(json.loads(state.get[0])), state.get[1]) if state.exists else (set(), 0)
-        before = len(days)
-        for pdf in batches:
-            # A region sends many reports per day; only the distinct days
-            # reach Python objects.
-            days.update(int(x) for x in pd.unique(pdf["day"]))
-        if len(days) == before:
-            return
-        version += 1
-        ordered = sorted(days)
-        state.update((json.dumps(ordered), version))
-        runs = sessions_of(ordered, gap)
-        epoch = pd.Timestamp("1970-01-01")
-        yield pd.DataFrame(
-            {
-                "location": [location] * len(runs),
-                "region": [region] * len(runs),
-                "session_start": [(epoch + pd.Timedelta(days=s)).date() for s, _, _ in runs],
-                "session_end": [(epoch + pd.Timedelta(days=e)).date() for _, e, _ in runs],
-                "days_reported": [n for _, _, n in runs],
-                "version": [version] * len(runs),
-            }
-        )
-
-    return update

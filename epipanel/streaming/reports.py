@@ -16,7 +16,8 @@ Stages
    stream, keyed by location. Their state per location is one entry per
    reporting day, bounded by the calendar, not by the report volume.
 3. ``region sessions`` (keyed by location and region) keeps each region's
-   set of report days and re-emits its sessions when the set grows.
+   set of report days in an update-mode aggregation and re-emits its
+   sessions from every batch that brings it reports.
 4. ``weekly windows`` and ``late audit`` are plain streaming SQL with an
    event-time watermark on the arrival time.
 
@@ -31,14 +32,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epipanel.sources.session_tables import work_dir
 from epipanel.streaming.keyed_state import (
     latest_day,
-    region_sessions,
     running_totals,
 )
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
@@ -288,27 +288,86 @@ def current_latest_snapshot(spark: SparkSession, folders: StreamFolders) -> Data
 SESSION_SCHEMA = (
     "location string, region string, session_start date, session_end date, days_reported long, version long"
 )
-_SESSION_STATE = "days string, version long"
+
+
+_RUN = "struct<first: int, last: int, days: bigint>"
+
+
+def sessions_of_days(days: Column, gap: int) -> Column:
+    """Runs of report days with no step longer than ``gap`` days, as an
+    array of (session_start, session_end, days_reported) structs. ``days``
+    is an array of distinct day numbers. One pass over the sorted days
+    extends the open run or starts a new one."""
+
+    def step(runs: Column, day: Column) -> Column:
+        n = F.size(runs)
+        last = F.try_element_at(runs, n)
+        extended = F.struct(
+            last["first"].alias("first"), day.alias("last"), (last["days"] + 1).alias("days")
+        )
+        opened = F.struct(day.alias("first"), day.alias("last"), F.lit(1).cast("bigint").alias("days"))
+        return F.when(
+            (n > 0) & (day - last["last"] <= gap),
+            F.concat(F.slice(runs, 1, n - 1), F.array(extended)),
+        ).otherwise(F.concat(runs, F.array(opened)))
+
+    runs = F.aggregate(F.array_sort(days), F.expr(f"CAST(array() AS array<{_RUN}>)"), step)
+    return F.transform(
+        runs,
+        lambda r: F.struct(
+            F.date_from_unix_date(r["first"]).alias("session_start"),
+            F.date_from_unix_date(r["last"]).alias("session_end"),
+            r["days"].alias("days_reported"),
+        ),
+    )
+
+
+def region_session_stream(reports: DataFrame, gap_days: int) -> DataFrame:
+    """Reporting sessions per (location, region) as an update-mode
+    aggregation. A key's state is its set of distinct report days, bounded
+    by the calendar; ``collect_set`` merges each map task's rows before the
+    exchange, so a region sending a large share of all reports ships only
+    its distinct days. The sessions are recomputed from the whole set in the
+    JVM whenever the key receives reports."""
+    days = reports.groupBy("location", "region").agg(
+        F.collect_set(F.unix_date("date")).alias("days")
+    )
+    return days.select(
+        "location", "region", F.inline(sessions_of_days(F.col("days"), gap_days))
+    )
 
 
 def run_region_sessions(
     spark: SparkSession, source: str, gap_days: int = 7, root: str | None = None, trigger: dict | None = None
 ) -> StreamFolders:
     folders = stream_folders(spark, f"region_sessions_gap{gap_days}", source, root)
-    days = report_stream(spark, source).select("location", "region", F.unix_date("date").alias("day"))
-    stream = days.groupBy("location", "region").applyInPandasWithState(
-        region_sessions(gap_days), SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.NoTimeout
+    writer = (
+        region_session_stream(report_stream(spark, source), gap_days)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", folders.checkpoint)
+        .foreachBatch(_write_batch_once(folders.output))
+        .trigger(**(trigger or {"availableNow": True}))
     )
-    run_to_sink(stream, folders, trigger)
+    query = writer.start()
+    if not trigger or trigger.get("availableNow"):
+        query.awaitTermination()
     return folders
 
 
 def current_region_sessions(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    rows = read_sink(spark, folders, SESSION_SCHEMA)
-    newest = F.max("version").over(Window.partitionBy("location", "region"))
-    return rows.withColumn("newest", newest).filter(F.col("version") == F.col("newest")).select(
+    """Each region's sessions from the newest batch that updated it."""
+    path = f"{folders.output}/batch-*"
+    try:
+        rows = spark.read.schema(SESSION_SCHEMA).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            rows = spark.createDataFrame([], SESSION_SCHEMA)
+        else:
+            raise
+    newest = rows.groupBy("location", "region").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["location", "region", "version"], "inner").select(
         "location", "region", "session_start", "session_end", "days_reported"
-    )
+    ).distinct()
 
 
 # --------------------------------------------------------------------------

@@ -10,12 +10,12 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from epipanel.sources import feed, session_tables
 from epipanel.sources.tables import WIDE_FEED_SCHEMA
 from epipanel.streaming import reports as R
-from epipanel.streaming.keyed_state import sessions_of
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +90,22 @@ def test_weekly_windows_resume_and_flush(spark, split_reports):
     assert_same_rows(got, expected)
 
 
-def test_sessions_split_on_gaps_longer_than_gap():
-    days = [0, 7, 15, 16, 30]
-    assert sessions_of(days, 7) == [(0, 7, 2), (15, 16, 2), (30, 30, 1)]
-    assert sessions_of([], 7) == []
+def test_sessions_split_on_gaps_longer_than_gap(spark):
+    epoch = dt.date(1970, 1, 1)
+    rows = [([16, 0, 30, 7, 15],), ([3],)]
+    df = spark.createDataFrame(rows, "days array<int>")
+    got = [
+        [(s.session_start, s.session_end, s.days_reported) for s in r.sessions]
+        for r in df.select(R.sessions_of_days(F.col("days"), 7).alias("sessions")).collect()
+    ]
+
+    def day(n):
+        return epoch + dt.timedelta(days=n)
+
+    assert got == [
+        [(day(0), day(7), 2), (day(15), day(16), 2), (day(30), day(30), 1)],
+        [(day(3), day(3), 1)],
+    ]
 
 
 # --------------------------------------------------------------------------
