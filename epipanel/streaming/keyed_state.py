@@ -55,33 +55,3 @@ def running_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             "version": [version] * len(out_days),
         }
     )
-
-
-def latest_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One location: track its newest day and that day's latest flows."""
-    (location,) = key
-    if state.exists:
-        latest, cases, deaths, regions, flow_version, version = state.get
-    else:
-        latest, cases, deaths, regions, flow_version, version = "", 0, 0, 0, 0, 0
-    changed = False
-    for pdf in batches:
-        for day, c, d, r, v in zip(pdf["date"], pdf["new_cases"], pdf["new_deaths"], pdf["regions"], pdf["version"]):
-            k = day.isoformat()
-            if k > latest or (k == latest and int(v) > flow_version):
-                latest, cases, deaths, regions, flow_version = k, int(c), int(d), int(r), int(v)
-                changed = True
-    if not changed:
-        return
-    version += 1
-    state.update((latest, cases, deaths, regions, flow_version, version))
-    yield pd.DataFrame(
-        {
-            "location": [location],
-            "latest_date": [pd.Timestamp(latest).date()],
-            "new_cases": [cases],
-            "new_deaths": [deaths],
-            "regions": [regions],
-            "version": [version],
-        }
-    )

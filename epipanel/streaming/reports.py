@@ -13,8 +13,9 @@ Stages
    regions changes. Keying by (location, date) spreads even a location that
    holds a large share of all reports over many keys.
 2. ``running totals`` and ``latest snapshot`` read stage 1's sink as a
-   stream, keyed by location. Their state per location is one entry per
-   reporting day, bounded by the calendar, not by the report volume.
+   stream, keyed by location. Running totals keep one entry per reporting
+   day, bounded by the calendar, not by the report volume; the snapshot is
+   an update-mode aggregation whose state is one struct per location.
 3. ``region sessions`` (keyed by location and region) keeps each region's
    set of report days in an update-mode aggregation and re-emits its
    sessions from every batch that brings it reports.
@@ -23,8 +24,9 @@ Stages
 
 Because revisions can arrive late, stages 1-3 emit versioned rows; the
 current table is the highest version per key (``current_*`` readers).
-The per-key Python functions are small helpers over one key's rows of one
-micro-batch; all routing, state and shuffling is Spark's.
+Stages 1, 2b and 3 are update-mode aggregations evaluated in the JVM; the
+running totals use a small per-key Python function over one key's rows of
+one micro-batch. All routing, state and shuffling is Spark's.
 """
 
 from __future__ import annotations
@@ -37,10 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epipanel.sources.session_tables import work_dir
-from epipanel.streaming.keyed_state import (
-    latest_day,
-    running_totals,
-)
+from epipanel.streaming.keyed_state import running_totals
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
 
 # --------------------------------------------------------------------------
@@ -204,11 +203,12 @@ def _write_batch_once(output: str):
     return write
 
 
-def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
-    folders = stream_folders(spark, "daily_flows", source, root)
+def run_versioned_updates(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None) -> StreamFolders:
+    """Run an update-mode aggregation, writing each micro-batch's updated
+    keys once, tagged with the batch number as their version. By default it
+    processes all available input and stops."""
     writer = (
-        daily_flow_stream(report_stream(spark, source))
-        .writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
         .foreachBatch(_write_batch_once(folders.output))
         .trigger(**(trigger or {"availableNow": True}))
@@ -219,19 +219,29 @@ def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, t
     return folders
 
 
-def flow_versions(spark: SparkSession, folders: StreamFolders, stream: bool = False) -> DataFrame:
-    """All versioned daily-flow rows written so far (batch or stream)."""
+def read_versions(spark: SparkSession, folders: StreamFolders, schema, stream: bool = False) -> DataFrame:
+    """All versioned rows written so far by ``run_versioned_updates``."""
     path = f"{folders.output}/batch-*"
     if stream:
-        return spark.readStream.schema(FLOW_SCHEMA).parquet(path)
+        return spark.readStream.schema(schema).parquet(path)
     try:
-        return spark.read.schema(FLOW_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], FLOW_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
+    folders = stream_folders(spark, "daily_flows", source, root)
+    return run_versioned_updates(daily_flow_stream(report_stream(spark, source)), folders, trigger)
+
+
+def flow_versions(spark: SparkSession, folders: StreamFolders, stream: bool = False) -> DataFrame:
+    """All versioned daily-flow rows written so far (batch or stream)."""
+    return read_versions(spark, folders, FLOW_SCHEMA, stream)
+
+
 def current_daily_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return latest_version(
         flow_versions(spark, folders), ["location", "date"], ["new_cases", "new_deaths", "new_tests", "regions"]
@@ -264,21 +274,32 @@ def current_running_totals(spark: SparkSession, folders: StreamFolders) -> DataF
 # Stage 2b: newest reported day per location
 # --------------------------------------------------------------------------
 SNAPSHOT_SCHEMA = "location string, latest_date date, new_cases long, new_deaths long, regions long, version long"
-_SNAPSHOT_STATE = "latest string, new_cases long, new_deaths long, regions long, flow_version long, version long"
+
+
+def latest_day_stream(flows: DataFrame) -> DataFrame:
+    """Newest day of each location with that day's newest flow version, as
+    an update-mode aggregation keyed by location. The maximum of a
+    (date, version, flows) struct is merged in every map task, so a busy
+    location ships one row per task, and its state is one struct."""
+    newest = F.max(F.struct("date", "version", "new_cases", "new_deaths", "regions"))
+    best = flows.groupBy("location").agg(newest.alias("s"))
+    return best.select(
+        "location",
+        F.col("s.date").alias("latest_date"),
+        F.col("s.new_cases").alias("new_cases"),
+        F.col("s.new_deaths").alias("new_deaths"),
+        F.col("s.regions").alias("regions"),
+    )
 
 
 def run_latest_snapshot(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
     flows = run_daily_flows(spark, source, root, trigger)
     folders = stream_folders(spark, "latest_snapshot", source, root)
-    stream = flow_versions(spark, flows, stream=True).groupBy("location").applyInPandasWithState(
-        latest_day, SNAPSHOT_SCHEMA, _SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_sink(stream, folders, trigger)
-    return folders
+    return run_versioned_updates(latest_day_stream(flow_versions(spark, flows, stream=True)), folders, trigger)
 
 
 def current_latest_snapshot(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    rows = read_sink(spark, folders, SNAPSHOT_SCHEMA)
+    rows = read_versions(spark, folders, SNAPSHOT_SCHEMA)
     return latest_version(rows, ["location"], ["latest_date", "new_cases", "new_deaths", "regions"])
 
 
@@ -341,29 +362,12 @@ def run_region_sessions(
     spark: SparkSession, source: str, gap_days: int = 7, root: str | None = None, trigger: dict | None = None
 ) -> StreamFolders:
     folders = stream_folders(spark, f"region_sessions_gap{gap_days}", source, root)
-    writer = (
-        region_session_stream(report_stream(spark, source), gap_days)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(_write_batch_once(folders.output))
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    query = writer.start()
-    if not trigger or trigger.get("availableNow"):
-        query.awaitTermination()
-    return folders
+    return run_versioned_updates(region_session_stream(report_stream(spark, source), gap_days), folders, trigger)
 
 
 def current_region_sessions(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Each region's sessions from the newest batch that updated it."""
-    path = f"{folders.output}/batch-*"
-    try:
-        rows = spark.read.schema(SESSION_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            rows = spark.createDataFrame([], SESSION_SCHEMA)
-        else:
-            raise
+    rows = read_versions(spark, folders, SESSION_SCHEMA)
     newest = rows.groupBy("location", "region").agg(F.max("version").alias("version"))
     return rows.join(newest, ["location", "region", "version"], "inner").select(
         "location", "region", "session_start", "session_end", "days_reported"
