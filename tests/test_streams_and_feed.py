@@ -201,3 +201,78 @@ def test_result_table_rejects_long_names(spark):
 
 def test_work_dir_comes_from_the_session(spark):
     assert "checkpoints" in session_tables.work_dir(spark)
+
+
+# --------------------------------------------------------------------------
+# Running-total state function, against a plain recomputation
+# --------------------------------------------------------------------------
+class HeldState:
+    """Minimal stand-in for a GroupState: holds one tuple between calls."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def flow_batch(rows):
+    import pandas as pd
+
+    return pd.DataFrame(
+        {
+            "location": ["A"] * len(rows),
+            "date": [dt.date(2023, 1, d) for d, _, _, _ in rows],
+            "new_cases": [c for _, c, _, _ in rows],
+            "new_deaths": [x for _, _, x, _ in rows],
+            "regions": [1] * len(rows),
+            "version": [v for _, _, _, v in rows],
+        }
+    )
+
+
+def test_running_totals_follow_the_newest_flow_version_of_each_day():
+    from epipanel.streaming.keyed_state import running_totals
+
+    # (day of month, new cases, new deaths, flow version); batch 2 revises
+    # day 2 with a newer version, carries a stale version of day 3 and adds
+    # day 4; batch 3 only replays rows already held, so nothing is emitted.
+    batches = [
+        [(1, 5, 0, 0), (2, 3, 1, 0), (3, 4, 0, 0), (2, 3, 1, 0)],
+        [(2, 7, 1, 1), (3, 9, 9, 0), (4, 1, 0, 1)],
+        [(1, 5, 0, 0), (2, 7, 1, 1)],
+    ]
+    state = HeldState()
+    current = {}
+    emitted = []
+    for rows in batches:
+        out = list(running_totals(("A",), iter([flow_batch(rows)]), state))
+        emitted.append(out)
+        for d, c, x, v in rows:
+            if d not in current or v > current[d][2]:
+                current[d] = (c, x, v)
+        if not out:
+            continue
+        frame = out[0]
+        expected, cases, deaths = {}, 0, 0
+        for d in sorted(current):
+            cases, deaths = cases + current[d][0], deaths + current[d][1]
+            expected[dt.date(2023, 1, d)] = (cases, deaths)
+        got = dict(zip(frame["date"], zip(frame["total_cases"], frame["total_deaths"])))
+        assert all(expected[day] == got[day] for day in got)
+        # The emitted days are a suffix of the location's calendar.
+        assert sorted(got) == [day for day in sorted(expected) if day >= min(got)]
+    first, second, third = emitted
+    assert [list(f["date"]) for f in first] == [[dt.date(2023, 1, d) for d in (1, 2, 3)]]
+    assert list(second[0]["date"]) == [dt.date(2023, 1, d) for d in (2, 3, 4)]
+    assert list(second[0]["total_cases"]) == [12, 16, 17]
+    assert list(second[0]["version"]) == [2, 2, 2]
+    assert third == []
