@@ -276,3 +276,19 @@ def test_running_totals_follow_the_newest_flow_version_of_each_day():
     assert list(second[0]["total_cases"]) == [12, 16, 17]
     assert list(second[0]["version"]) == [2, 2, 2]
     assert third == []
+
+
+def test_latest_day_prefers_the_newest_date_then_the_newest_version(spark):
+    d = dt.date
+    rows = [
+        ("A", d(2023, 1, 1), 5, 0, 1, 7),
+        ("A", d(2023, 1, 2), 3, 1, 2, 1),
+        ("A", d(2023, 1, 2), 4, 1, 2, 3),
+        ("A", d(2023, 1, 2), 4, 1, 2, 3),
+        ("B", d(2023, 1, 1), 9, 2, 1, 0),
+    ]
+    flows = spark.createDataFrame(
+        rows, "location string, date date, new_cases long, new_deaths long, regions long, version long"
+    )
+    got = sorted(tuple(r) for r in R.latest_day_stream(flows).collect())
+    assert got == [("A", d(2023, 1, 2), 4, 1, 2), ("B", d(2023, 1, 1), 9, 2, 1)]
