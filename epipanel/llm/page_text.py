@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -138,13 +139,16 @@ def _suffixes(pages: DataFrame) -> DataFrame:
 
 def unique_runs(blocks: list[tuple[int, str]], repeated: list[int]) -> list[str]:
     """The blocks outside furniture without the words that repeated runs
-    cover. ``repeated`` are positions in the stream where such runs begin."""
+    cover. ``repeated`` are positions in the stream where such runs begin. A
+    run that only reaches a few words into a block leaves them there."""
     covered, kept, at = set(), [], 0
     for first in repeated:
         covered.update(range(first, first + RUN_WORDS))
     for zone, text in blocks:
         words = text.split(" ")
-        if zone == OPEN and (left := [w for i, w in enumerate(words, at) if i not in covered]):
+        stretches = [(known, list(own)) for known, own in groupby(range(len(words)), lambda i: at + i in covered)]
+        left = [words[i] for known, own in stretches if not known or len(own) < min(RUN_WORDS, len(words)) for i in own]
+        if zone == OPEN and left:
             kept.append(" ".join(left))
         at += len(words)
     return kept
