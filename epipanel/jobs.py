@@ -469,3 +469,18 @@ def testing_coverage_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekday_case_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per continent and weekday, the mean of daily new cases across countries."""
     return steps.weekday_case_pattern(tables.deaths(spark, base_dir))
+
+
+def case_doubling_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days ago each day's cumulative cases were last at or below half."""
+    return cases.case_doubling_time(tables.deaths(spark, base_dir))
+
+
+def vaccination_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from the first dose to half of the population, per continent."""
+    return vaccination.vaccination_pace(tables.vaccinations(spark, base_dir))
+
+
+def region_revision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours between a region's first reports and their final revisions."""
+    return quality.region_revision_latency(tables.case_reports(spark, base_dir))

@@ -404,6 +404,22 @@ def continent_latest_totals(deaths: DataFrame) -> DataFrame:
     )
 
 
+def case_doubling_time(deaths: DataFrame) -> DataFrame:
+    """For every location and day with cases, the latest earlier day whose
+    total was at or below half of that day's, and how many days ago it was.
+
+    A location has one total per calendar day, so its history is gathered into
+    one sorted array and searched in place; the days are spread again
+    before the search. Repeated rows count once."""
+    days = deaths.filter(F.col("total_cases").isNotNull()).groupBy("location", "date").agg(F.max("total_cases").alias("total_cases"))
+    history = days.groupBy("location").agg(F.array_sort(F.collect_list(F.struct("date", "total_cases"))).alias("history"))
+    each = history.select("location", "history", F.posexplode("history").alias("at", "day")).filter("day.total_cases > 0")
+    half = F.filter(F.slice("history", 1, F.col("at")), lambda x: x["total_cases"] * 2 <= F.col("day.total_cases"))
+    half_date = F.try_element_at(half, F.lit(-1))["date"]
+    found = each.select("location", "day.date", "day.total_cases", half_date.alias("half_date"))
+    return found.withColumn("doubling_days", F.datediff("date", "half_date"))
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over tables registered under their
 # own names; the tests compare each analysis above with its statement.
@@ -594,3 +610,11 @@ SELECT continent, count(*) AS countries, CAST(sum(population) AS BIGINT) AS popu
        {q.rnd(q.pct('sum(total_deaths)', 'sum(total_cases)'), 4)} AS fatality_percentage
 FROM per_country GROUP BY continent
 """
+
+CASE_DOUBLING_TIME_SQL = """
+WITH d AS (SELECT DISTINCT location, date, total_cases FROM deaths WHERE total_cases IS NOT NULL)
+SELECT a.location, a.date, a.total_cases, max(b.date) AS half_date,
+       CAST(a.date - max(b.date) AS INTEGER) AS doubling_days
+FROM d a LEFT JOIN d b ON b.location = a.location AND b.date < a.date AND 2 * b.total_cases <= a.total_cases
+WHERE a.total_cases > 0 GROUP BY a.location, a.date, a.total_cases
+"""

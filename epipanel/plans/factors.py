@@ -383,10 +383,9 @@ def factor_regression(
     """Ordinary least squares of 100 * measure / population on the six
     factors, with an intercept and no penalty.
 
-    Spark computes the sufficient statistics in two global aggregations over
-    the training rows (means and spreads, then cross-products of the
-    standardized, centred columns); only those 7x7 numbers reach the driver,
-    where the normal equations are solved. When the factors are collinear
+    Spark computes means and covariances in one global aggregation over the
+    training rows; only those numbers reach the driver, where the normal
+    equations of the standardized columns are solved. When the factors are collinear
     (or there are fewer rows than terms) the least-squares fit is not unique
     and the minimum-norm solution in standardized units is reported.
     Returns one row per term plus 'r2' and 'rows'.
@@ -398,35 +397,26 @@ def factor_regression(
         base.filter(F.col("population").isNotNull() & (F.col("population") != 0)), measure, *FACTORS
     ).select(*[F.col(f).cast("double").alias(f) for f in FACTORS], pct(measure, "population").alias("y"))
     cols = [*FACTORS, "y"]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     moments = train.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m_{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in FACTORS],
+        *[F.avg(c).alias(f"mean_{c}") for c in cols],
+        *[F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in pairs],
     ).first()
     n = int(moments["n"])
     spark = base.sparkSession
     if n == 0:
         terms = [("intercept", None), *[(f, None) for f in FACTORS], ("r2", None), ("rows", 0.0)]
         return spark.createDataFrame(terms, "term string, coefficient double")
-    means = {c: float(moments[f"m_{c}"]) for c in cols}
-    spreads = {f: float(moments[f"s_{f}"] or 0.0) for f in FACTORS}
-    z = {
-        f: (F.col(f) - F.lit(means[f])) / F.lit(spreads[f]) if spreads[f] > 0 else F.lit(0.0)
-        for f in FACTORS
-    }
-    yc = F.col("y") - F.lit(means["y"])
-    k = len(FACTORS)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = train.agg(
-        *[F.sum(z[FACTORS[i]] * z[FACTORS[j]]).alias(f"g_{i}_{j}") for i, j in pairs],
-        *[F.sum(z[f] * yc).alias(f"c_{i}") for i, f in enumerate(FACTORS)],
-        F.sum(yc * yc).alias("syy"),
-    ).first()
-    gram = np.zeros((k, k))
-    for i, j in pairs:
-        gram[i, j] = gram[j, i] = float(sums[f"g_{i}_{j}"])
-    cross = np.array([float(sums[f"c_{i}"]) for i in range(k)])
-    syy = float(sums["syy"])
+    means = {c: float(moments[f"mean_{c}"]) for c in cols}
+    spreads = {f: max(float(moments[f"cov_{f}_{f}"]), 0.0) ** 0.5 for f in FACTORS}
+    scale = {f: 1 / spreads[f] if spreads[f] > 0 else 0.0 for f in FACTORS} | {"y": 1.0}
+    size = len(cols)
+    products = np.zeros((size, size))
+    for a, b in pairs:
+        i, j = cols.index(a), cols.index(b)
+        products[i, j] = products[j, i] = n * float(moments[f"cov_{a}_{b}"]) * scale[a] * scale[b]
+    gram, cross, syy = products[:-1, :-1], products[:-1, -1], float(products[-1, -1])
     b = np.linalg.lstsq(gram, cross, rcond=None)[0]
     coef = [b[i] / spreads[f] if spreads[f] > 0 else 0.0 for i, f in enumerate(FACTORS)]
     intercept = means["y"] - sum(c * means[f] for c, f in zip(coef, FACTORS))

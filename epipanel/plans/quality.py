@@ -33,10 +33,6 @@ def stale_locations(deaths: DataFrame, vacc: DataFrame, socio: DataFrame) -> Dat
     return union_all(*parts)
 
 
-class DuplicateKeyError(ValueError):
-    """Raised when a (location, date) key holds rows that disagree."""
-
-
 def duplicate_keys(table: DataFrame, table_name: str) -> DataFrame:
     """Keys of one table that occur more than once, with the number of rows
     (copies) and of distinct whole rows (versions). Copies are counted
@@ -58,18 +54,16 @@ def validate_panel_keys(
     """Keys that occur more than once in the typed daily tables.
 
     With ``fail_on_conflict`` the run fails when any key holds more than one
-    distinct row. The check reads the (small) duplicate-key result once; the
-    returned DataFrame is that result."""
+    distinct row. The test is part of the plan, so the tables are read once."""
     result = union_all(
         duplicate_keys(deaths, "deaths"),
         duplicate_keys(vacc, "vaccinations"),
         duplicate_keys(socio, "socioeconomics"),
     )
     if fail_on_conflict:
-        conflicts = result.filter(F.col("versions") > 1).limit(10).collect()
-        if conflicts:
-            shown = ", ".join(f"{r.table_name}:{r.location}@{r.date}" for r in conflicts)
-            raise DuplicateKeyError(f"keys with disagreeing rows: {shown}")
+        key = F.concat_ws(" ", "table_name", "location", "date")
+        agrees = F.assert_true(F.col("versions") == 1, F.concat(F.lit("rows disagree for the key "), key))
+        result = result.filter(agrees.isNull())
     return result
 
 
@@ -130,6 +124,25 @@ def reports_vs_panel_reconciliation(deaths: DataFrame, reports: DataFrame) -> Da
     )
 
 
+def region_revision_latency(reports: DataFrame) -> DataFrame:
+    """Per region, the distribution of hours between the first report of a
+    day and its final revision, over the days that were revised. A region's
+    reports are reduced to its days in every map task first."""
+    sent = F.struct("revision", "reported_at")
+    days = reports.groupBy("location", "region", "date").agg(F.min(sent).alias("first"), F.max(sent).alias("final"))
+    revised = F.col("first.revision") != F.col("final.revision")
+    micros = F.timestamp_diff("MICROSECOND", F.col("first.reported_at"), F.col("final.reported_at"))
+    hours = days.withColumn("hours", F.when(revised, micros / F.lit(3_600_000_000.0)))
+    return hours.groupBy("location", "region").agg(
+        F.count("*").alias("days"),
+        F.count("hours").alias("revised_days"),
+        F.min("hours").alias("min_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours)").alias("p90_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
@@ -179,3 +192,14 @@ FROM (SELECT DISTINCT location, date, new_cases, new_deaths FROM deaths) p
 JOIN ({REPORT_DAILY_FLOWS_SQL}) r ON r.location = p.location AND r.date = p.date
 WHERE p.new_cases IS DISTINCT FROM r.new_cases OR p.new_deaths IS DISTINCT FROM r.new_deaths
 """
+
+REGION_REVISION_LATENCY_SQL = """
+WITH d AS (SELECT location, region, date, min(revision) AS low, max(revision) AS high,
+                  arg_min(reported_at, (revision, reported_at)) AS first_at,
+                  arg_max(reported_at, (revision, reported_at)) AS final_at
+           FROM case_reports GROUP BY location, region, date),
+h AS (SELECT location, region, CASE WHEN low <> high THEN (epoch_us(final_at) - epoch_us(first_at)) / 3.6e9 END AS hours FROM d)
+SELECT location, region, count(*) AS days, count(hours) AS revised_days, min(hours) AS min_hours,
+       quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.9) AS p90_hours, max(hours) AS max_hours
+FROM h GROUP BY location, region
+"""

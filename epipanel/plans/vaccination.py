@@ -232,6 +232,27 @@ def vaccination_before_fatality(deaths: DataFrame, vacc: DataFrame) -> DataFrame
     )
 
 
+def vaccination_pace(vacc: DataFrame) -> DataFrame:
+    """Per continent, how many days its countries took from their first
+    reported first dose to first-dose coverage of half their population.
+    Countries that never got there count in ``countries`` only."""
+    given = F.col("people_vaccinated") > 0
+    half = (F.col("population") > 0) & (F.col("people_vaccinated") * 2 >= F.col("population"))
+    countries = vacc.filter(F.col("continent").isNotNull()).groupBy("continent", "location").agg(
+        F.min(F.when(given, F.col("date"))).alias("start"), F.min(F.when(half, F.col("date"))).alias("half")
+    )
+    pace = F.datediff("half", "start")
+    return countries.groupBy("continent").agg(
+        F.count("*").alias("countries"),
+        F.count("start").alias("started"),
+        F.count("half").alias("reached_half"),
+        F.min(pace).alias("fastest_days"),
+        F.median(pace).alias("median_days"),
+        F.avg(pace).alias("mean_days"),
+        F.max(pace).alias("slowest_days"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
@@ -328,3 +349,13 @@ SELECT p.location, p.quarter_start, p.first_dose_date,
        {q.rnd(q.pct('p.new_deaths', 'p.new_cases'), 4)} AS fatality_percentage
 FROM pick p LEFT JOIN v ON v.location = p.location AND v.date = p.first_dose_date
 """
+
+VACCINATION_PACE_SQL = """
+WITH c AS (SELECT continent, location, min(date) FILTER (people_vaccinated > 0) AS start,
+                  min(date) FILTER (population > 0 AND 2 * people_vaccinated >= population) AS half
+           FROM vaccinations WHERE continent IS NOT NULL GROUP BY continent, location)
+SELECT continent, count(*) AS countries, count(start) AS started, count(half) AS reached_half,
+       CAST(min(half - start) AS INTEGER) AS fastest_days, median(half - start) AS median_days,
+       avg(half - start) AS mean_days, CAST(max(half - start) AS INTEGER) AS slowest_days
+FROM c GROUP BY continent
+"""

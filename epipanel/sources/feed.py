@@ -7,24 +7,29 @@ quarantine table instead of being dropped silently:
 
 * ``empty_location`` - the location is missing or blank;
 * ``bad_date`` - the date is missing or not ``yyyy-mm-dd`` (a real date);
-* ``bad_number`` - a measure is not a decimal number, or a count (population
-  and the people counts) is not a whole number (``12.0`` is whole).
+* ``bad_number`` - a measure is not a decimal number, a count (population
+  and the people counts) is not a whole number (``12.0`` is whole), or a
+  number is too large for the typed tables.
 
 Accepted rows get one spelling per location (the one most rows use when case
 is ignored, ties to the smallest in binary order), and per location and day
 the latest delivery wins (ties broken by the greatest row, so reruns agree).
 
 Outputs are written as Parquet into folders named after the identity of
-the input files, table by table; a table whose folder is already complete is not
-written again. A rerun therefore changes nothing, and a run restarted after
-a stop completes the missing tables without duplicating finished ones and
-without deleting anything.
+the input files, table by table; a table that is already complete is not
+written again. Every attempt at writing a table has a folder of its own, and
+only a complete one is read. A rerun therefore changes nothing, and a run
+restarted after a stop, even in the middle of a table, gives the same tables
+without deleting anything. Dated tables are sorted by date, so a query for one
+day skips most files.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,16 +70,22 @@ TABLE_SCHEMAS = {
 
 def clean_text(c: str | Column) -> Column:
     """Trim surrounding white space; an empty result is NULL."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    t = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
+def whole_number(c: str) -> Column:
+    """A count's text as a bigint, by way of an exact decimal; NULL if it doesn't fit."""
+    return F.col(c).try_cast("decimal(38,9)").try_cast("bigint")
+
+
 def rejection_reason() -> Column:
     """The first validation rule a cleaned row breaks, NULL if none."""
     bad_number = F.lit(False)
     for c in NUMBER_COLUMNS:
         pattern = WHOLE_PATTERN if c in COUNT_COLUMNS else DECIMAL_PATTERN
-        bad_number = bad_number | (F.col(c).isNotNull() & ~F.col(c).rlike(pattern))
+        fits = whole_number(c).isNotNull() if c in COUNT_COLUMNS else F.abs(F.col(c).try_cast("double")) < float("inf")
+        bad_number = bad_number | (F.col(c).isNotNull() & ~(F.col(c).rlike(pattern) & F.coalesce(fits, F.lit(False))))
     date_ok = F.col("date").rlike(DATE_PATTERN) & F.try_to_date(F.col("date"), "yyyy-MM-dd").isNotNull()
     return (
         F.when(F.col("location").isNull(), F.lit("empty_location"))
@@ -100,7 +111,7 @@ def typed_values(df: DataFrame) -> DataFrame:
         if c == "date":
             casts.append(F.to_date(F.col(c), "yyyy-MM-dd").alias(c))
         elif c in COUNT_COLUMNS:
-            casts.append(F.col(c).cast("decimal(38,9)").cast("bigint").alias(c))
+            casts.append(whole_number(c).alias(c))
         elif c in DECIMAL_COLUMNS:
             casts.append(F.col(c).cast("double").alias(c))
         else:
@@ -122,13 +133,12 @@ def accepted_feed(wide: DataFrame) -> DataFrame:
     """One typed row per location and date: the latest delivery of the
     accepted rows, with canonical location names."""
     rows = typed_values(validated_feed(wide).filter(F.col("reason").isNull()))
-    names = canonical_locations(rows)
-    renamed = rows.withColumn("key", F.lower("location")).drop("location").join(names, "key").drop("key")
     value_cols = [c for c in FEED_VALUE_COLUMNS if c not in ("location", "date")]
-    latest = renamed.groupBy("location", "date").agg(
+    # Redeliveries are reduced before the join, so a busy location brings one row per day to it.
+    latest = rows.groupBy(F.lower("location").alias("key"), "date").agg(
         F.max(F.struct("loaded_at", "source_file", *value_cols)).alias("w")
     )
-    return latest.select(
+    return latest.join(canonical_locations(rows), "key").select(
         "location",
         F.col("w.continent").alias("continent"),
         "date",
@@ -165,35 +175,31 @@ def content_tag(df: DataFrame) -> str:
 
 
 def version_tag(df: DataFrame) -> str:
-    """Identity of a DataFrame's input: its files' paths, sizes and
-    modification times (read from the file system, no data pass). Inputs
-    that are not file scans fall back to ``content_tag``."""
-    import hashlib
-
-    spark = df.sparkSession
-    files = sorted(df.inputFiles())
-    if not files:
+    """Identity of a table read from files: one aggregation over the files'
+    paths, sizes and modification times, which reads none of the columns.
+    Other DataFrames are identified by their rows."""
+    try:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
         return "c" + content_tag(df)
-    conf = spark._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for name in files:
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
-    return "f" + digest.hexdigest()[:20]
+    return "f" + content_tag(files)
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt at writing ``folder`` that was finished, if any."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt-*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return min((str(f.getPath().getParent()) for f in found or ()), default=None)
 
 
 def write_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to ``folder`` unless a complete copy is already there,
+    """Write ``df`` below ``folder`` unless a complete copy is already there,
     then read the stored rows back (which also cuts the lineage)."""
-    if not _complete(spark, folder):
-        df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    if complete_attempt(spark, folder) is None:
+        if "date" in df.columns and "reason" not in df.columns:
+            df = df.repartitionByRange("date").sortWithinPartitions("date", "location")
+        df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+    return spark.read.schema(df.schema).parquet(complete_attempt(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -256,9 +262,10 @@ def merge_feed_into_panel(
 # The same results stated in DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
 def _feed_sql() -> dict[str, str]:
-    cleaned = ", ".join(f"NULLIF(trim({c}), '') AS {c}" for c in FEED_VALUE_COLUMNS)
+    cleaned = ", ".join(rf"NULLIF(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '') AS {c}" for c in FEED_VALUE_COLUMNS)
     bad_number = " OR ".join(
         f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{WHOLE_PATTERN if c in COUNT_COLUMNS else DECIMAL_PATTERN}'))"
+        + (f" OR ({c} IS NOT NULL AND TRY_CAST(TRY_CAST({c} AS DECIMAL(38,9)) AS BIGINT) IS NULL)" if c in COUNT_COLUMNS else "")
         for c in NUMBER_COLUMNS
     )
     validated = f"""

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and result tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. When that is unset and the
+    It is the cluster's ``spark.checkpoint.dir`` itself, so a later session
+    finds what an earlier one left there. When that is unset and the
     session runs in local mode, a fresh scratch folder is created and set as
     the checkpoint folder; on a cluster an unset value is an error, because a
     node-local folder would not survive the loss of an executor.
@@ -28,11 +29,12 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     current = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
     if current:
         return current
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")

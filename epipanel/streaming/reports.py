@@ -19,12 +19,13 @@ Stages
 3. ``region sessions`` (keyed by location and region) keeps each region's
    set of report days in an update-mode aggregation and re-emits its
    sessions from every batch that brings it reports.
-4. ``weekly windows`` and ``late audit`` are plain streaming SQL with an
-   event-time watermark on the arrival time.
+4. ``weekly windows`` (keyed by location, region and week) keeps the distinct
+   reports of each week in an update-mode aggregation; ``late audit`` is a
+   stateless filter. Neither has a time limit after which reports are ignored.
 
-Because revisions can arrive late, stages 1-3 emit versioned rows; the
-current table is the highest version per key (``current_*`` readers).
-Stages 1, 2b and 3 are update-mode aggregations evaluated in the JVM; the
+Because reports can be delivered late, stages 1-3 and the weekly windows emit
+versioned rows; the current table is the highest version per key
+(``current_*`` readers). Stages 1, 2b, 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
 running totals use a small per-key Python function over one key's rows of
 one micro-batch. All routing, state and shuffling is Spark's.
 """
@@ -32,10 +33,11 @@ one micro-batch. All routing, state and shuffling is Spark's.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epipanel.sources.session_tables import work_dir
@@ -43,11 +45,8 @@ from epipanel.streaming.keyed_state import running_totals
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
 
 # --------------------------------------------------------------------------
-# Arrival time as an event-time column
+# Arrival time as a number
 # --------------------------------------------------------------------------
-EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
 def ntz_micros(c: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ wall-clock value,
     independent of the session time zone."""
@@ -59,23 +58,16 @@ def ntz_micros(c: Column) -> Column:
     )
 
 
-def ntz_to_instant(c: Column) -> Column:
-    """TIMESTAMP_NTZ to a TIMESTAMP with the same UTC wall clock (watermarks
-    need a TIMESTAMP)."""
-    return F.timestamp_micros(ntz_micros(c))
-
-
-def instant_to_ntz(c: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
-
-
 # --------------------------------------------------------------------------
 # Sources, sinks and folders
 # --------------------------------------------------------------------------
 @dataclass(frozen=True)
 class StreamFolders:
+    """Where a job writes, and its query while that runs on a trigger."""
+
     output: str
     checkpoint: str
+    query: StreamingQuery | None = field(default=None, compare=False)
 
 
 def stream_folders(spark: SparkSession, job: str, source: str, root: str | None = None) -> StreamFolders:
@@ -109,10 +101,10 @@ def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return read_parquet_stream(spark, source, CASE_REPORTS_SCHEMA, max_files_per_trigger)
 
 
-def run_to_sink(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None, mode: str = "append"):
+def run_to_sink(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None, mode: str = "append") -> StreamFolders:
     """Append ``stream`` to a Parquet sink. By default it processes all
     available input and stops; pass ``trigger={"processingTime": "1 minute"}``
-    to keep it running. Returns the query (stopped when all input is done)."""
+    to keep it running. The folders returned carry the query."""
     writer = (
         stream.writeStream.format("parquet")
         .outputMode(mode)
@@ -122,7 +114,7 @@ def run_to_sink(stream: DataFrame, folders: StreamFolders, trigger: dict | None
     query = writer.start(folders.output)
     if not trigger or trigger.get("availableNow"):
         query.awaitTermination()
-    return query
+    return replace(folders, query=query)
 
 
 def read_sink(spark: SparkSession, folders: StreamFolders, schema) -> DataFrame:
@@ -216,14 +208,19 @@ def run_versioned_updates(stream: DataFrame, folders: StreamFolders, trigger: di
     query = writer.start()
     if not trigger or trigger.get("availableNow"):
         query.awaitTermination()
-    return folders
+    return replace(folders, query=query)
 
 
-def read_versions(spark: SparkSession, folders: StreamFolders, schema, stream: bool = False) -> DataFrame:
+def read_versions(
+    spark: SparkSession, folders: StreamFolders, schema, stream: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """All versioned rows written so far by ``run_versioned_updates``."""
     path = f"{folders.output}/batch-*"
     if stream:
-        return spark.readStream.schema(schema).parquet(path)
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -232,14 +229,16 @@ def read_versions(spark: SparkSession, folders: StreamFolders, schema, stream: b
         raise
 
 
-def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
+def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
     folders = stream_folders(spark, "daily_flows", source, root)
-    return run_versioned_updates(daily_flow_stream(report_stream(spark, source)), folders, trigger)
+    return run_versioned_updates(daily_flow_stream(report_stream(spark, source, max_files_per_trigger)), folders, trigger)
 
 
-def flow_versions(spark: SparkSession, folders: StreamFolders, stream: bool = False) -> DataFrame:
+def flow_versions(
+    spark: SparkSession, folders: StreamFolders, stream: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """All versioned daily-flow rows written so far (batch or stream)."""
-    return read_versions(spark, folders, FLOW_SCHEMA, stream)
+    return read_versions(spark, folders, FLOW_SCHEMA, stream, max_files_per_trigger)
 
 
 def current_daily_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -255,14 +254,13 @@ TOTALS_SCHEMA = "location string, date date, total_cases long, total_deaths long
 _TOTALS_STATE = "days string, version long"
 
 
-def run_running_totals(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
-    flows = run_daily_flows(spark, source, root, trigger)
+def run_running_totals(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
+    flows = run_daily_flows(spark, source, root, trigger, max_files_per_trigger)
     folders = stream_folders(spark, "running_totals", source, root)
-    stream = flow_versions(spark, flows, stream=True).groupBy("location").applyInPandasWithState(
+    stream = flow_versions(spark, flows, stream=True, max_files_per_trigger=max_files_per_trigger).groupBy("location").applyInPandasWithState(
         running_totals, TOTALS_SCHEMA, _TOTALS_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    run_to_sink(stream, folders, trigger)
-    return folders
+    return run_to_sink(stream, folders, trigger)
 
 
 def current_running_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -292,10 +290,12 @@ def latest_day_stream(flows: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_snapshot(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None) -> StreamFolders:
-    flows = run_daily_flows(spark, source, root, trigger)
+def run_latest_snapshot(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
+    flows = run_daily_flows(spark, source, root, trigger, max_files_per_trigger)
     folders = stream_folders(spark, "latest_snapshot", source, root)
-    return run_versioned_updates(latest_day_stream(flow_versions(spark, flows, stream=True)), folders, trigger)
+    return run_versioned_updates(
+        latest_day_stream(flow_versions(spark, flows, stream=True, max_files_per_trigger=max_files_per_trigger)), folders, trigger
+    )
 
 
 def current_latest_snapshot(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -359,10 +359,11 @@ def region_session_stream(reports: DataFrame, gap_days: int) -> DataFrame:
 
 
 def run_region_sessions(
-    spark: SparkSession, source: str, gap_days: int = 7, root: str | None = None, trigger: dict | None = None
+    spark: SparkSession, source: str, gap_days: int = 7, root: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamFolders:
     folders = stream_folders(spark, f"region_sessions_gap{gap_days}", source, root)
-    return run_versioned_updates(region_session_stream(report_stream(spark, source), gap_days), folders, trigger)
+    return run_versioned_updates(region_session_stream(report_stream(spark, source, max_files_per_trigger), gap_days), folders, trigger)
 
 
 def current_region_sessions(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -375,70 +376,49 @@ def current_region_sessions(spark: SparkSession, folders: StreamFolders) -> Data
 
 
 # --------------------------------------------------------------------------
-# Stage 4: weekly arrival windows and the late-report audit (streaming SQL)
+# Stage 4: weekly arrival windows and the late-report audit
 # --------------------------------------------------------------------------
-WEEK = "7 days"
-MONDAY_OFFSET = "4 days"  # 1970-01-01 was a Thursday; windows start on Mondays.
-WINDOW_SCHEMA = (
-    "location string, window_start timestamp_ntz, window_end timestamp_ntz, reports long, "
-    "new_cases long, new_deaths long"
+WEEK_SCHEMA = (
+    "location string, region string, week date, reports long, new_cases long, new_deaths long, version long"
 )
 
 
-def _weekly_counts(reports: DataFrame) -> DataFrame:
-    win = F.window("arrival", WEEK, WEEK, MONDAY_OFFSET)
-    agg = reports.groupBy("location", win.alias("w")).agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
+def weekly_region_stream(reports: DataFrame) -> DataFrame:
+    """What each region sent in each Monday-based week, as an update-mode
+    aggregation. A key's state is the set of distinct reports of one region
+    and week (at most its days times their revisions), so a report counts
+    once however often and however late it is delivered."""
+    arrived = F.to_date("reported_at")
+    weeks = reports.groupBy("location", "region", F.date_sub(arrived, F.weekday(arrived)).alias("week")).agg(
+        F.collect_set(F.struct("report_id", "new_cases", "new_deaths")).alias("sent")
     )
-    return agg.select(
-        "location",
-        instant_to_ntz(F.col("w.start")).alias("window_start"),
-        instant_to_ntz(F.col("w.end")).alias("window_end"),
-        "reports",
-        "new_cases",
-        "new_deaths",
+
+    def total(name: str) -> Column:
+        return F.aggregate("sent", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x[name], F.lit(0))).alias(name)
+
+    return weeks.select(
+        "location", "region", "week", F.size("sent").cast("bigint").alias("reports"), total("new_cases"), total("new_deaths")
     )
 
 
 def run_weekly_windows(
-    spark: SparkSession, source: str, delay_days: int = 1, root: str | None = None, trigger: dict | None = None
+    spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> StreamFolders:
-    """Reports per location in Monday-based weekly arrival windows; a window
-    is appended once the arrival watermark (latest arrival minus
-    ``delay_days``) passes its end, so each window is written once."""
-    folders = stream_folders(spark, f"weekly_windows_delay{delay_days}", source, root)
-    stream = (
-        report_stream(spark, source)
-        .withColumn("arrival", ntz_to_instant(F.col("reported_at")))
-        .withWatermark("arrival", f"{delay_days} days")
-        .dropDuplicatesWithinWatermark(["report_id"])
-    )
-    run_to_sink(_weekly_counts(stream), folders, trigger)
-    return folders
+    """Keep each region's weekly counts up to date: a week is written as its
+    reports arrive and again whenever one more is delivered later."""
+    folders = stream_folders(spark, "weekly_region_reports", source, root)
+    return run_versioned_updates(weekly_region_stream(report_stream(spark, source, max_files_per_trigger)), folders, trigger)
 
 
-def weekly_windows_with_open(
-    spark: SparkSession, source: str, folders: StreamFolders, delay_days: int = 1
-) -> DataFrame:
-    """Closed windows from the sink plus the windows that are still open
-    once the input is drained. The open ones are counted from the input's
-    last ``delay_days`` + 14 days only (whole windows inside that tail that
-    the sink does not hold yet), so the batch part stays small."""
-    closed = read_sink(spark, folders, WINDOW_SCHEMA)
-    rows = spark.read.schema(CASE_REPORTS_SCHEMA).parquet(source).withColumn(
-        "arrival", ntz_to_instant(F.col("reported_at"))
+def current_weekly_windows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Reports per location and weekly window, summed over its regions."""
+    weeks = latest_version(
+        read_versions(spark, folders, WEEK_SCHEMA), ["location", "region", "week"], ["reports", "new_cases", "new_deaths"]
     )
-    newest = rows.select(F.max("arrival")).scalar()
-    tail_start = newest - F.expr(f"INTERVAL {delay_days + 14} DAYS")
-    tail = rows.filter(F.col("arrival") >= tail_start).dropDuplicates(["report_id"])
-    open_windows = (
-        _weekly_counts(tail)
-        .filter(ntz_to_instant(F.col("window_start")) >= tail_start)
-        .join(closed.select("location", "window_start"), ["location", "window_start"], "left_anti")
+    return (
+        weeks.groupBy("location", F.col("week").cast("timestamp_ntz").alias("window_start"), F.date_add("week", 7).cast("timestamp_ntz").alias("window_end"))
+        .agg(F.sum("reports").alias("reports"), F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
     )
-    return closed.unionByName(open_windows)
 
 
 AUDIT_SCHEMA = (
@@ -456,29 +436,27 @@ def run_late_audit(
     spark: SparkSession,
     source: str,
     late_after_hours: float = 72.0,
-    delay_days: int = 1,
     root: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamFolders:
     """Append first reports (revision 1) arriving more than
-    ``late_after_hours`` after their day ended to an audit table."""
-    folders = stream_folders(spark, f"late_audit_{late_after_hours:g}h", source, root)
+    ``late_after_hours`` after their day ended to an audit table. Reports
+    delivered twice are written twice; the reader takes them once."""
+    folders = stream_folders(spark, f"late_reports_{late_after_hours:g}h", source, root)
     stream = (
-        report_stream(spark, source)
+        report_stream(spark, source, max_files_per_trigger)
         .filter(F.col("revision") == 1)
         .withColumn("lateness_hours", lateness_hours(F.col("date"), F.col("reported_at")))
         .filter(F.col("lateness_hours") > F.lit(float(late_after_hours)))
-        .withColumn("arrival", ntz_to_instant(F.col("reported_at")))
-        .withWatermark("arrival", f"{delay_days} days")
-        .dropDuplicatesWithinWatermark(["report_id"])
         .select("report_id", "location", "region", "date", "reported_at", "lateness_hours")
     )
-    run_to_sink(stream, folders, trigger)
-    return folders
+    return run_to_sink(stream, folders, trigger)
 
 
 def current_late_audit(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_sink(spark, folders, AUDIT_SCHEMA)
+    """The audit table with every report once."""
+    return read_sink(spark, folders, AUDIT_SCHEMA).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -511,7 +489,7 @@ def stream_region_reporting_sessions(spark: SparkSession, base_dir: str) -> Data
 def stream_weekly_report_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports received per location in weekly arrival windows."""
     source = table_path(base_dir, "case_reports")
-    return weekly_windows_with_open(spark, source, run_weekly_windows(spark, source))
+    return current_weekly_windows(spark, run_weekly_windows(spark, source))
 
 
 def stream_late_report_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,11 +18,11 @@ STATEMENTS = {
         "continent_deaths_with_total", "cumulative_cases", "cumulative_cases_per_population",
         "continent_daily_totals", "weekly_location_totals", "rolling_7day_cases", "negative_corrections",
         "cumulative_consistency_check", "country_outcome_profile", "weekly_test_positivity",
-        "continent_latest_totals")},
+        "continent_latest_totals", "case_doubling_time")},
     **{n: getattr(vaccination, n.upper() + "_SQL") for n in (
         "latest_vaccination_coverage", "top_vaccinated_per_continent", "top_vaccinated_overall",
         "top_vaccinated_table", "vaccination_coverage_by_continent", "fill_forward_vaccinations",
-        "last_reported_values", "vaccination_before_fatality")},
+        "last_reported_values", "vaccination_before_fatality", "vaccination_pace")},
     **{n: getattr(factors, n.upper() + "_SQL") for n in (
         "poverty_cases", "poverty_deaths", "poverty_first_dose", "poverty_fully_vaccinated",
         "gdp_cases", "gdp_deaths", "gdp_first_dose", "gdp_fully_vaccinated", "social_detail",
@@ -32,7 +32,8 @@ STATEMENTS = {
         "median_age_cases_by_location", "median_age_cases", "median_age_ranking", "continent_median_age",
         "continent_age_vs_cases", "latest_factor_snapshot", "factor_correlations")},
     **{n: getattr(quality, n.upper() + "_SQL") for n in (
-        "stale_locations", "validate_panel_keys", "location_dimension", "reports_vs_panel_reconciliation")},
+        "stale_locations", "validate_panel_keys", "location_dimension", "reports_vs_panel_reconciliation",
+        "region_revision_latency")},
     **{n: getattr(steps, n.upper() + "_SQL") for n in (
         "running_totals_all_locations", "share_of_location_total", "aligned_panel", "latest_deaths_rows",
         "location_population_pairs", "outbreak_peak_locations", "yearly_fatality_by_continent",

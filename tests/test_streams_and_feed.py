@@ -21,17 +21,17 @@ from epipanel.streaming import reports as R
 @pytest.fixture(scope="module")
 def split_reports(small_dir):
     """The report table cut into four delivery files by arrival time; the
-    last file re-delivers copies of early reports."""
+    last file delivers early reports that no file held before, and copies."""
     src = os.path.join(small_dir, "case_reports.parquet")
     parts = tempfile.mkdtemp(prefix="report-parts-")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW r AS SELECT * FROM read_parquet('{src}')")
     q1, q2 = con.execute("SELECT quantile_disc(reported_at, 0.4), quantile_disc(reported_at, 0.8) FROM r").fetchone()
     cuts = [
-        f"reported_at <= TIMESTAMP '{q1}'",
+        f"reported_at <= TIMESTAMP '{q1}' AND report_id % 53 <> 0",
         f"reported_at > TIMESTAMP '{q1}' AND reported_at <= TIMESTAMP '{q2}'",
         f"reported_at > TIMESTAMP '{q2}'",
-        "report_id % 97 = 0 AND reported_at <= TIMESTAMP '{q}'".format(q=q1),
+        "(report_id % 97 = 0 OR report_id % 53 = 0) AND reported_at <= TIMESTAMP '{q}'".format(q=q1),
     ]
     files = []
     for i, cond in enumerate(cuts):
@@ -53,6 +53,7 @@ JOBS = [
     ("stream_running_totals", R.run_running_totals, R.current_running_totals),
     ("stream_latest_location_snapshot", R.run_latest_snapshot, R.current_latest_snapshot),
     ("stream_region_reporting_sessions", R.run_region_sessions, R.current_region_sessions),
+    ("stream_weekly_report_windows", R.run_weekly_windows, R.current_weekly_windows),
     ("stream_late_report_audit", R.run_late_audit, R.current_late_audit),
 ]
 
@@ -75,19 +76,15 @@ def test_stream_resumes_without_loss_or_double_counting(spark, split_reports, na
     assert sorted(rows_of_spark(current(spark, folders))) == sorted(first)
 
 
-def test_weekly_windows_resume_and_flush(spark, split_reports):
+def test_small_batches_give_the_same_flows(spark, split_reports):
     files, full = split_reports
-    source = tempfile.mkdtemp(prefix="report-source-")
-    root = tempfile.mkdtemp(prefix="stream-root-")
-    deliver(files[:2], source)
-    partial = R.run_weekly_windows(spark, source, root=root)
-    closed_early = R.read_sink(spark, partial, R.WINDOW_SCHEMA).count()
-    assert closed_early > 0
-    deliver(files[2:], source)
-    folders = R.run_weekly_windows(spark, source, root=root)
-    got = rows_of_spark(R.weekly_windows_with_open(spark, source, folders))
-    cols, expected = rows_of_duck(full, R.STREAM_WEEKLY_REPORT_WINDOWS_SQL)
-    assert_same_rows(got, expected)
+    source, root = tempfile.mkdtemp(prefix="report-source-"), tempfile.mkdtemp(prefix="stream-root-")
+    deliver(files, source)
+    folders = R.run_daily_flows(spark, source, root=root, max_files_per_trigger=1)
+    assert len(os.listdir(folders.output)) >= len(files)
+    assert folders.query is not None and not folders.query.isActive
+    _, expected = rows_of_duck(full, R.STREAM_REPORTS_TO_DAILY_FLOWS_SQL)
+    assert_same_rows(rows_of_spark(R.current_daily_flows(spark, folders)), expected)
 
 
 def test_sessions_split_on_gaps_longer_than_gap(spark):
@@ -173,6 +170,34 @@ def test_feed_rerun_and_restart(spark, small_dir):
         assert table.groupBy("location", "date").count().filter("count > 1").count() == 0
 
 
+def test_a_half_written_table_is_written_anew(spark, small_dir):
+    wide = spark.read.schema(WIDE_FEED_SCHEMA).parquet(os.path.join(small_dir, "wide_feed.parquet"))
+    root = tempfile.mkdtemp(prefix="feed-root-")
+    rows = feed.accepted_feed(wide)
+    # A run stopped before it could mark the table as complete.
+    rows.write.parquet(f"{root}/feed/attempt-stopped")
+    os.remove(f"{root}/feed/attempt-stopped/_SUCCESS")
+    stored = feed.write_once(spark, rows, f"{root}/feed")
+    assert stored.count() == stored.select("location", "date").distinct().count() == rows.count()
+
+
+def test_written_tables_are_clustered_by_date(spark, small_dir):
+    wide = spark.read.schema(WIDE_FEED_SCHEMA).parquet(os.path.join(small_dir, "wide_feed.parquet"))
+    stored = feed.write_once(spark, feed.accepted_feed(wide), tempfile.mkdtemp(prefix="feed-root-") + "/feed")
+    spans = sorted(tuple(r) for r in stored.groupBy("_metadata.file_path").agg(F.min("date"), F.max("date")).select("min(date)", "max(date)").collect())
+    assert all(last < first for (_, last), (first, _) in zip(spans, spans[1:]))
+
+
+def test_all_white_space_is_trimmed_and_oversized_numbers_are_set_aside(spark):
+    blank = [None] * 12
+    at = dt.datetime(2023, 1, 2)
+    # Values invented for the test: padding by tabs, and a count beyond 64 bits.
+    rows = [("\tAlpha\n", "Asia", "2023-01-01", "\t12\t", "3\u00a0", *blank, "d.csv", at), ("Beta", "Asia", "2023-01-01", "9" * 25, "1", *blank, "d.csv", at)]
+    wide = spark.createDataFrame(rows, WIDE_FEED_SCHEMA)
+    assert [(r.location, r.population, r.new_cases) for r in feed.accepted_feed(wide).collect()] == [("Alpha", 12, 3)]
+    assert [(r.location, r.reason) for r in feed.quarantined_rows(wide).collect()] == [("Beta", "bad_number")]
+
+
 def test_merge_keeps_keys_unique_and_counts_add_up(spark, small_dir):
     from epipanel.sources import tables
 
@@ -200,7 +225,19 @@ def test_result_table_rejects_long_names(spark):
 
 
 def test_work_dir_comes_from_the_session(spark):
-    assert "checkpoints" in session_tables.work_dir(spark)
+    # The configured folder itself: the next session finds the same one.
+    assert session_tables.work_dir(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_keys_with_disagreeing_rows_fail_the_run(spark):
+    from epipanel.plans.quality import validate_panel_keys
+
+    day = dt.date(2023, 1, 1)
+    copies = spark.createDataFrame([("A", day, 1), ("A", day, 1)], "location string, date date, cases int")
+    differing = spark.createDataFrame([("A", day, 1), ("A", day, 2)], "location string, date date, cases int")
+    assert [tuple(r) for r in validate_panel_keys(copies, copies.limit(0), copies.limit(0)).collect()] == [("deaths", "A", day, 2, 1)]
+    with pytest.raises(Exception, match="rows disagree for the key deaths A 2023-01-01"):
+        validate_panel_keys(differing, copies, copies).collect()
 
 
 # --------------------------------------------------------------------------
