@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 # Numbers in a block of candidates, and in a block of queries.
-SHARD_NUMBERS, QUERY_NUMBERS = 1 << 19, 1 << 16
+SHARD_NUMBERS, QUERY_NUMBERS = 1 << 17, 1 << 16
 # Candidates scored together; the bar rises after each step.
 STEP = 1024
 SCALE = 256
@@ -140,7 +140,11 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5, vec_id: s
 
     asked = _blocks(finite_vectors(queries, vec_id, embedding), QUERY_NUMBERS, "query")
     shards = _blocks(finite_vectors(candidates, vec_id, embedding), SHARD_NUMBERS, "shard")
-    pairs = asked.join(shards, F.col("query_size") == F.col("shard_size"))
+    # Shards are dealt to as many slots as a shuffle has partitions, and query blocks visit every slot.
+    slots = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards.withColumn("slot", F.pmod(F.xxhash64("shard_ids"), F.lit(slots))).repartition(slots, "slot")
+    asked = asked.withColumn("query_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    pairs = asked.join(shards, (F.col("query_slot") == F.col("slot")) & (F.col("query_size") == F.col("shard_size")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
