@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import approx, cases, factors, quality, steps, vaccination
+from epipanel.plans import approx, cases, factors, outbreaks, quality, steps, vaccination
 from epipanel.sources import feed, tables
 
 
@@ -484,3 +484,33 @@ def vaccination_pace(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_revision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours between a region's first reports and their final revisions."""
     return quality.region_revision_latency(tables.case_reports(spark, base_dir))
+
+
+def case_to_death_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delay at which each country's weekly deaths follow its weekly cases."""
+    return outbreaks.case_to_death_delay(tables.deaths(spark, base_dir))
+
+
+def gap_free_daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's cases and deaths on every calendar day, never falling."""
+    return outbreaks.gap_free_daily_panel(tables.deaths(spark, base_dir))
+
+
+def outbreak_waves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's outbreak waves with their span, peak, cases and deaths."""
+    return outbreaks.outbreak_waves(tables.deaths(spark, base_dir))
+
+
+def income_group_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cases, deaths and first-dose coverage of the four income groups."""
+    return outbreaks.income_group_gap(tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir))
+
+
+def nowcast_recent_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated final case counts of the latest four weeks."""
+    return outbreaks.nowcast_recent_cases(tables.case_reports(spark, base_dir))
+
+
+def feed_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each delivered figure with the time it was valid."""
+    return feed.feed_value_history(tables.wide_feed(spark, base_dir))

@@ -129,10 +129,15 @@ def canonical_locations(rows: DataFrame) -> DataFrame:
     return spellings.withColumn("rank", F.row_number().over(w)).filter("rank = 1").select("key", "location")
 
 
+def accepted_rows(wide: DataFrame) -> DataFrame:
+    """Every feed row that passes validation, typed, with names as delivered."""
+    return typed_values(validated_feed(wide).filter(F.col("reason").isNull()))
+
+
 def accepted_feed(wide: DataFrame) -> DataFrame:
     """One typed row per location and date: the latest delivery of the
     accepted rows, with canonical location names."""
-    rows = typed_values(validated_feed(wide).filter(F.col("reason").isNull()))
+    rows = accepted_rows(wide)
     value_cols = [c for c in FEED_VALUE_COLUMNS if c not in ("location", "date")]
     # Redeliveries are reduced before the join, so a busy location brings one row per day to it.
     latest = rows.groupBy(F.lower("location").alias("key"), "date").agg(
@@ -147,6 +152,27 @@ def accepted_feed(wide: DataFrame) -> DataFrame:
     )
 
 
+def feed_value_history(wide: DataFrame) -> DataFrame:
+    """Every version of each delivered figure with the time it was valid, so
+    the data can be read as it was published at any moment.
+
+    Deliveries loaded at the same time count as one, with the greatest value;
+    a delivery that repeats the current value starts no version."""
+    rows = accepted_rows(wide)
+    measures = [c for c in COUNT_COLUMNS if c != "population"]
+    delivered = rows.groupBy(F.lower("location").alias("key"), "date", "loaded_at").agg(*[F.max(c).alias(c) for c in measures])
+    values = delivered.unpivot(["key", "date", "loaded_at"], measures, "measure", "value")
+    in_order = Window.partitionBy("key", "date", "measure").orderBy("loaded_at")
+    first = F.row_number().over(in_order) == 1
+    changed = values.withColumn("changed", first | ~F.col("value").eqNullSafe(F.lag("value").over(in_order))).filter("changed")
+    versions = changed.select(
+        "key", "date", "measure", F.row_number().over(in_order).alias("version"), "value",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_order).alias("valid_to"),
+    )
+    named = versions.join(canonical_locations(rows), "key")
+    return named.select("location", "date", "measure", "version", "value", "valid_from", "valid_to")
+
+
 def quarantined_rows(wide: DataFrame) -> DataFrame:
     """Rejected feed rows as delivered (cleaned text) with their reason."""
     return validated_feed(wide).filter(F.col("reason").isNotNull())
@@ -289,10 +315,20 @@ def _feed_sql() -> dict[str, str]:
                 SELECT lower(location) AS key, location,
                        row_number() OVER (PARTITION BY lower(location) ORDER BY count(*) DESC, location) AS rn
                 FROM typed GROUP BY lower(location), location) WHERE rn = 1),
-    renamed AS (SELECT n.location, t.* EXCLUDE (location) FROM typed t JOIN names n ON n.key = lower(t.location))
+    renamed AS (SELECT n.location, t.* EXCLUDE (location) FROM typed t JOIN names n ON n.key = lower(t.location))"""
+    latest = f"""{accepted}
     SELECT location, continent, date, {", ".join(c for c in value_cols if c != "continent")}, loaded_at
     FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY {order}) AS rn FROM renamed)
     WHERE rn = 1"""
+    measures = [c for c in COUNT_COLUMNS if c != "population"]
+    history = accepted + ", delivered AS (" + " UNION ALL ".join(
+        f"SELECT location, date, loaded_at, '{c}' AS measure, max({c}) AS value FROM renamed GROUP BY location, date, loaded_at" for c in measures
+    ) + """),
+    steps AS (SELECT *, lag(value) OVER w AS previous, row_number() OVER w AS rn FROM delivered
+              WINDOW w AS (PARTITION BY location, date, measure ORDER BY loaded_at))
+    SELECT location, date, measure, row_number() OVER w AS version, value, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+    FROM steps WHERE rn = 1 OR value IS DISTINCT FROM previous
+    WINDOW w AS (PARTITION BY location, date, measure ORDER BY loaded_at)"""
     summary = f"""
     SELECT source_file, reason, count(*) AS rejected_rows FROM ({validated})
     WHERE reason IS NOT NULL GROUP BY source_file, reason"""
@@ -306,11 +342,12 @@ def _feed_sql() -> dict[str, str]:
     FROM (SELECT DISTINCT location, date FROM {name}) t
     FULL OUTER JOIN (SELECT location, date FROM accepted) f
       ON f.location = t.location AND f.date = t.date""")
-    merge = f"WITH accepted AS ({accepted})\n" + "\nUNION ALL\n".join(merges)
-    return {"load": accepted, "summary": summary, "merge": merge}
+    merge = f"WITH accepted AS ({latest})\n" + "\nUNION ALL\n".join(merges)
+    return {"load": latest, "summary": summary, "merge": merge, "history": history}
 
 
 _FEED_SQL = _feed_sql()
 LOAD_WIDE_FEED_SQL = _FEED_SQL["load"]
+FEED_VALUE_HISTORY_SQL = _FEED_SQL["history"]
 FEED_QUARANTINE_SUMMARY_SQL = _FEED_SQL["summary"]
 MERGE_FEED_INTO_PANEL_SQL = _FEED_SQL["merge"]

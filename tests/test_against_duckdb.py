@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from epipanel import jobs
-from epipanel.plans import cases, factors, quality, steps, vaccination
+from epipanel.plans import cases, factors, outbreaks, quality, steps, vaccination
 from epipanel.sources import feed
 from epipanel.streaming import reports
 
@@ -39,8 +39,10 @@ STATEMENTS = {
         "location_population_pairs", "outbreak_peak_locations", "yearly_fatality_by_continent",
         "panel_totals", "largest_daily_counts", "peak_days_per_location", "rows_per_location_by_table",
         "testing_coverage_days", "weekday_case_pattern")},
+    **{n: getattr(outbreaks, n.upper() + "_SQL") for n in (
+        "case_to_death_delay", "gap_free_daily_panel", "outbreak_waves", "income_group_gap", "nowcast_recent_cases")},
     **{n: getattr(feed, n.upper() + "_SQL") for n in (
-        "load_wide_feed", "feed_quarantine_summary", "merge_feed_into_panel")},
+        "feed_value_history", "load_wide_feed", "feed_quarantine_summary", "merge_feed_into_panel")},
 }
 
 STREAMS = (
