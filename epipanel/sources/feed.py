@@ -315,7 +315,7 @@ def _feed_sql() -> dict[str, str]:
                 SELECT lower(location) AS key, location,
                        row_number() OVER (PARTITION BY lower(location) ORDER BY count(*) DESC, location) AS rn
                 FROM typed GROUP BY lower(location), location) WHERE rn = 1),
-    renamed AS (SELECT n.location, t.* EXCLUDE (location) FROM typed t JOIN names n ON n.key = lower(t.location))"""
+    renamed AS MATERIALIZED (SELECT n.location, t.* EXCLUDE (location) FROM typed t JOIN names n ON n.key = lower(t.location))"""
     latest = f"""{accepted}
     SELECT location, continent, date, {", ".join(c for c in value_cols if c != "continent")}, loaded_at
     FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY {order}) AS rn FROM renamed)
