@@ -34,17 +34,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cast_numeric(c: str | Column, strict: bool = True) -> Column:
-    """Text or number to double. Blank text is NULL.
-
-    With ``strict`` a value that is not a number fails the query (ANSI cast);
-    without it such a value becomes NULL.
-    """
-    text = F.trim(col_of(c).cast("string"))
-    cleaned = F.when(text == "", F.lit(None)).otherwise(text)
-    return cleaned.cast("double") if strict else cleaned.try_cast("double")
-
-
 def percent_of(num: str | Column, den: str | Column) -> Column:
     """100 * num / den as a double; NULL for a NULL side or a zero denominator."""
     return F.try_divide(F.lit(100.0) * col_of(num).cast("double"), col_of(den).cast("double"))
@@ -72,18 +61,17 @@ def scale_thousands(c: str | Column) -> Column:
     return round_half_away(col_of(c).cast("double") / F.lit(1000.0), 0)
 
 
-def lower_text(c: str | Column) -> Column:
-    return F.lower(col_of(c))
-
-
 def replace_text(c: str | Column, old: str = ",00", new: str = "") -> Column:
     """Replace every literal occurrence of ``old``."""
     return F.replace(col_of(c), F.lit(old), F.lit(new))
 
 
-def format_number_de(c: str | Column) -> Column:
+def format_number_de(c: str | Column, formatted: bool = True) -> Column:
     """German number text: '.' groups thousands, ',' precedes two decimals,
-    a trailing ',00' is dropped. NULL stays NULL."""
+    a trailing ',00' is dropped. NULL stays NULL. With ``formatted=False``
+    the number itself."""
+    if not formatted:
+        return col_of(c)
     two_places = F.format_number(round_half_away(c, 2), 2)
     return replace_text(F.translate(two_places, ",.", ".,"), ",00", "")
 
@@ -91,8 +79,11 @@ def format_number_de(c: str | Column) -> Column:
 num = format_number_de
 
 
-def format_date_de(c: str | Column) -> Column:
-    """German short date, for example 04.07.2021."""
+def format_date_de(c: str | Column, formatted: bool = True) -> Column:
+    """German short date, for example 04.07.2021; with ``formatted=False``
+    the date itself."""
+    if not formatted:
+        return col_of(c)
     return F.date_format(col_of(c), "dd.MM.yyyy")
 
 
@@ -117,18 +108,37 @@ def case_bucket(
     return expr.otherwise(F.lit(labels[-1]))
 
 
+# The window expressions below keep each ``by`` group in one task. They serve
+# daily tables freed of copies, where a location has one row per day: some
+# thousand rows in ten years, however many locations the table holds.
+
+
 def running_sum(c: str | Column, by: str = "location", order: str = "date") -> Column:
     """Cumulative total per ``by`` in ``order``. The frame is RANGE up to the
     current row, so tied order values share a total. NULL until the first
-    value; later NULLs keep the total.
-
-    This is the definition as one window, which holds each ``by`` group in
-    one task; ``operators.series.running_sums`` computes the same totals
-    split into blocks of days for tables where one group can be large."""
+    value; later NULLs keep the total."""
     return F.sum(col_of(c)).over(Window.partitionBy(by).orderBy(order))
 
 
 def partition_total(c: str | Column, by: str = "location") -> Column:
-    """Whole-partition total on every row (as one window; see
-    ``operators.series.running_sums(totals=...)`` for the split form)."""
+    """Whole-partition total on every row."""
     return F.sum(col_of(c)).over(Window.partitionBy(by))
+
+
+def last_known(
+    c: str | Column, by: str = "location", order: str = "date", strictly_before: bool = False
+) -> Column:
+    """The last non-NULL value per ``by`` up to the row in ``order``, or
+    before it with ``strictly_before``."""
+    upto = -1 if strictly_before else Window.currentRow
+    frame = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    return F.last(col_of(c), ignorenulls=True).over(frame)
+
+
+def trailing_mean(c: str | Column, days: int, by: str = "location", order: str = "date") -> Column:
+    """Mean over the rows per ``by`` dated within the last ``days`` days.
+    NULLs are skipped and days without a row are not counted."""
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    frame = Window.partitionBy(by).orderBy(F.unix_date(F.col(order))).rangeBetween(-(days - 1), 0)
+    return F.avg(col_of(c)).over(frame)

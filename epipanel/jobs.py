@@ -1,319 +1,136 @@
 """Runnable jobs: each analysis over a folder of tables.
 
-Every function takes a ``SparkSession`` and the folder that holds the tables
-as ``<name>.parquet`` and returns the result as a DataFrame (nothing is
-collected). The analyses themselves live in ``epipanel.plans`` and take
-DataFrames, so they can also run on tables from any other source.
+Every job takes a ``SparkSession`` and the folder that holds the tables as
+``<name>.parquet`` and returns the result as a DataFrame (nothing is
+collected). The analyses live in ``epipanel.plans``, where their options are
+described, and take DataFrames, so they also run on tables from elsewhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans import approx, cases, factors, outbreaks, quality, steps, vaccination
 from epipanel.sources import feed, tables
 
+Job = Callable[[SparkSession, str], DataFrame]
+
+FACTOR_TABLES = (tables.socioeconomics, tables.deaths, tables.vaccinations)
+
+
+def over_tables(analysis: Callable[..., DataFrame], *readers: Job) -> Job:
+    """The job that reads the given tables of a folder and analyses them."""
+
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return analysis(*[read(spark, base_dir) for read in readers])
+
+    job.__name__ = job.__qualname__ = analysis.__name__
+    job.__doc__ = f"``{analysis.__module__}.{analysis.__name__}`` over a folder of tables."
+    return job
+
+
+# Cases and deaths
+fatality_timeline = over_tables(cases.fatality_timeline, tables.deaths)
+high_fatality_days = over_tables(cases.high_fatality_days, tables.deaths)
+high_fatality_day_counts = over_tables(cases.high_fatality_day_counts, tables.deaths)
+infection_rate_ranking = over_tables(cases.infection_rate_ranking, tables.deaths)
+death_count_ranking = over_tables(cases.death_count_ranking, tables.deaths)
+death_rate_ranking = over_tables(cases.death_rate_ranking, tables.deaths)
+population_by_continent = over_tables(cases.population_by_continent, tables.deaths)
+continent_summary = over_tables(cases.continent_summary, tables.deaths)
+continent_deaths_with_total = over_tables(cases.continent_deaths_with_total, tables.deaths)
+cumulative_cases = over_tables(cases.cumulative_cases, tables.deaths)
+cumulative_cases_per_population = over_tables(cases.cumulative_cases_per_population, tables.deaths)
+continent_daily_totals = over_tables(cases.continent_daily_totals, tables.deaths)
+weekly_location_totals = over_tables(cases.weekly_location_totals, tables.deaths)
+weekly_test_positivity = over_tables(cases.weekly_test_positivity, tables.deaths)
+continent_latest_totals = over_tables(cases.continent_latest_totals, tables.deaths)
+rolling_7day_cases = over_tables(cases.rolling_7day_cases, tables.deaths)
+negative_corrections = over_tables(cases.negative_corrections, tables.deaths)
+cumulative_consistency_check = over_tables(cases.cumulative_consistency_check, tables.deaths)
+country_outcome_profile = over_tables(cases.country_outcome_profile, tables.deaths)
+case_doubling_time = over_tables(cases.case_doubling_time, tables.deaths)
+
+# Vaccinations
+latest_vaccination_coverage = over_tables(vaccination.latest_vaccination_coverage, tables.vaccinations)
+top_vaccinated_per_continent = over_tables(vaccination.top_vaccinated_per_continent, tables.vaccinations)
+top_vaccinated_overall = over_tables(vaccination.top_vaccinated_overall, tables.vaccinations)
+vaccination_coverage_by_continent = over_tables(vaccination.vaccination_coverage_by_continent, tables.vaccinations)
+fill_forward_vaccinations = over_tables(vaccination.fill_forward_vaccinations, tables.vaccinations)
+vaccination_before_fatality = over_tables(vaccination.vaccination_before_fatality, tables.deaths, tables.vaccinations)
+last_reported_values = over_tables(vaccination.last_reported_values, tables.deaths, tables.vaccinations)
+vaccination_pace = over_tables(vaccination.vaccination_pace, tables.vaccinations)
+
+# Socioeconomic factors
+poverty_cases = over_tables(factors.poverty_cases, *FACTOR_TABLES)
+poverty_deaths = over_tables(factors.poverty_deaths, *FACTOR_TABLES)
+poverty_first_dose = over_tables(factors.poverty_first_dose, *FACTOR_TABLES)
+poverty_fully_vaccinated = over_tables(factors.poverty_fully_vaccinated, *FACTOR_TABLES)
+gdp_cases = over_tables(factors.gdp_cases, *FACTOR_TABLES)
+gdp_deaths = over_tables(factors.gdp_deaths, *FACTOR_TABLES)
+gdp_first_dose = over_tables(factors.gdp_first_dose, *FACTOR_TABLES)
+gdp_fully_vaccinated = over_tables(factors.gdp_fully_vaccinated, *FACTOR_TABLES)
+social_detail = over_tables(factors.social_detail, *FACTOR_TABLES)
+life_expectancy_detail = over_tables(factors.life_expectancy_detail, *FACTOR_TABLES)
+life_expectancy_cases = over_tables(factors.life_expectancy_cases, *FACTOR_TABLES)
+life_expectancy_deaths = over_tables(factors.life_expectancy_deaths, *FACTOR_TABLES)
+life_expectancy_first_dose = over_tables(factors.life_expectancy_first_dose, *FACTOR_TABLES)
+life_expectancy_fully_vaccinated = over_tables(factors.life_expectancy_fully_vaccinated, *FACTOR_TABLES)
+handwashing_cases = over_tables(factors.handwashing_cases, *FACTOR_TABLES)
+handwashing_deaths = over_tables(factors.handwashing_deaths, *FACTOR_TABLES)
+handwashing_first_dose = over_tables(factors.handwashing_first_dose, *FACTOR_TABLES)
+handwashing_fully_vaccinated = over_tables(factors.handwashing_fully_vaccinated, *FACTOR_TABLES)
+median_age_cases_by_location = over_tables(factors.median_age_cases_by_location, *FACTOR_TABLES)
+median_age_cases = over_tables(factors.median_age_cases, *FACTOR_TABLES)
+median_age_ranking = over_tables(factors.median_age_ranking, *FACTOR_TABLES)
+continent_median_age = over_tables(factors.continent_median_age, *FACTOR_TABLES)
+continent_age_vs_cases = over_tables(factors.continent_age_vs_cases, *FACTOR_TABLES)
+latest_factor_snapshot = over_tables(factors.latest_factor_snapshot, *FACTOR_TABLES)
+factor_correlations = over_tables(factors.factor_correlations, *FACTOR_TABLES)
+factor_quintile_outcomes = over_tables(factors.factor_quintile_outcomes, *FACTOR_TABLES)
+factor_regression_cases = over_tables(factors.factor_regression_cases, *FACTOR_TABLES)
+factor_regression_deaths = over_tables(factors.factor_regression_deaths, *FACTOR_TABLES)
+
+# How outbreaks unfold
+case_to_death_delay = over_tables(outbreaks.case_to_death_delay, tables.deaths)
+gap_free_daily_panel = over_tables(outbreaks.gap_free_daily_panel, tables.deaths)
+outbreak_waves = over_tables(outbreaks.outbreak_waves, tables.deaths)
+income_group_gap = over_tables(outbreaks.income_group_gap, tables.deaths, tables.vaccinations)
+nowcast_recent_cases = over_tables(outbreaks.nowcast_recent_cases, tables.case_reports)
+
+# Data quality
+stale_locations = over_tables(quality.stale_locations, tables.deaths, tables.vaccinations, tables.socioeconomics)
+validate_panel_keys = over_tables(quality.validate_panel_keys, tables.deaths, tables.vaccinations, tables.socioeconomics)
+location_dimension = over_tables(quality.location_dimension, tables.deaths, tables.socioeconomics)
+reports_vs_panel_reconciliation = over_tables(quality.reports_vs_panel_reconciliation, tables.deaths, tables.case_reports)
+region_revision_latency = over_tables(quality.region_revision_latency, tables.case_reports)
+
+# Approximate summaries
+approx_fatality_quantiles_by_continent = over_tables(approx.approx_fatality_quantiles_by_continent, tables.deaths)
+approx_reporting_regions_per_day = over_tables(approx.approx_reporting_regions_per_day, tables.case_reports)
+approx_top_reporting_locations = over_tables(approx.approx_top_reporting_locations, tables.case_reports)
 
-
-def _factor_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        tables.socioeconomics(spark, base_dir),
-        tables.deaths(spark, base_dir),
-        tables.vaccinations(spark, base_dir),
-    )
-
-
-def fatality_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily case fatality and deaths per population for the locations whose lower-cased
-    name matches ``pattern`` (SQL LIKE), ordered by date."""
-    return cases.fatality_timeline(tables.deaths(spark, base_dir))
-
-
-def high_fatality_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Location-days with more than ``min_cases`` cumulative cases where cumulative
-    deaths exceed ``min_pct`` percent of them. Roll-ups stay."""
-    return cases.high_fatality_days(tables.deaths(spark, base_dir))
-
-
-def high_fatality_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of high-fatality days per location."""
-    return cases.high_fatality_day_counts(tables.deaths(spark, base_dir))
-
-
-def infection_rate_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Peak share of the population ever infected, per location (roll-ups included). It
-    is the peak, not the last value."""
-    return cases.infection_rate_ranking(tables.deaths(spark, base_dir))
-
-
-def death_count_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Countries by their highest cumulative death count, sorted as numbers."""
-    return cases.death_count_ranking(tables.deaths(spark, base_dir))
-
-
-def death_rate_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Countries by their peak cumulative deaths per population."""
-    return cases.death_rate_ranking(tables.deaths(spark, base_dir))
-
-
-def population_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total population per continent from its distinct country populations."""
-    return cases.population_by_continent(tables.deaths(spark, base_dir))
-
-
-def continent_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Population and summed daily cases, deaths and tests per continent."""
-    return cases.continent_summary(tables.deaths(spark, base_dir))
-
-
-def continent_deaths_with_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Summed daily deaths per continent plus a 'Total' row. Roll-ups are left out so
-    they are not counted twice. The total is summed from the per-continent sums, so
-    the daily rows are read once."""
-    return cases.continent_deaths_with_total(tables.deaths(spark, base_dir))
-
-
-def cumulative_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily cases with running and whole-history totals per location, ordered by
-    location and date. ``locations`` limits the output to those exact names; by
-    default every location is reported."""
-    return cases.cumulative_cases(tables.deaths(spark, base_dir))
-
-
-def cumulative_cases_per_population(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running case totals per location as a percentage of its population. The
-    population is carried on the same row, so no self-join is needed."""
-    return cases.cumulative_cases_per_population(tables.deaths(spark, base_dir))
-
-
-def continent_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily new cases, deaths and tests summed over each continent's countries, with
-    the number of countries reporting cases that day."""
-    return cases.continent_daily_totals(tables.deaths(spark, base_dir))
-
-
-def weekly_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily flows of each location summed into Monday-to-Sunday weeks."""
-    return cases.weekly_location_totals(tables.deaths(spark, base_dir))
-
-
-def weekly_test_positivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per location and Monday week, new cases as a percentage of new tests over the
-    days that report tests."""
-    return cases.weekly_test_positivity(tables.deaths(spark, base_dir))
-
-
-def continent_latest_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per continent, the sum of each country's last reported total cases and deaths
-    with per-head and fatality percentages."""
-    return cases.continent_latest_totals(tables.deaths(spark, base_dir))
-
-
-def rolling_7day_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trailing mean of daily cases and deaths over the location's rows dated within the
-    last ``days`` days. Missing days are not counted as zero."""
-    return cases.rolling_7day_cases(tables.deaths(spark, base_dir))
-
-
-def negative_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily rows with a negative flow, which mark data corrections. The condition is
-    pushed into the Parquet scan."""
-    return cases.negative_corrections(tables.deaths(spark, base_dir))
-
-
-def cumulative_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows whose cumulative total differs from the previous reported total plus the
-    daily flows since that row."""
-    return cases.cumulative_consistency_check(tables.deaths(spark, base_dir))
-
-
-def country_outcome_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One summary row per country: totals and fatality on its last row, peak daily
-    cases with the earliest date reaching it, and the first date with a case. One
-    aggregation keyed on location over rows already freed of copies."""
-    return cases.country_outcome_profile(tables.deaths(spark, base_dir))
-
-
-def latest_vaccination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-dose and full coverage of every location (roll-ups included) on the table's
-    latest date, where both measures are reported."""
-    return vaccination.latest_vaccination_coverage(tables.vaccinations(spark, base_dir))
-
-
-def top_vaccinated_per_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``n`` locations with the highest first-dose coverage in each continent on the
-    latest date (every continent unless ``continents``)."""
-    return vaccination.top_vaccinated_per_continent(tables.vaccinations(spark, base_dir))
-
-
-def top_vaccinated_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``n`` countries with the highest first-dose coverage on the latest date,
-    whatever their continent."""
-    return vaccination.top_vaccinated_overall(tables.vaccinations(spark, base_dir))
-
-
-def vaccination_coverage_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Population-weighted first-dose coverage per continent, from each country's latest
-    row that has a first-dose count and a population."""
-    return vaccination.vaccination_coverage_by_continent(tables.vaccinations(spark, base_dir))
-
-
-def fill_forward_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each vaccination measure carried forward from the location's last non-NULL report
-    on or before each row's date."""
-    return vaccination.fill_forward_vaccinations(tables.vaccinations(spark, base_dir))
-
-
-def poverty_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean total cases per population per extreme-poverty level, by rate."""
-    return factors.poverty_cases(*_factor_tables(spark, base_dir))
-
-
-def poverty_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean total deaths per population per extreme-poverty level."""
-    return factors.poverty_deaths(*_factor_tables(spark, base_dir))
-
-
-def poverty_first_dose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean people vaccinated per population per extreme-poverty level."""
-    return factors.poverty_first_dose(*_factor_tables(spark, base_dir))
-
-
-def poverty_fully_vaccinated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean people fully vaccinated per population per extreme-poverty level."""
-    return factors.poverty_fully_vaccinated(*_factor_tables(spark, base_dir))
-
-
-def gdp_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total cases per population beside GDP per person, by rate descending."""
-    return factors.gdp_cases(*_factor_tables(spark, base_dir))
-
-
-def gdp_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total deaths per population beside GDP per person, by rate descending."""
-    return factors.gdp_deaths(*_factor_tables(spark, base_dir))
-
-
-def gdp_first_dose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People vaccinated per population beside GDP per person, ascending."""
-    return factors.gdp_first_dose(*_factor_tables(spark, base_dir))
-
-
-def gdp_fully_vaccinated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People fully vaccinated per population beside GDP per person, ascending."""
-    return factors.gdp_fully_vaccinated(*_factor_tables(spark, base_dir))
-
-
-def social_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each country's social attributes and cumulative outcomes."""
-    return factors.social_detail(*_factor_tables(spark, base_dir))
-
-
-def life_expectancy_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``social_detail`` with each country's life-expectancy band: under 60 'Very Low',
-    under 70 'Low', under 80 'Normal', otherwise 'High' (NULL included unless
-    ``null_label`` is given)."""
-    return factors.life_expectancy_detail(*_factor_tables(spark, base_dir))
-
-
-def life_expectancy_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean total cases per population per life-expectancy band."""
-    return factors.life_expectancy_cases(*_factor_tables(spark, base_dir))
-
-
-def life_expectancy_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean total deaths per population per life-expectancy band."""
-    return factors.life_expectancy_deaths(*_factor_tables(spark, base_dir))
-
-
-def life_expectancy_first_dose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean people vaccinated per population per band; a band without values stays with
-    a NULL rate."""
-    return factors.life_expectancy_first_dose(*_factor_tables(spark, base_dir))
-
-
-def life_expectancy_fully_vaccinated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean people fully vaccinated per population per band."""
-    return factors.life_expectancy_fully_vaccinated(*_factor_tables(spark, base_dir))
-
-
-def handwashing_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total cases per population beside the share with handwashing facilities."""
-    return factors.handwashing_cases(*_factor_tables(spark, base_dir))
-
-
-def handwashing_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total deaths per population beside the share with handwashing facilities."""
-    return factors.handwashing_deaths(*_factor_tables(spark, base_dir))
-
-
-def handwashing_first_dose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People vaccinated per population beside handwashing facilities."""
-    return factors.handwashing_first_dose(*_factor_tables(spark, base_dir))
-
-
-def handwashing_fully_vaccinated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People fully vaccinated per population beside handwashing facilities."""
-    return factors.handwashing_fully_vaccinated(*_factor_tables(spark, base_dir))
-
-
-def median_age_cases_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each country's cumulative cases per population beside its rounded median age."""
-    return factors.median_age_cases_by_location(*_factor_tables(spark, base_dir))
-
-
-def median_age_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean cumulative cases per population for each whole-year median age."""
-    return factors.median_age_cases(*_factor_tables(spark, base_dir))
-
-
-def median_age_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Countries from youngest to oldest rounded median age."""
-    return factors.median_age_ranking(*_factor_tables(spark, base_dir))
-
-
-def continent_median_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean of the countries' rounded median ages per continent."""
-    return factors.continent_median_age(*_factor_tables(spark, base_dir))
-
-
-def continent_age_vs_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per continent, the mean rounded median age beside the mean cumulative cases per
-    population. Both come from one aggregation; the case mean includes countries
-    without an age, and a continent without any age is dropped."""
-    return factors.continent_age_vs_cases(*_factor_tables(spark, base_dir))
-
-
-def latest_factor_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per location on the latest socioeconomic date with its attributes and
-    cumulative outcomes; population from deaths and socio_population from
-    socioeconomics. Roll-ups stay."""
-    return factors.latest_factor_snapshot(*_factor_tables(spark, base_dir))
-
-
-def factor_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation of each factor with each outcome rate (measure divided by
-    population) across countries. NULL when fewer than two pairs or when either side
-    has no variance."""
-    return factors.factor_correlations(*_factor_tables(spark, base_dir))
-
-
-def factor_quintile_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean case and death rates of countries in approximate quintiles of each factor.
-    Cut values come from ``percentile_approx`` (rank error at most 1/accuracy of the
-    row count), computed with map-side sketches; a row goes to the first band whose
-    upper cut is at least its value."""
-    return factors.factor_quintile_outcomes(*_factor_tables(spark, base_dir))
-
-
-def factor_regression_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Linear model of cumulative cases per population on the six factors."""
-    return factors.factor_regression_cases(*_factor_tables(spark, base_dir))
-
-
-def factor_regression_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Linear model of cumulative deaths per population on the six factors."""
-    return factors.factor_regression_deaths(*_factor_tables(spark, base_dir))
+# Single building blocks over whole tables
+running_totals_all_locations = over_tables(steps.running_totals_all_locations, tables.deaths)
+share_of_location_total = over_tables(steps.share_of_location_total, tables.deaths)
+aligned_panel = over_tables(steps.aligned_panel, *FACTOR_TABLES)
+latest_deaths_rows = over_tables(steps.latest_deaths_rows, tables.deaths)
+location_population_pairs = over_tables(steps.location_population_pairs, tables.deaths)
+outbreak_peak_locations = over_tables(steps.outbreak_peak_locations, tables.deaths)
+yearly_fatality_by_continent = over_tables(steps.yearly_fatality_by_continent, tables.deaths)
+panel_totals = over_tables(steps.panel_totals, tables.deaths)
+largest_daily_counts = over_tables(steps.largest_daily_counts, tables.deaths)
+peak_days_per_location = over_tables(steps.peak_days_per_location, tables.deaths)
+testing_coverage_days = over_tables(steps.testing_coverage_days, tables.deaths)
+weekday_case_pattern = over_tables(steps.weekday_case_pattern, tables.deaths)
+income_group_days = over_tables(steps.income_group_days, tables.deaths)
+infections_beside_coverage = over_tables(steps.infections_beside_coverage, tables.deaths, tables.vaccinations)
+
+# Raw feed
+feed_quarantine_summary = over_tables(feed.feed_quarantine_summary, tables.wide_feed)
+feed_value_history = over_tables(feed.feed_value_history, tables.wide_feed)
 
 
 def top_vaccinated_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,78 +139,12 @@ def top_vaccinated_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return vaccination.top_vaccinated_table(spark, tables.vaccinations(spark, base_dir))
 
 
-def vaccination_before_fatality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per country and quarter, first-dose coverage at the quarter's start beside
-    the quarter's case fatality."""
-    return vaccination.vaccination_before_fatality(
-        tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir)
-    )
-
-
-def last_reported_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each location's most recent non-NULL cumulative measures and dates."""
-    return vaccination.last_reported_values(
-        tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir)
-    )
-
-
-def stale_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Locations whose last row is older than their table's latest date."""
-    return quality.stale_locations(
-        tables.deaths(spark, base_dir),
-        tables.vaccinations(spark, base_dir),
-        tables.socioeconomics(spark, base_dir),
-    )
-
-
-def validate_panel_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Duplicate (location, date) keys of the daily tables; fails the run
-    when copies of a key disagree."""
-    return quality.validate_panel_keys(
-        tables.deaths(spark, base_dir),
-        tables.vaccinations(spark, base_dir),
-        tables.socioeconomics(spark, base_dir),
-    )
-
-
-def location_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per location: continent, population, conflicts and span."""
-    return quality.location_dimension(tables.deaths(spark, base_dir), tables.socioeconomics(spark, base_dir))
-
-
-def reports_vs_panel_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Location-days where the panel disagrees with its regional reports."""
-    return quality.reports_vs_panel_reconciliation(
-        tables.deaths(spark, base_dir), tables.case_reports(spark, base_dir)
-    )
-
-
-def approx_fatality_quantiles_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate fatality percentiles per continent."""
-    return approx.approx_fatality_quantiles_by_continent(tables.deaths(spark, base_dir))
-
-
-def approx_reporting_regions_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate number of regions reporting each day."""
-    return approx.approx_reporting_regions_per_day(tables.case_reports(spark, base_dir))
-
-
-def approx_top_reporting_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten locations sending the most reports."""
-    return approx.approx_top_reporting_locations(tables.case_reports(spark, base_dir))
-
-
 def load_wide_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate, type, quarantine and split the raw feed; returns the typed
     feed rows (one per location and date) as stored."""
     return feed.load_wide_feed(spark, tables.wide_feed(spark, base_dir)).feed
 
 
-def feed_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected feed rows per delivery file and reason."""
-    return feed.feed_quarantine_summary(tables.wide_feed(spark, base_dir))
-
-
 def merge_feed_into_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the validated feed into the three typed tables; returns the
     replaced, inserted and kept row counts per table."""
@@ -402,115 +153,7 @@ def merge_feed_into_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
-# --------------------------------------------------------------------------
-# Single building blocks over whole tables
-# --------------------------------------------------------------------------
-def running_totals_all_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running totals of daily cases and deaths for every location."""
-    return steps.running_totals_all_locations(tables.deaths(spark, base_dir))
-
-
-def share_of_location_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every day's cases beside the location's whole-history total and its share."""
-    return steps.share_of_location_total(tables.deaths(spark, base_dir))
-
-
-def aligned_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three daily tables aligned on location and date over every date."""
-    return steps.aligned_panel(*_factor_tables(spark, base_dir))
-
-
-def latest_deaths_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows of the cases and deaths table on its latest date."""
-    return steps.latest_deaths_rows(tables.deaths(spark, base_dir))
-
-
-def location_population_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct location, continent and population combinations."""
-    return steps.location_population_pairs(tables.deaths(spark, base_dir))
-
-
-def outbreak_peak_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Locations whose largest one-day case count exceeded 1% of their population."""
-    return steps.outbreak_peak_locations(tables.deaths(spark, base_dir))
-
-
-def yearly_fatality_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per continent and year, summed new deaths as a percentage of summed new cases."""
-    return steps.yearly_fatality_by_continent(tables.deaths(spark, base_dir))
-
-
-def panel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row of totals, peak and date range over all countries."""
-    return steps.panel_totals(tables.deaths(spark, base_dir))
-
-
-def largest_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten country-days with the most new cases."""
-    return steps.largest_daily_counts(tables.deaths(spark, base_dir))
-
-
-def peak_days_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each location's three days with the most new cases."""
-    return steps.peak_days_per_location(tables.deaths(spark, base_dir))
-
-
 def rows_per_location_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct days per location in each daily table, stacked."""
-    socio, deaths, vacc = _factor_tables(spark, base_dir)
+    socio, deaths, vacc = (read(spark, base_dir) for read in FACTOR_TABLES)
     return steps.rows_per_location_by_table(deaths, vacc, socio)
-
-
-def testing_coverage_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per location, days in the table and days with a reported test count."""
-    return steps.testing_coverage_days(tables.deaths(spark, base_dir))
-
-
-def weekday_case_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per continent and weekday, the mean of daily new cases across countries."""
-    return steps.weekday_case_pattern(tables.deaths(spark, base_dir))
-
-
-def case_doubling_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many days ago each day's cumulative cases were last at or below half."""
-    return cases.case_doubling_time(tables.deaths(spark, base_dir))
-
-
-def vaccination_pace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days from the first dose to half of the population, per continent."""
-    return vaccination.vaccination_pace(tables.vaccinations(spark, base_dir))
-
-
-def region_revision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hours between a region's first reports and their final revisions."""
-    return quality.region_revision_latency(tables.case_reports(spark, base_dir))
-
-
-def case_to_death_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The delay at which each country's weekly deaths follow its weekly cases."""
-    return outbreaks.case_to_death_delay(tables.deaths(spark, base_dir))
-
-
-def gap_free_daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each country's cases and deaths on every calendar day, never falling."""
-    return outbreaks.gap_free_daily_panel(tables.deaths(spark, base_dir))
-
-
-def outbreak_waves(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each country's outbreak waves with their span, peak, cases and deaths."""
-    return outbreaks.outbreak_waves(tables.deaths(spark, base_dir))
-
-
-def income_group_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly cases, deaths and first-dose coverage of the four income groups."""
-    return outbreaks.income_group_gap(tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir))
-
-
-def nowcast_recent_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated final case counts of the latest four weeks."""
-    return outbreaks.nowcast_recent_cases(tables.case_reports(spark, base_dir))
-
-
-def feed_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every version of each delivered figure with the time it was valid."""
-    return feed.feed_value_history(tables.wide_feed(spark, base_dir))

@@ -63,7 +63,7 @@ def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
     return df.filter(functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
 
 
-def countries_only(df: DataFrame) -> DataFrame:
+def drop_rollups(df: DataFrame) -> DataFrame:
     """Drop roll-ups (World, continents, income groups), which have no continent."""
     return df.filter(F.col("continent").isNotNull())
 
@@ -139,11 +139,6 @@ def latest_factor_base(
 # --------------------------------------------------------------------------
 # Aggregation helpers
 # --------------------------------------------------------------------------
-def group_agg(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
-    """groupBy(keys).agg(name=expression, ...)."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
 def group_max(df: DataFrame, keys: Sequence[str], expr: str | Column, name: str = "max") -> DataFrame:
     """Peak of a value or ratio per group (NULLs skipped)."""
     return df.groupBy(*keys).agg(F.max(col_of(expr)).alias(name))
@@ -219,12 +214,6 @@ def top_n_per_group(
     return out.drop(rn) if rank_col is None else out
 
 
-def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Sort on one or more columns, either way; NULL sorts lowest (first
-    ascending, last descending)."""
-    return df.orderBy(*[col_of(k) for k in keys])
-
-
 def sort_by_hidden_key(df: DataFrame, key: str | Column | Sequence[str | Column], *outputs: str | Column) -> DataFrame:
     """Sort on columns that are not in the output (a raw date or an
     unrounded ratio), then keep only ``outputs``; the projection keeps the
@@ -240,19 +229,8 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Set operations and composition
+# Set operations
 # --------------------------------------------------------------------------
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate by position, keeping duplicates."""
     return functools.reduce(DataFrame.union, dfs)
-
-
-def compose_steps(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply named intermediate steps in order (the role of a WITH block)."""
-    for step in steps:
-        df = df.transform(step)
-    return df
-
-
-def project_alias(df: DataFrame, *exprs: str | Column) -> DataFrame:
-    return df.select(*[col_of(e) for e in exprs])

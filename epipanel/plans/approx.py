@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.expressions import pct
-from epipanel.operators.relational import countries_only, drop_exact_copies
+from epipanel.operators.relational import drop_rollups, drop_exact_copies
 
 
 def approx_fatality_quantiles_by_continent(
@@ -20,7 +20,7 @@ def approx_fatality_quantiles_by_continent(
     """Approximate median, 90th and 99th percentile of daily case fatality
     per continent over rows with more than ``min_cases`` cumulative cases.
     The rank error is at most rows / ``accuracy``."""
-    rows = countries_only(deaths).filter(
+    rows = drop_rollups(deaths).filter(
         (F.col("total_cases") > F.lit(min_cases)) & F.col("total_deaths").isNotNull()
     )
     rows = drop_exact_copies(rows.select("location", "date", "continent", "total_cases", "total_deaths"))

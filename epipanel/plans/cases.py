@@ -4,7 +4,9 @@ Every function takes the ``deaths`` table (one row per location and day) and
 returns a DataFrame. Exact copies of a row are counted once wherever a result
 would otherwise change (sums, counts, windows); maxima are unaffected by
 copies and skip that step. Numbers are computed and sorted as numbers and
-turned into display text last.
+turned into display text last; ``formatted=False`` returns the numbers and
+dates themselves. Analyses that rank roll-ups such as World among the
+countries leave them out with ``countries_only=True``.
 """
 
 from __future__ import annotations
@@ -17,13 +19,17 @@ from pyspark.sql import functions as F
 from epipanel.functions import duckdb_sql as q
 from epipanel.functions.expressions import (
     format_date_de,
+    last_known,
     num,
+    partition_total,
     pct,
     ratio,
     round_half_away,
+    running_sum,
+    trailing_mean,
 )
 from epipanel.operators.relational import (
-    countries_only,
+    drop_rollups,
     drop_exact_copies,
     filter_compare,
     filter_in_list,
@@ -38,12 +44,15 @@ from epipanel.operators.relational import (
     union_all,
     population_by_continent as _population_by_continent,
 )
-from epipanel.operators.series import last_known, running_sums, trailing_means
 
 FLOWS = ("cases", "deaths", "tests")
 
 
-def fatality_timeline(deaths: DataFrame, pattern: str = "uru%") -> DataFrame:
+def _places(deaths: DataFrame, countries_only: bool) -> DataFrame:
+    return drop_rollups(deaths) if countries_only else deaths
+
+
+def fatality_timeline(deaths: DataFrame, pattern: str = "uru%", formatted: bool = True) -> DataFrame:
     """Daily case fatality and deaths per population for the locations whose
     lower-cased name matches ``pattern`` (SQL LIKE), ordered by date."""
     rows = drop_exact_copies(
@@ -55,9 +64,9 @@ def fatality_timeline(deaths: DataFrame, pattern: str = "uru%") -> DataFrame:
         rows,
         ["date", "location"],
         "location",
-        format_date_de("date").alias("date1"),
-        num("total_cases").alias("total_cases"),
-        num("total_deaths").alias("total_deaths"),
+        format_date_de("date", formatted).alias("date1"),
+        num("total_cases", formatted).alias("total_cases"),
+        num("total_deaths", formatted).alias("total_deaths"),
         round_half_away(pct("total_deaths", "total_cases"), 4).alias("death_percentage"),
         round_half_away(pct("total_deaths", "population"), 4).alias("death_percentage_in_pop"),
     )
@@ -77,48 +86,54 @@ def _high_fatality_keys(
     return keys.withColumnRenamed("value", "m")
 
 
-def high_fatality_days(deaths: DataFrame, min_cases: int = 100, min_pct: float = 20) -> DataFrame:
+def high_fatality_days(
+    deaths: DataFrame,
+    min_cases: int = 100,
+    min_pct: float = 20,
+    countries_only: bool = False,
+    formatted: bool = True,
+) -> DataFrame:
     """Location-days with more than ``min_cases`` cumulative cases where
     cumulative deaths exceed ``min_pct`` percent of them. Roll-ups stay."""
-    keys = _high_fatality_keys(deaths, min_cases, min_pct)
+    keys = _high_fatality_keys(_places(deaths, countries_only), min_cases, min_pct)
     return keys.orderBy(F.col("m").desc(), "location", "date").select(
         "location",
-        format_date_de("date").alias("date1"),
+        format_date_de("date", formatted).alias("date1"),
         round_half_away("m", 2).alias("max_death_percentage"),
     )
 
 
 def high_fatality_day_counts(
-    deaths: DataFrame, min_cases: int = 100, min_pct: float = 20
+    deaths: DataFrame, min_cases: int = 100, min_pct: float = 20, countries_only: bool = False
 ) -> DataFrame:
     """Number of high-fatality days per location. Copies of a location-day
     are merged map-side before the first exchange."""
-    keys = _high_fatality_keys(deaths, min_cases, min_pct)
+    keys = _high_fatality_keys(_places(deaths, countries_only), min_cases, min_pct)
     counts = group_count(keys, ["location"], "date", "number_of_days")
     return counts.orderBy(F.col("number_of_days").desc(), "location")
 
 
-def infection_rate_ranking(deaths: DataFrame) -> DataFrame:
+def infection_rate_ranking(deaths: DataFrame, countries_only: bool = False) -> DataFrame:
     """Peak share of the population ever infected, per location (roll-ups
     included). It is the peak, not the last value."""
-    peaks = group_max(deaths, ["location"], ratio("total_cases", "population"), "peak")
+    peaks = group_max(_places(deaths, countries_only), ["location"], ratio("total_cases", "population"), "peak")
     out = peaks.select(
         "location", round_half_away(F.col("peak") * F.lit(100.0), 2).alias("cases_per_population")
     )
     return out.orderBy(F.col("cases_per_population").desc_nulls_last(), "location")
 
 
-def death_count_ranking(deaths: DataFrame) -> DataFrame:
+def death_count_ranking(deaths: DataFrame, formatted: bool = True) -> DataFrame:
     """Countries by their highest cumulative death count, sorted as numbers."""
-    peaks = group_max(countries_only(deaths), ["location"], "total_deaths", "m")
+    peaks = group_max(drop_rollups(deaths), ["location"], "total_deaths", "m")
     return sort_by_hidden_key(
-        peaks, [F.col("m").desc_nulls_last(), "location"], "location", num("m").alias("total_deaths")
+        peaks, [F.col("m").desc_nulls_last(), "location"], "location", num("m", formatted).alias("total_deaths")
     )
 
 
 def death_rate_ranking(deaths: DataFrame) -> DataFrame:
     """Countries by their peak cumulative deaths per population."""
-    peaks = group_max(countries_only(deaths), ["location"], pct("total_deaths", "population"), "m")
+    peaks = group_max(drop_rollups(deaths), ["location"], pct("total_deaths", "population"), "m")
     return sort_by_hidden_key(
         peaks,
         [F.col("m").desc_nulls_last(), "location"],
@@ -132,7 +147,7 @@ def population_by_continent(deaths: DataFrame) -> DataFrame:
     return _population_by_continent(deaths)
 
 
-def continent_summary(deaths: DataFrame, denominator: str = "row_sum") -> DataFrame:
+def continent_summary(deaths: DataFrame, denominator: str = "row_sum", formatted: bool = True) -> DataFrame:
     """Population and summed daily cases, deaths and tests per continent.
 
     ``denominator="row_sum"`` divides by the continent population times the
@@ -143,7 +158,7 @@ def continent_summary(deaths: DataFrame, denominator: str = "row_sum") -> DataFr
     if denominator not in ("row_sum", "population"):
         raise ValueError("denominator must be 'row_sum' or 'population'")
     rows = drop_exact_copies(
-        countries_only(deaths).select("location", "continent", "date", "population", *[f"new_{x}" for x in FLOWS])
+        drop_rollups(deaths).select("location", "continent", "date", "population", *[f"new_{x}" for x in FLOWS])
     )
     flows = rows.groupBy("continent").agg(
         F.count(F.lit(1)).alias("n"),
@@ -157,37 +172,38 @@ def continent_summary(deaths: DataFrame, denominator: str = "row_sum") -> DataFr
         if denominator == "row_sum"
         else F.col("total_population")
     )
-    cols = ["continent", num("total_population").alias("total_population")]
+    cols = ["continent", num("total_population", formatted).alias("total_population")]
     for x in FLOWS:
         cols += [
-            num(f"s_{x}").alias(f"total_{x}"),
+            num(f"s_{x}", formatted).alias(f"total_{x}"),
             round_half_away(pct(f"s_{x}", den), 4).alias(f"{x}_percentage"),
         ]
     return joined.orderBy("continent").select(*cols)
 
 
-def continent_deaths_with_total(deaths: DataFrame) -> DataFrame:
+def continent_deaths_with_total(deaths: DataFrame, formatted: bool = True) -> DataFrame:
     """Summed daily deaths per continent plus a 'Total' row. Roll-ups are
     left out so they are not counted twice. The total is summed from the
     per-continent sums, so the daily rows are read once."""
-    rows = drop_exact_copies(countries_only(deaths).select("location", "continent", "date", "new_deaths"))
+    rows = drop_exact_copies(drop_rollups(deaths).select("location", "continent", "date", "new_deaths"))
     per_continent = group_sum(rows, ["continent"], "new_deaths")
     total = global_agg(per_continent, F.sum("new_deaths").alias("new_deaths")).select(
         F.lit("Total").alias("continent"), "new_deaths"
     )
-    return union_all(per_continent, total).select("continent", num("new_deaths").alias("total_deaths"))
+    return union_all(per_continent, total).select("continent", num("new_deaths", formatted).alias("total_deaths"))
 
 
 def _running_case_totals(deaths: DataFrame, locations: Iterable[str] | None) -> DataFrame:
     """Rows freed of copies with the running and whole-history case totals
-    of their location, computed per date block so no location is held by
-    one task."""
+    of their location."""
     rows = deaths if locations is None else filter_in_list(deaths, "location", locations)
     rows = drop_exact_copies(rows.select("continent", "location", "date", "population", "new_cases"))
-    return running_sums(rows, {"running": "new_cases"}, totals={"whole": "new_cases"})
+    return rows.select("*", running_sum("new_cases").alias("running"), partition_total("new_cases").alias("whole"))
 
 
-def cumulative_cases(deaths: DataFrame, locations: Iterable[str] | None = None) -> DataFrame:
+def cumulative_cases(
+    deaths: DataFrame, locations: Iterable[str] | None = None, formatted: bool = True
+) -> DataFrame:
     """Daily cases with running and whole-history totals per location,
     ordered by location and date. ``locations`` limits the output to those
     exact names; by default every location is reported."""
@@ -195,23 +211,23 @@ def cumulative_cases(deaths: DataFrame, locations: Iterable[str] | None = None)
     return rows.orderBy("location", "date").select(
         "continent",
         "location",
-        format_date_de("date").alias("date1"),
-        num("new_cases").alias("daily_cases"),
-        num("running").alias("cases_accumulated_by_country"),
-        num("whole").alias("total_cases_by_country"),
+        format_date_de("date", formatted).alias("date1"),
+        num("new_cases", formatted).alias("daily_cases"),
+        num("running", formatted).alias("cases_accumulated_by_country"),
+        num("whole", formatted).alias("total_cases_by_country"),
     )
 
 
 def cumulative_cases_per_population(
-    deaths: DataFrame, locations: Iterable[str] | None = None
+    deaths: DataFrame, locations: Iterable[str] | None = None, formatted: bool = True
 ) -> DataFrame:
     """Running case totals per location as a percentage of its population.
     The population is carried on the same row, so no self-join is needed."""
     rows = _running_case_totals(deaths, locations)
     return rows.select(
         "location",
-        format_date_de("date").alias("date1"),
-        num("new_cases").alias("daily_cases"),
+        format_date_de("date", formatted).alias("date1"),
+        num("new_cases", formatted).alias("daily_cases"),
         F.col("running").alias("cases_accumulated_by_country"),
         round_half_away(pct("running", "population"), 4).alias("cases_per_population"),
     )
@@ -221,7 +237,7 @@ def continent_daily_totals(deaths: DataFrame) -> DataFrame:
     """Daily new cases, deaths and tests summed over each continent's
     countries, with the number of countries reporting cases that day."""
     rows = drop_exact_copies(
-        countries_only(deaths).select("location", "continent", "date", *[f"new_{x}" for x in FLOWS])
+        drop_rollups(deaths).select("location", "continent", "date", *[f"new_{x}" for x in FLOWS])
     )
     return rows.groupBy("continent", "date").agg(
         F.sum("new_cases").alias("new_cases"),
@@ -256,9 +272,12 @@ def rolling_7day_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
     """Trailing mean of daily cases and deaths over the location's rows dated
     within the last ``days`` days. Missing days are not counted as zero."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"))
-    return trailing_means(
-        rows, {"new_cases_7day": "new_cases", "new_deaths_7day": "new_deaths"}, days
-    ).select("location", "date", "new_cases_7day", "new_deaths_7day")
+    return rows.select(
+        "location",
+        "date",
+        trailing_mean("new_cases", days).alias("new_cases_7day"),
+        trailing_mean("new_deaths", days).alias("new_deaths_7day"),
+    )
 
 
 def negative_corrections(deaths: DataFrame) -> DataFrame:
@@ -283,15 +302,15 @@ def cumulative_consistency_check(deaths: DataFrame) -> DataFrame:
     rows = drop_exact_copies(
         deaths.select("location", "date", "total_cases", "new_cases", "total_deaths", "new_deaths")
     )
-    rows = running_sums(
-        rows,
-        {f"c_{name}": F.coalesce(F.col(flow), F.lit(0)) for name, (total, flow) in measures.items()},
+    rows = rows.select(
+        "*", *[running_sum(F.coalesce(flow, F.lit(0))).alias(f"c_{name}") for name, (total, flow) in measures.items()]
     )
-    earlier = {}
+    earlier = []
     for name, (total, flow) in measures.items():
-        earlier[f"prev_total_{name}"] = F.col(total)
-        earlier[f"prev_c_{name}"] = F.when(F.col(total).isNotNull(), F.col(f"c_{name}"))
-    rows = last_known(rows, earlier, strictly_before=True)
+        reported = F.when(F.col(total).isNotNull(), F.col(f"c_{name}"))
+        earlier.append(last_known(total, strictly_before=True).alias(f"prev_total_{name}"))
+        earlier.append(last_known(reported, strictly_before=True).alias(f"prev_c_{name}"))
+    rows = rows.select("*", *earlier)
     checks = []
     for name, (total, flow) in measures.items():
         expected = (
@@ -317,7 +336,7 @@ def country_outcome_profile(deaths: DataFrame) -> DataFrame:
     peak daily cases with the earliest date reaching it, and the first date
     with a case. One aggregation keyed on location over
     rows already freed of copies."""
-    rows = drop_exact_copies(countries_only(deaths))
+    rows = drop_exact_copies(drop_rollups(deaths))
     last = F.max(F.struct("date", "continent", "total_cases", "total_deaths"))
     peak = F.max(
         F.when(
@@ -372,7 +391,7 @@ def continent_latest_totals(deaths: DataFrame) -> DataFrame:
     still count. Both aggregations merge rows map-side: the per-country
     maxima of (date, value) pairs and the per-continent sums."""
     rows = drop_exact_copies(
-        countries_only(deaths).select(
+        drop_rollups(deaths).select(
             "location", "continent", "date", "population", "total_cases", "total_deaths"
         )
     )

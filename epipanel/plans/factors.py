@@ -17,7 +17,11 @@ age        as social, median_age rounded to a year     socioeconomics
 "The measures" are total_cases, total_deaths, people_vaccinated and
 people_fully_vaccinated. Two shapes cover most analyses: a rate per location
 beside a factor, and a mean rate per factor value or band. Means are
-unweighted, as in the original analysis.
+unweighted.
+
+``countries_only`` leaves roll-ups such as World out of the poverty means,
+``null_label`` names the band of countries without a life expectancy, and
+``formatted=False`` returns numbers instead of display text.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from epipanel.functions.expressions import (
     round_half_away,
     scale_thousands,
 )
-from epipanel.operators.relational import filter_not_null, latest_factor_base
+from epipanel.operators.relational import drop_rollups, filter_not_null, latest_factor_base
 from epipanel.sources.tables import FACTORS
 
 # Outcome name -> measure column, in the order outcomes are reported.
@@ -90,8 +94,9 @@ def _measure_filter(df: DataFrame, measure: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Poverty: mean rate per extreme-poverty level
 # --------------------------------------------------------------------------
-def _poverty(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, by_rate: bool) -> DataFrame:
+def _poverty(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, by_rate: bool, countries_only: bool) -> DataFrame:
     base = _measure_filter(poverty_base(*p).filter(F.col("extreme_poverty").isNotNull()), measure)
+    base = drop_rollups(base) if countries_only else base
     name = f"{measure}_per_population"
     agg = base.groupBy("extreme_poverty").agg(F.avg(ratio(measure, "population")).alias("m"))
     out = agg.select("extreme_poverty", round_half_away(F.col("m") * F.lit(100.0), 4).alias(name))
@@ -99,60 +104,76 @@ def _poverty(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, by_rate: b
     return out.orderBy(order, F.col("extreme_poverty").desc())
 
 
-def poverty_cases(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def poverty_cases(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, countries_only: bool = False
+) -> DataFrame:
     """Mean total cases per population per extreme-poverty level, by rate."""
-    return _poverty((socio, deaths, vacc), "total_cases", by_rate=True)
+    return _poverty((socio, deaths, vacc), "total_cases", by_rate=True, countries_only=countries_only)
 
 
-def poverty_deaths(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def poverty_deaths(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, countries_only: bool = False
+) -> DataFrame:
     """Mean total deaths per population per extreme-poverty level."""
-    return _poverty((socio, deaths, vacc), "total_deaths", by_rate=False)
+    return _poverty((socio, deaths, vacc), "total_deaths", by_rate=False, countries_only=countries_only)
 
 
-def poverty_first_dose(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def poverty_first_dose(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, countries_only: bool = False
+) -> DataFrame:
     """Mean people vaccinated per population per extreme-poverty level."""
-    return _poverty((socio, deaths, vacc), "people_vaccinated", by_rate=False)
+    return _poverty((socio, deaths, vacc), "people_vaccinated", by_rate=False, countries_only=countries_only)
 
 
-def poverty_fully_vaccinated(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def poverty_fully_vaccinated(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, countries_only: bool = False
+) -> DataFrame:
     """Mean people fully vaccinated per population per extreme-poverty level."""
-    return _poverty((socio, deaths, vacc), "people_fully_vaccinated", by_rate=False)
+    return _poverty((socio, deaths, vacc), "people_fully_vaccinated", by_rate=False, countries_only=countries_only)
 
 
 # --------------------------------------------------------------------------
 # GDP: rate per country beside GDP per person in thousands
 # --------------------------------------------------------------------------
-def _gdp(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, ascending: bool) -> DataFrame:
+def _gdp(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, ascending: bool, formatted: bool) -> DataFrame:
     base = _measure_filter(gdp_base(*p), measure)
     name = f"{measure}_per_population"
     out = base.select(
         "location",
         round_half_away(pct(measure, "population"), 2).alias(name),
-        num(scale_thousands("gdp_per_capita")).alias("gdp_per_capita"),
+        num(scale_thousands("gdp_per_capita"), formatted).alias("gdp_per_capita"),
         pct(measure, "population").alias("_rate"),
     )
     order = F.col("_rate").asc_nulls_first() if ascending else F.col("_rate").desc_nulls_last()
     return out.orderBy(order, "location").drop("_rate")
 
 
-def gdp_cases(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def gdp_cases(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """Total cases per population beside GDP per person, by rate descending."""
-    return _gdp((socio, deaths, vacc), "total_cases", ascending=False)
+    return _gdp((socio, deaths, vacc), "total_cases", ascending=False, formatted=formatted)
 
 
-def gdp_deaths(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def gdp_deaths(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """Total deaths per population beside GDP per person, by rate descending."""
-    return _gdp((socio, deaths, vacc), "total_deaths", ascending=False)
+    return _gdp((socio, deaths, vacc), "total_deaths", ascending=False, formatted=formatted)
 
 
-def gdp_first_dose(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def gdp_first_dose(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """People vaccinated per population beside GDP per person, ascending."""
-    return _gdp((socio, deaths, vacc), "people_vaccinated", ascending=True)
+    return _gdp((socio, deaths, vacc), "people_vaccinated", ascending=True, formatted=formatted)
 
 
-def gdp_fully_vaccinated(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def gdp_fully_vaccinated(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """People fully vaccinated per population beside GDP per person, ascending."""
-    return _gdp((socio, deaths, vacc), "people_fully_vaccinated", ascending=True)
+    return _gdp((socio, deaths, vacc), "people_fully_vaccinated", ascending=True, formatted=formatted)
 
 
 # --------------------------------------------------------------------------
@@ -174,8 +195,11 @@ def life_expectancy_detail(
     )
 
 
-def _life_expectancy(p: tuple[DataFrame, DataFrame, DataFrame], measure: str) -> DataFrame:
-    banded = social_base(*p).withColumn("life_expectancy_category", case_bucket("life_expectancy"))
+def _life_expectancy(
+    p: tuple[DataFrame, DataFrame, DataFrame], measure: str, null_label: str | None
+) -> DataFrame:
+    band = case_bucket("life_expectancy", null_label=null_label)
+    banded = social_base(*p).withColumn("life_expectancy_category", band)
     agg = banded.groupBy("life_expectancy_category").agg(
         F.avg(ratio(measure, "population")).alias("m")
     )
@@ -186,56 +210,72 @@ def _life_expectancy(p: tuple[DataFrame, DataFrame, DataFrame], measure: str) ->
     return out.orderBy(F.col("avg_variable_per_population").desc_nulls_last(), "life_expectancy_category")
 
 
-def life_expectancy_cases(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def life_expectancy_cases(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, null_label: str | None = None
+) -> DataFrame:
     """Mean total cases per population per life-expectancy band."""
-    return _life_expectancy((socio, deaths, vacc), "total_cases")
+    return _life_expectancy((socio, deaths, vacc), "total_cases", null_label=null_label)
 
 
-def life_expectancy_deaths(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def life_expectancy_deaths(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, null_label: str | None = None
+) -> DataFrame:
     """Mean total deaths per population per life-expectancy band."""
-    return _life_expectancy((socio, deaths, vacc), "total_deaths")
+    return _life_expectancy((socio, deaths, vacc), "total_deaths", null_label=null_label)
 
 
-def life_expectancy_first_dose(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def life_expectancy_first_dose(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, null_label: str | None = None
+) -> DataFrame:
     """Mean people vaccinated per population per band; a band without
     values stays with a NULL rate."""
-    return _life_expectancy((socio, deaths, vacc), "people_vaccinated")
+    return _life_expectancy((socio, deaths, vacc), "people_vaccinated", null_label=null_label)
 
 
-def life_expectancy_fully_vaccinated(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def life_expectancy_fully_vaccinated(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, null_label: str | None = None
+) -> DataFrame:
     """Mean people fully vaccinated per population per band."""
-    return _life_expectancy((socio, deaths, vacc), "people_fully_vaccinated")
+    return _life_expectancy((socio, deaths, vacc), "people_fully_vaccinated", null_label=null_label)
 
 
-def _handwashing(p: tuple[DataFrame, DataFrame, DataFrame], measure: str) -> DataFrame:
+def _handwashing(p: tuple[DataFrame, DataFrame, DataFrame], measure: str, formatted: bool) -> DataFrame:
     base = _measure_filter(social_base(*p).filter(F.col("handwashing_facilities").isNotNull()), measure)
     out = base.select(
         "location",
-        num("handwashing_facilities").alias("handwashing_facilities"),
+        num("handwashing_facilities", formatted).alias("handwashing_facilities"),
         round_half_away(pct(measure, "population"), 2).alias("variable"),
         pct(measure, "population").alias("_rate"),
     )
     return out.orderBy(F.col("variable").desc_nulls_last(), F.col("_rate").desc_nulls_last(), "location").drop("_rate")
 
 
-def handwashing_cases(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def handwashing_cases(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """Total cases per population beside the share with handwashing facilities."""
-    return _handwashing((socio, deaths, vacc), "total_cases")
+    return _handwashing((socio, deaths, vacc), "total_cases", formatted=formatted)
 
 
-def handwashing_deaths(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def handwashing_deaths(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """Total deaths per population beside the share with handwashing facilities."""
-    return _handwashing((socio, deaths, vacc), "total_deaths")
+    return _handwashing((socio, deaths, vacc), "total_deaths", formatted=formatted)
 
 
-def handwashing_first_dose(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def handwashing_first_dose(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """People vaccinated per population beside handwashing facilities."""
-    return _handwashing((socio, deaths, vacc), "people_vaccinated")
+    return _handwashing((socio, deaths, vacc), "people_vaccinated", formatted=formatted)
 
 
-def handwashing_fully_vaccinated(socio: DataFrame, deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+def handwashing_fully_vaccinated(
+    socio: DataFrame, deaths: DataFrame, vacc: DataFrame, formatted: bool = True
+) -> DataFrame:
     """People fully vaccinated per population beside handwashing facilities."""
-    return _handwashing((socio, deaths, vacc), "people_fully_vaccinated")
+    return _handwashing((socio, deaths, vacc), "people_fully_vaccinated", formatted=formatted)
 
 
 # --------------------------------------------------------------------------

@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
-from epipanel.functions.expressions import format_date_de, percent_of, round_half_away
+from epipanel.functions.expressions import (
+    format_date_de,
+    partition_total,
+    percent_of,
+    round_half_away,
+    running_sum,
+)
 from epipanel.operators.relational import (
     KEY,
-    countries_only,
+    drop_rollups,
     distinct_rows,
     drop_exact_copies,
+    filter_in_list,
     global_agg,
     group_avg,
     group_having,
+    join_composite_key,
     join_three_way,
     latest_snapshot,
     ratio_of_sums,
@@ -30,18 +38,15 @@ from epipanel.operators.relational import (
     top_n_per_group,
     union_all,
 )
-from epipanel.operators.series import running_sums
 
 
 def running_totals_all_locations(deaths: DataFrame) -> DataFrame:
     """Running totals of daily cases and deaths for every location, by date.
 
-    Rows are unique per (location, date) after the copies are removed. The
-    totals are built per block of days and carried across blocks, so a
-    location with a long or dense history is spread over many tasks."""
+    Rows are unique per (location, date) after the copies are removed."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases", "new_deaths"))
-    return running_sums(
-        rows, {"running_cases": "new_cases", "running_deaths": "new_deaths"}
+    return rows.select(
+        "*", running_sum("new_cases").alias("running_cases"), running_sum("new_deaths").alias("running_deaths")
     )
 
 
@@ -55,10 +60,9 @@ FROM (SELECT DISTINCT location, date, new_cases, new_deaths FROM deaths)
 
 def share_of_location_total(deaths: DataFrame) -> DataFrame:
     """Every day's cases beside the location's whole-history total and the
-    day's share of it (percent, 4 places). The total is summed per block of
-    days first, so no task holds a whole location."""
+    day's share of it (percent, 4 places)."""
     rows = drop_exact_copies(deaths.select("location", "date", "new_cases"))
-    whole = running_sums(rows, {}, totals={"location_total_cases": "new_cases"})
+    whole = rows.withColumn("location_total_cases", partition_total("new_cases"))
     return whole.select(
         "location",
         "date",
@@ -148,7 +152,7 @@ def yearly_fatality_by_continent(deaths: DataFrame) -> DataFrame:
     """Per continent and calendar year: summed new deaths as a percentage of
     summed new cases (4 places). Countries only; copies counted once."""
     rows = drop_exact_copies(
-        countries_only(deaths).select("location", "continent", "date", "new_cases", "new_deaths")
+        drop_rollups(deaths).select("location", "continent", "date", "new_cases", "new_deaths")
     ).withColumn("year", F.year("date"))
     out = ratio_of_sums(rows, ["continent", "year"], "new_deaths", "new_cases", "p")
     return out.select("continent", "year", round_half_away("p", 4).alias("fatality_percentage"))
@@ -167,7 +171,7 @@ def panel_totals(deaths: DataFrame) -> DataFrame:
     """One row over all countries: summed daily cases and deaths, the largest
     cumulative count, the number of location-days and the covered dates."""
     rows = drop_exact_copies(
-        countries_only(deaths).select("location", "date", "new_cases", "new_deaths", "total_cases")
+        drop_rollups(deaths).select("location", "date", "new_cases", "new_deaths", "total_cases")
     )
     return global_agg(
         rows,
@@ -192,7 +196,7 @@ def largest_daily_counts(deaths: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` country-days with the most new cases (ties to the smaller
     location, then the earlier date), largest first."""
     rows = drop_exact_copies(
-        countries_only(deaths).select("location", "date", "new_cases").filter(
+        drop_rollups(deaths).select("location", "date", "new_cases").filter(
             F.col("new_cases").isNotNull()
         )
     )
@@ -268,7 +272,7 @@ GROUP BY location
 def weekday_case_pattern(deaths: DataFrame) -> DataFrame:
     """Per continent and weekday (1 = Sunday): the unweighted mean of daily
     new cases across country-days, showing reporting cycles."""
-    rows = drop_exact_copies(countries_only(deaths).select("location", "continent", "date", "new_cases"))
+    rows = drop_exact_copies(drop_rollups(deaths).select("location", "continent", "date", "new_cases"))
     rows = rows.withColumn("weekday", F.dayofweek("date"))
     return group_avg(rows, ["continent", "weekday"], "new_cases", "mean_new_cases")
 
@@ -278,3 +282,49 @@ SELECT continent, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday, avg(new_cases
 FROM (SELECT DISTINCT location, continent, date, new_cases FROM deaths WHERE continent IS NOT NULL)
 GROUP BY continent, dayofweek(date)
 """
+
+
+INCOME_GROUPS = ("High income", "Upper middle income", "Lower middle income", "Low income")
+
+
+def income_group_days(deaths: DataFrame) -> DataFrame:
+    """Daily new cases of the four income groups, also per million people.
+    The list of names is pushed into the Parquet scan."""
+    rows = filter_in_list(deaths, "location", INCOME_GROUPS)
+    rows = drop_exact_copies(rows.select("location", "date", "population", "new_cases"))
+    per_million = round_half_away(percent_of("new_cases", "population") * 10000, 2)
+    return rows.select("location", "date", "new_cases", per_million.alias("cases_per_million"))
+
+
+INCOME_GROUP_DAYS_SQL = f"""
+SELECT location, date, new_cases, {q.rnd(q.pct('new_cases', 'population') + ' * 10000', 2)} AS cases_per_million
+FROM (SELECT DISTINCT location, date, population, new_cases FROM deaths
+      WHERE location IN ('High income', 'Upper middle income', 'Lower middle income', 'Low income'))
+"""
+
+
+def infections_beside_coverage(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Per location and day, the share of the population infected so far (from
+    the running total of daily cases) beside the share with a first dose. Days
+    missing from either table are left out."""
+    cases = drop_exact_copies(deaths.select("location", "date", "new_cases"))
+    running = cases.select("location", "date", running_sum("new_cases").alias("running_cases"))
+    doses = drop_exact_copies(vacc.select("location", "date", "population", "people_vaccinated"))
+    return join_composite_key(running, doses).select(
+        "location",
+        "date",
+        "running_cases",
+        round_half_away(percent_of("running_cases", "population"), 4).alias("infected_percentage"),
+        round_half_away(percent_of("people_vaccinated", "population"), 4).alias("first_dose_percentage"),
+    )
+
+
+INFECTIONS_BESIDE_COVERAGE_SQL = f"""
+WITH c AS (SELECT location, date, CAST(sum(new_cases) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS running_cases
+           FROM (SELECT DISTINCT location, date, new_cases FROM deaths)),
+v AS (SELECT DISTINCT location, date, population, people_vaccinated FROM vaccinations)
+SELECT location, date, running_cases,
+       {q.rnd(q.pct('running_cases', 'population'), 4)} AS infected_percentage,
+       {q.rnd(q.pct('people_vaccinated', 'population'), 4)} AS first_dose_percentage
+FROM c JOIN v USING (location, date)
+"""

@@ -15,32 +15,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
-from epipanel.functions.expressions import format_date_de, num, pct, round_half_away
+from epipanel.functions.expressions import format_date_de, last_known, num, pct, round_half_away
 from epipanel.operators.relational import (
-    countries_only,
+    drop_rollups,
     drop_exact_copies,
     latest_snapshot,
     top_n,
     top_n_per_group,
 )
-from epipanel.operators.series import last_known
 from epipanel.sources.session_tables import recreate_and_fill
 
 RATE = "rate"
 
 
-def latest_vaccination_coverage(vacc: DataFrame) -> DataFrame:
-    """First-dose and full coverage of every location (roll-ups included) on
-    the table's latest date, where both measures are reported."""
-    rows = latest_snapshot(vacc).filter(
+def latest_vaccination_coverage(
+    vacc: DataFrame, countries_only: bool = False, formatted: bool = True
+) -> DataFrame:
+    """First-dose and full coverage of every location on the table's latest
+    date, where both measures are reported. Roll-ups such as World are
+    included unless ``countries_only``; ``formatted=False`` returns numbers
+    and dates instead of text."""
+    rows = latest_snapshot(vacc)
+    rows = (drop_rollups(rows) if countries_only else rows).filter(
         F.col("people_vaccinated").isNotNull() & F.col("people_fully_vaccinated").isNotNull()
     )
     rows = drop_exact_copies(rows).withColumn(RATE, pct("people_vaccinated", "population"))
     return rows.orderBy(F.col(RATE).desc_nulls_last(), "location").select(
         "location",
-        format_date_de("date").alias("date1"),
-        num("people_vaccinated").alias("people_with_first_dose"),
-        num("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        format_date_de("date", formatted).alias("date1"),
+        num("people_vaccinated", formatted).alias("people_with_first_dose"),
+        num("people_fully_vaccinated", formatted).alias("people_fully_vaccinated"),
         round_half_away(RATE, 2).alias("first_dose_per_population"),
         round_half_away(pct("people_fully_vaccinated", "population"), 2).alias(
             "fully_vaccinated_per_population"
@@ -49,7 +53,7 @@ def latest_vaccination_coverage(vacc: DataFrame) -> DataFrame:
 
 
 def _latest_country_rates(vacc: DataFrame, continents: Iterable[str] | None = None) -> DataFrame:
-    rows = countries_only(latest_snapshot(vacc))
+    rows = drop_rollups(latest_snapshot(vacc))
     if continents is not None:
         rows = rows.filter(F.col("continent").isin(list(continents)))
     rows = drop_exact_copies(rows.select("continent", "location", "people_vaccinated", "population"))
@@ -101,7 +105,7 @@ def top_vaccinated_table(
 def vaccination_coverage_by_continent(vacc: DataFrame) -> DataFrame:
     """Population-weighted first-dose coverage per continent, from each
     country's latest row that has a first-dose count and a population."""
-    usable = countries_only(vacc).filter(
+    usable = drop_rollups(vacc).filter(
         F.col("people_vaccinated").isNotNull()
         & F.col("population").isNotNull()
         & (F.col("population") != 0)
@@ -125,20 +129,12 @@ def fill_forward_vaccinations(vacc: DataFrame) -> DataFrame:
     rows = drop_exact_copies(
         vacc.select("location", "date", "people_vaccinated", "people_fully_vaccinated")
     )
-    filled = last_known(
-        rows,
-        {
-            "filled_first_dose": "people_vaccinated",
-            "filled_fully": "people_fully_vaccinated",
-            "as_of_date": F.when(F.col("people_vaccinated").isNotNull(), F.col("date")),
-        },
-    )
-    return filled.select(
+    return rows.select(
         "location",
         "date",
-        F.col("filled_first_dose").alias("people_vaccinated"),
-        F.col("filled_fully").alias("people_fully_vaccinated"),
-        "as_of_date",
+        last_known("people_vaccinated").alias("people_vaccinated"),
+        last_known("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        last_known(F.when(F.col("people_vaccinated").isNotNull(), F.col("date"))).alias("as_of_date"),
     )
 
 
@@ -190,7 +186,7 @@ def vaccination_before_fatality(deaths: DataFrame, vacc: DataFrame) -> DataFrame
     per-quarter rows, a few per year per country."""
     quarter = F.trunc("date", "quarter")
     flows = drop_exact_copies(
-        countries_only(deaths).select("location", "date", "new_cases", "new_deaths")
+        drop_rollups(deaths).select("location", "date", "new_cases", "new_deaths")
     ).select(
         "location",
         quarter.alias("quarter_start"),

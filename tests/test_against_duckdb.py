@@ -38,7 +38,7 @@ STATEMENTS = {
         "running_totals_all_locations", "share_of_location_total", "aligned_panel", "latest_deaths_rows",
         "location_population_pairs", "outbreak_peak_locations", "yearly_fatality_by_continent",
         "panel_totals", "largest_daily_counts", "peak_days_per_location", "rows_per_location_by_table",
-        "testing_coverage_days", "weekday_case_pattern")},
+        "testing_coverage_days", "weekday_case_pattern", "income_group_days", "infections_beside_coverage")},
     **{n: getattr(outbreaks, n.upper() + "_SQL") for n in (
         "case_to_death_delay", "gap_free_daily_panel", "outbreak_waves", "income_group_gap", "nowcast_recent_cases")},
     **{n: getattr(feed, n.upper() + "_SQL") for n in (

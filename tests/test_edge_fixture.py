@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import pytest
 
-from epipanel.plans import cases, factors, vaccination
+from epipanel.plans import cases, factors, quality, vaccination
 
 D1, D2 = dt.date(2021, 7, 1), dt.date(2021, 7, 2)
 
@@ -250,3 +250,144 @@ def test_vaccination_before_fatality_carries_coverage_into_later_quarters(spark)
         ("Hora", dt.date(2021, 7, 1), dt.date(2021, 6, 30), 30.0, 20, 2, 10.0),
         ("Hora", dt.date(2021, 10, 1), dt.date(2021, 6, 30), 30.0, 0, 0, None),
     ]
+
+
+def tuples(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_cumulative_check_adds_flows_since_the_last_total(spark):
+    """Made-up series: the second total is missing, the last one is off by one."""
+    days = [dt.date(2021, 7, d) for d in range(1, 5)]
+    rows = [("X", days[0], 10, 10), ("X", days[1], 5, None), ("X", days[2], 1, 16), ("X", days[3], 3, 20)]
+    deaths = spark.createDataFrame(
+        [(loc, day, new, total, None, None) for loc, day, new, total in rows],
+        "location string, date date, new_cases long, total_cases long, new_deaths long, total_deaths long",
+    )
+    assert tuples(cases.cumulative_consistency_check(deaths)) == [("X", days[3], "cases", 20, 19)]
+
+
+def test_country_outcome_profile(panel):
+    assert tuples(cases.country_outcome_profile(panel[1])) == [
+        ("Bora", "Asia", D2, 200, 40, 20.0, 200, D2, D2),
+        ("Cora", "Asia", D2, 360, 100, 27.7778, 400, D1, D1),
+        ("Dora", "Europe", D2, 1000, 1, 0.1, 1000, D1, D1),
+        ("Eora", "Europe", D1, 0, 0, None, 0, D1, None),
+        ("Urua", "Asia", D2, 200, 50, 25.0, 100, D1, D1),
+    ]
+
+
+def test_negative_corrections(panel):
+    assert tuples(cases.negative_corrections(panel[1])) == [("Cora", "Asia", D2, -40, 0, None)]
+
+
+def test_weekly_totals_start_on_monday(panel):
+    monday = dt.date(2021, 6, 28)
+    assert tuples(cases.weekly_location_totals(panel[1])) == [
+        ("Bora", monday, 200, 40, 100, 2),
+        ("Cora", monday, 360, 100, None, 2),
+        ("Dora", monday, 1000, 1, None, 2),
+        ("Eora", monday, 0, 0, None, 1),
+        ("Urua", monday, 200, 50, 400, 2),
+        ("World", monday, 1760, 191, 500, 1),
+    ]
+
+
+def test_vaccination_coverage_by_continent(panel):
+    assert tuples(vaccination.vaccination_coverage_by_continent(panel[2])) == [
+        ("Asia", 3, 2900, 7000, 41.43),
+        ("Europe", 1, 450, 500, 90.0),
+    ]
+
+
+def test_last_reported_values(panel):
+    _, deaths, vacc = panel
+    got = {r[0]: tuple(r)[1:] for r in vaccination.last_reported_values(deaths, vacc).collect()}
+    assert len(got) == 6
+    assert got["Dora"] == (1000, D2, 1, D2, None, None, None, None)
+    assert got["Cora"] == (360, D2, 100, D2, 1600, D2, None, None)
+    assert got["Eora"] == (0, D1, 0, D1, 450, D1, 400, D1)
+
+
+def test_stale_locations(panel):
+    socio, deaths, vacc = panel
+    assert tuples(quality.stale_locations(deaths, vacc, socio)) == [
+        (table, "Eora", D1, 1) for table in ("deaths", "socioeconomics", "vaccinations")
+    ]
+
+
+def test_location_dimension(spark, panel):
+    socio, deaths, _ = panel
+    # A second, made-up population of Urua and a place that only socioeconomics knows.
+    extra = [("Urua", "Asia", D1, 1100), ("Fora", "Africa", D1, 7)]
+    socio = socio.unionByName(
+        spark.createDataFrame(extra, "location string, continent string, date date, population long"),
+        allowMissingColumns=True,
+    )
+    got = {r[0]: tuple(r)[1:] for r in quality.location_dimension(deaths, socio).collect()}
+    assert len(got) == 7
+    assert got["Urua"] == ("Asia", 1000, 2, D1, D2)
+    assert got["World"] == (None, 100000, 1, D2, D2)
+    assert got["Fora"] == ("Africa", None, 1, None, None)
+
+
+def test_reports_are_compared_with_the_panel(spark, panel):
+    """Made-up reports: one day agrees, one differs, one has no panel value."""
+    from epipanel.sources.tables import CASE_REPORTS_SCHEMA
+
+    at = dt.datetime(2021, 7, 3)
+    reports = [
+        (1, "Urua", "North", D1, 60, 30, None, 1, "web", at),
+        (1, "Urua", "North", D1, 60, 30, None, 1, "web", at),
+        (2, "Urua", "South", D1, 40, 0, None, 1, "web", at),
+        (3, "Urua", "North", D2, 100, 20, None, 1, "web", at),
+        (4, "Urua", "North", D2, 95, 20, None, 2, "web", at),
+        (5, "Bora", "West", D1, 5, 0, None, 1, "web", at),
+        (6, "Nowhere", "West", D1, 5, 0, None, 1, "web", at),
+    ]
+    reports = spark.createDataFrame(reports, CASE_REPORTS_SCHEMA)
+    assert tuples(quality.reports_vs_panel_reconciliation(panel[1], reports)) == [
+        ("Bora", D1, None, 5, None, 0),
+        ("Urua", D2, 100, 95, 20, 20),
+    ]
+
+
+def test_factor_correlations(panel):
+    got = {(r.factor, r.outcome): (r.pairs, r.correlation) for r in factors.factor_correlations(*panel).collect()}
+    assert len(got) == 24
+    # First-dose rates are 0.5, 0.4 and 0.4 (Dora reports none).
+    assert got["population_density", "first_dose"] == (3, pytest.approx(-(3**0.5) / 2))
+    assert got["extreme_poverty", "first_dose"] == (3, pytest.approx(-0.5))
+    assert got["life_expectancy", "first_dose"] == (2, pytest.approx(1.0))
+
+
+def test_numbers_and_dates_instead_of_text(panel):
+    socio, deaths, vacc = panel
+    assert as_dict(cases.death_count_ranking(deaths, formatted=False), "location", "total_deaths")["Cora"] == 100
+    assert as_dict(cases.continent_deaths_with_total(deaths, formatted=False), "continent", "total_deaths")["Total"] == 191
+    assert as_dict(cases.continent_summary(deaths, formatted=False), "continent", "total_population")["Asia"] == 7000
+    running = cases.cumulative_cases(deaths, ["Dora"], formatted=False)
+    assert [tuple(r)[2:] for r in running.collect()] == [(D1, 1000, 1000, 1000), (D2, None, 1000, 1000)]
+    assert cases.fatality_timeline(deaths, formatted=False).first().date1 == D1
+    assert as_dict(factors.gdp_cases(*panel, formatted=False), "location", "gdp_per_capita")["Dora"] == 1235.0
+    assert as_dict(factors.handwashing_cases(*panel, formatted=False), "location", "handwashing_facilities")["Dora"] == 7.125
+    latest = vaccination.latest_vaccination_coverage(vacc, formatted=False)
+    assert as_dict(latest, "location", "people_with_first_dose")["Urua"] == 500
+
+
+def test_rollups_can_be_left_out(panel):
+    _, deaths, vacc = panel
+    assert "World" not in as_dict(cases.infection_rate_ranking(deaths, countries_only=True), "location", "location")
+    assert "World" not in as_dict(vaccination.latest_vaccination_coverage(vacc, countries_only=True), "location", "location")
+    everyone = cases.high_fatality_days(deaths, min_pct=10)
+    countries = cases.high_fatality_days(deaths, min_pct=10, countries_only=True)
+    assert everyone.subtract(countries).collect()[0].location == "World"
+    assert cases.high_fatality_day_counts(deaths, min_pct=10, countries_only=True).filter("location = 'World'").isEmpty()
+    # Without World only Cora is left at a poverty level of 10: 360 cases among 4000 people.
+    poverty = factors.poverty_cases(*panel, countries_only=True)
+    assert as_dict(poverty, "extreme_poverty", "total_cases_per_population")[10.0] == 9.0
+
+
+def test_unknown_life_expectancy_can_have_its_own_band(panel):
+    bands = factors.life_expectancy_first_dose(*panel, null_label="Unknown")
+    assert as_dict(bands, "life_expectancy_category", "avg_variable_per_population")["Unknown"] == 40.0

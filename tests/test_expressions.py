@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from epipanel.functions import duckdb_sql as q
 from epipanel.functions.expressions import (
     case_bucket,
-    cast_numeric,
     format_date_de,
+    last_known,
     num,
+    partition_total,
     pct,
     round_half_away,
+    running_sum,
     scale_thousands,
+    trailing_mean,
 )
 
 
@@ -72,14 +75,6 @@ def test_band_null_label(spark):
     assert one(spark, lambda c: case_bucket(c, null_label="Unknown"), None) == "Unknown"
 
 
-def test_cast_numeric_blank_and_bad(spark):
-    df = spark.createDataFrame([(" 12.5 ",), ("",), ("#VALUE!",)], "s string")
-    loose = [r.v for r in df.select(cast_numeric("s", strict=False).alias("v")).collect()]
-    assert loose == [12.5, None, None]
-    with pytest.raises(Exception):
-        df.select(cast_numeric("s").alias("v")).collect()
-
-
 def test_rounding_and_formats_agree_with_duckdb(spark):
     rng = random.Random(7)
     values = [round(rng.uniform(-1e6, 1e6), rng.randint(0, 4)) for _ in range(3000)]
@@ -99,3 +94,40 @@ def test_rounding_and_formats_agree_with_duckdb(spark):
         f"SELECT x, {q.rnd('x', 0)}, {q.rnd('x', 2)}, {q.rnd('x', 4)}, {q.num('x')} FROM t"
     ).fetchall()
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in ref)
+
+
+def test_scans_over_a_location_equal_a_plain_loop(spark):
+    """Made-up daily values with gaps, NULLs, dates before 1970 and a NULL location."""
+    rng = random.Random(7)
+    rows = []
+    for location in ("A", "B", None):
+        for day in sorted(rng.sample(range(200), 80)):
+            rows.append((location, dt.date(1969, 11, 20) + dt.timedelta(days=day), rng.choice([None, rng.randint(-5, 60)])))
+    df = spark.createDataFrame(rows, "location string, date date, v long").select(
+        "location",
+        "date",
+        running_sum("v").alias("running"),
+        partition_total("v").alias("whole"),
+        last_known("v").alias("last"),
+        last_known("v", strictly_before=True).alias("before"),
+        trailing_mean("v", 7).alias("mean"),
+    )
+    got = {(r.location, r.date): tuple(r)[2:] for r in df.collect()}
+    assert len(got) == len(rows)
+    for location, date, _ in rows:
+        known = [(d, v) for place, d, v in rows if place == location and v is not None]
+        so_far = [v for d, v in known if d <= date]
+        earlier = [v for d, v in known if d < date]
+        week = [v for d, v in known if 0 <= (date - d).days < 7]
+        assert got[location, date] == (
+            sum(so_far) if so_far else None,
+            sum(v for _, v in known),
+            so_far[-1] if so_far else None,
+            earlier[-1] if earlier else None,
+            pytest.approx(sum(week) / len(week)) if week else None,
+        )
+
+
+def test_trailing_mean_needs_a_day():
+    with pytest.raises(ValueError):
+        trailing_mean("v", 0)

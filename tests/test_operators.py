@@ -120,11 +120,7 @@ def test_join_composite_key_and_three_way(spark, df):
     assert [tuple(r) for r in R.join_three_way(a, b, c).collect()] == [("x", D(2021, 1, 1), 1, 3, 4)]
 
 
-def test_sorts_keep_nulls_lowest_and_hide_keys(df):
-    asc = [r.new_cases for r in R.sort_rows(df, "new_cases", "location").collect()]
-    assert asc[0] is None
-    desc = [r.new_cases for r in R.sort_rows(df, F.col("new_cases").desc(), "location").collect()]
-    assert desc[-1] is None
+def test_sort_by_hidden_key(df):
     hidden = R.sort_by_hidden_key(df, ["date", "location"], "location")
     assert hidden.columns == ["location"]
     assert [r.location for r in hidden.collect()] == [r[0] for r in sorted(ROWS, key=lambda r: (r[2], r[0]))]
