@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from epipanel.llm.word_hashes import BASE, BASE_INVERSE, Words, hashed_words, mix, powers
 from epipanel.sources.session_tables import work_dir
@@ -75,22 +77,35 @@ def sentence_runs(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def _runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """All runs; ``again`` marks those that occurred earlier in their text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0).to_numpy()
             for first, words in hashed_words(batch.column(1)):
                 hashes, owner, begin, end = sentence_runs(words, min_words)
+                order = np.lexsort((begin, hashes, owner))
+                same = (np.diff(hashes[order]) == 0) & (np.diff(owner[order]) == 0)
+                again = np.zeros(len(hashes), dtype=bool)
+                again[order[1:][same]] = True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner].astype(np.int64)), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
-                    ["run", "doc_id", "begin", "end"],
+                    [
+                        pa.array(hashes.view(np.int64)),
+                        pa.array(ids[first + owner]),
+                        pa.array(begin.astype(np.int32)),
+                        pa.array(end.astype(np.int32)),
+                        pa.array(again),
+                    ],
+                    ["run", "doc_id", "begin", "end", "again"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "run long, doc_id long, begin int, end int")
+    known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    return known.mapInArrow(run, "run long, doc_id long, begin int, end int, again boolean")
 
 
-def _without(text: bytes, begins: list[int], ends: list[int]) -> bytes:
+def _without(text: bytes, cuts: list[dict[str, int]]) -> bytes:
     kept, at = [], 0
-    for begin, end in sorted(zip(begins, ends)):
+    for begin, end in sorted((cut["begin"], cut["end"]) for cut in cuts):
         if begin > at:
             kept.append(text[at:begin])
         at = max(at, end)
@@ -106,33 +121,38 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     words; case, punctuation and spacing don't matter. Repeats within one
     document count too. Every row is kept, with an empty text if all of it
     was repeated; a null text stays null. The other columns are unchanged
-    (a column named ``removed_chars`` is replaced). Lines with a text
+    (a column named ``removed_chars`` is replaced), and rows without a
+    ``doc_id`` stay as they are. Lines with a text
     in a language without full stops are split at line breaks only.
     """
     work_dir(docs.sparkSession)
     docs = docs.drop("removed_chars")
     runs = _runs(docs, min_words)
-    place = F.struct("doc_id", "begin")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = runs.join(repeated.select("run", "first"), "run").filter(place != F.col("first"))
-    cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
-    cuts = cuts.select("doc_id", F.col("cuts.begin").alias("cut_begin"), F.col("cuts.end").alias("cut_end")).checkpoint()
+    repeated = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Written out, so that the join below deals both sides itself and can split
+    # a passage that a large share of the documents have.
+    repeated = repeated.select("run", "first").checkpoint()
+    later = runs.join(repeated, "run").filter("again or doc_id <> first")
+    cuts = later.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("begin", "end")).alias("cuts")).checkpoint()
+
+    names = [*docs.columns, "removed_chars"]
+    text_at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                _without(text.encode(), begins, ends).decode()
-                for text, begins, ends in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "shortened"])
-
-    touched = docs.select("doc_id", "text").join(cuts, "doc_id").mapInArrow(cut, "doc_id long, shortened string")
-    joined = docs.join(touched.withColumnRenamed("doc_id", "touched_id"), F.col("doc_id") == F.col("touched_id"), "left")
-    text = F.coalesce("shortened", "text")
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.length("text") - F.length("shortened"), F.lit(0)).alias("removed_chars"),
-    )
+            *columns, cuts = batch.columns
+            texts = columns[text_at]
+            touched = pc.and_(pc.is_valid(cuts), pc.is_valid(texts))
+            pairs = zip(texts.filter(touched).to_pylist(), cuts.filter(touched).to_pylist())
+            shortened = pa.array([_without(text.encode(), spans).decode() for text, spans in pairs], texts.type)
+            columns[text_at] = pc.replace_with_mask(texts, touched, shortened)
+            removed = pc.subtract(pc.utf8_length(texts), pc.utf8_length(columns[text_at]))
+            yield pa.RecordBatch.from_arrays([*columns, pc.fill_null(removed, 0).cast(pa.int32())], names)
+
+    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").select(*[docs[f"`{c}`"] for c in docs.columns], cuts["cuts"])
+    # Numbered names, as the documents may have a column called like ours.
+    joined = joined.toDF(*map(str, range(len(names))))
+    return joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_chars", IntegerType())]))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,6 +91,19 @@ def test_only_later_passages_are_cut(spark):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_removal_keeps_odd_rows(spark):
+    """Null ids and texts, repeats within one text, and columns named like the operator's own."""
+    passage = " ".join(words(4, 40)) + "."
+    rows = [(None, passage, 1, "a"), (7, f"{passage}\n{passage}", 2, "b"), (8, None, 3, "c"), (9, "", None, None), (10, passage, 5, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts int, run string")
+    found = {r.run: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert len(found) == 5
+    assert found["a"].text == passage and found["a"].cuts == 1
+    assert found["b"].text == passage + "\n" and found["b"].removed_chars == len(passage)
+    assert found["c"].text is None and found["c"].removed_chars == 0
+    assert found["e"].text == ""
+
+
 def test_bucket_lengths_are_the_best_possible():
     draw = np.random.default_rng(2)
     for _ in range(20):
