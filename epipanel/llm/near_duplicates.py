@@ -5,7 +5,8 @@ weighted sampling draws one (shingle, weight level) pair per sample so that
 two documents draw the same pair with a probability equal to their weighted
 Jaccard similarity. Samples are grouped into bands; documents that agree on a
 band are compared exactly, and the pairs that reach the threshold link
-documents into groups.
+documents into groups. Bands that many documents share, because of a long
+template for example, are searched by the documents' rarest shingles instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ BANDS, ROWS = 14, 4
 FEATURE_BITS = 18
 # Buckets up to this size are compared pair by pair; larger ones through a hub.
 SMALL_BUCKET = 8
+# The rest of a bucket gets another hub if the last one matched at least this share.
+HUB_SHARE = 0.125
+# Documents are compared by classes of total weight, each this much (as a logarithm) above the last.
+WEIGHT_STEP = 0.04
 # Each sample's random numbers come from a table of this many draws.
 DRAWS = 1 << 16
 
@@ -188,6 +193,67 @@ def _candidates(members: DataFrame, degree: DataFrame) -> DataFrame:
     return pairs.withColumn("star", F.lit(False)).union(stars.withColumn("star", F.lit(True)))
 
 
+def _rare_shingles(docs: DataFrame, idf, threshold: float) -> DataFrame:
+    """(shingle, doc_id, group_id, rest, weight): each document's rarest
+    shingles. ``weight`` is the document's and ``rest`` what is left of it from
+    this shingle on, in an order that is the same for all documents. Documents
+    as similar as the threshold share one of these shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, groups = (batch.column(i).to_numpy() for i in (0, 1))
+            for first, n, hashes, counts, owner in _bags(batch.column(2)):
+                rarity = idf.value[_features(hashes)]
+                order = np.lexsort((hashes, -rarity, owner))
+                hashes, owner = hashes[order], owner[order]
+                weights = (counts * rarity)[order].astype(np.float64)
+                total = np.bincount(owner, weights, n)
+                before = np.cumsum(weights) - weights
+                rest = total[owner] - before + (np.cumsum(total) - total)[owner]
+                rare = rest >= threshold * total[owner] * (1 - 1e-6)
+                owner = owner[rare]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (hashes[rare].view(np.int64), ids[first + owner], groups[first + owner], rest[rare], total[owner])],
+                    ["shingle", "doc_id", "group_id", "rest", "weight"],
+                )
+
+    return docs.select("doc_id", "group_id", "text").mapInArrow(run, "shingle long, doc_id long, group_id long, rest double, weight double")
+
+
+def _pairs_by_rare_shingles(docs: DataFrame, idf, threshold: float) -> DataFrame:
+    """(src, dst) pairs of different groups that may reach the threshold; none
+    that does is missing.
+
+    Two documents of that similarity have at least ``threshold / (1 +
+    threshold)`` of their summed weights in common, all of it from their first
+    common shingle on. Shingles that only one group has are dropped first, and
+    documents meet by class of weight, so those that share less don't meet.
+    """
+    rare = _rare_shingles(docs, idf, threshold).checkpoint()
+    shared = rare.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).filter("low < high")
+
+    def weight_class(weight):
+        return F.floor(F.log(weight) / WEIGHT_STEP)
+
+    most = F.col("rest") * ((1 + threshold) / threshold * (1 + 1e-6)) - F.col("weight")
+    sized = rare.join(shared.select("shingle"), "shingle").withColumns(
+        {"own": weight_class(F.col("weight")), "lightest": weight_class(F.col("weight") * (threshold * (1 - 1e-6))), "most": most}
+    ).filter("most > 0").withColumn("heaviest", weight_class(F.col("most")))
+    light = sized.filter("heaviest >= own").select(
+        "shingle", F.col("own").alias("light"), F.explode(F.sequence("own", "heaviest")).alias("heavy"),
+        F.col("doc_id").alias("src"), F.col("group_id").alias("src_group"), F.col("weight").alias("src_weight"), F.col("most").alias("src_most"),
+    )
+    heavy = sized.filter("heaviest >= lightest").select(
+        "shingle", F.explode(F.sequence("lightest", F.least("own", "heaviest"))).alias("light"), F.col("own").alias("heavy"),
+        F.col("doc_id").alias("dst"), F.col("group_id").alias("dst_group"), F.col("weight").alias("dst_weight"), F.col("most").alias("dst_most"),
+    )
+    fits = (
+        (light.shingle == heavy.shingle) & (light.light == heavy.light) & (light.heavy == heavy.heavy)
+        & (F.col("src_group") != F.col("dst_group")) & (F.col("src_most") >= F.col("dst_weight")) & (F.col("dst_most") >= F.col("src_weight"))
+    )
+    return light.join(heavy, fits).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -201,8 +267,10 @@ def near_duplicate_groups(
     table gives no rows, and other columns are ignored.
 
     Equal texts are reduced to one representative before anything is
-    compared. Members of a large bucket that don't match its hub form the
-    next round's buckets, until a round finds no further link.
+    compared. Members of a large bucket are compared with its hub, and the
+    rest with further hubs while these match many. That joins large groups of
+    copies cheaply; whatever else is similar among the members of large
+    buckets is then found by their rarest shingles.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -219,16 +287,21 @@ def near_duplicate_groups(
     texts = docs.join(degree, "doc_id", "left_semi").checkpoint()
 
     links = None
+    crowded = members.filter(F.col("size") > SMALL_BUCKET).select("doc_id").distinct().checkpoint()
     members = members.select("doc_id", "bucket")
     while not members.isEmpty():
         candidates = _candidates(members, degree).checkpoint()
         compared = _similar_pairs(candidates.select("src", "dst").distinct(), texts, idf, threshold).checkpoint()
         found = compared.filter("similar").select("src", "dst")
         links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        apart = candidates.filter("star").join(compared.filter("not similar"), ["src", "dst"], "left_semi")
-        members = apart.select(F.col("dst").alias("doc_id"), "bucket").checkpoint()
+        stars = candidates.filter("star").join(compared, ["src", "dst"])
+        useful = stars.groupBy("bucket").agg(F.avg(F.col("similar").cast("int")).alias("share")).filter(F.col("share") >= HUB_SHARE)
+        members = stars.filter("not similar").join(useful, "bucket").select(F.col("dst").alias("doc_id"), "bucket").checkpoint()
+    if links is not None and not crowded.isEmpty():
+        component = connected_components(links)
+        grouped = texts.join(crowded, "doc_id", "left_semi").join(component, F.col("doc_id") == F.col("node"), "left")
+        pairs = _pairs_by_rare_shingles(grouped.withColumn("group_id", F.coalesce("component", "doc_id")), idf, threshold).checkpoint()
+        links = links.union(_similar_pairs(pairs, texts, idf, threshold).filter("similar").select("src", "dst")).checkpoint()
     if links is None:
         grouped = same_text.withColumn("group_id", F.col("first"))
     else:

@@ -56,6 +56,19 @@ def test_groups_equal_brute_force(spark, documents):
     assert near_duplicates.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_copies_among_documents_with_one_template_are_found(spark):
+    """All texts share a long template and are below the threshold; ten have a copy just above it."""
+    template, texts = words(1, 500), {}
+    for i in range(150):
+        own = words(1000 + i, 14)
+        texts[i] = [*template, *own]
+        if i % 15 == 7:
+            texts[1000 + i] = [*template, *own[:-10], *words(2000 + i, 10)]
+    docs = spark.createDataFrame([(i, " ".join(t), "x", 1) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: i % 1000 for i in texts}
+
+
 def test_samples_agree_as_often_as_weighted_sets_overlap():
     draw = np.random.default_rng(1)
     keys = draw.integers(1, 1 << 63, 300, dtype=np.uint64)
