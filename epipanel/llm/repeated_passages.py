@@ -1,12 +1,16 @@
 """Removal of passages that occur in more than one place.
 
-Every run of consecutive sentences that is just long enough is hashed and
-counted over all documents. Sentences covered by a run that occurred earlier
-are cut out, so each passage stays where it comes first.
+A passage may begin and end anywhere, also within a sentence. Of each text's
+short word runs a few are chosen by their content alone, such that every
+passage holds a chosen run and its copies hold the same one. Where chosen runs
+recur, all stretches of the shortest length around them are hashed and
+counted. Words covered by a stretch that occurred earlier are cut out, so each
+passage stays where it comes first.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,97 +23,121 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from epipanel.llm.word_hashes import BASE, BASE_INVERSE, Words, hashed_words, mix, powers
 from epipanel.sources.session_tables import work_dir
 
-# A run counts from this many words on.
+# A passage counts from this many words on.
 MIN_WORDS = 30
 
-NEWLINE = 10
-SPACES = np.zeros(256, dtype=bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
-FULL_STOPS = np.zeros(256, dtype=bool)
-FULL_STOPS[[ord(c) for c in ".!?"]] = True
-
-
-def sentence_starts(words: Words) -> np.ndarray:
-    """Byte positions where sentences begin: each text's start, after a line
-    break, and after white space that follows a full stop, ``!`` or ``?``.
-    Sentences include the white space before the next one, so together they
-    make up the whole text."""
-    data = words.data
-    if not len(data):
-        return np.zeros(0, dtype=np.int64)
-    space = SPACES[data]
-    ended = space.copy()
-    ended[0] = data[0] == NEWLINE
-    ended[1:] &= (data[1:] == NEWLINE) | FULL_STOPS[data[:-1]]
-    filled = words.text_offsets[:-1][np.diff(words.text_offsets) > 0]
-    return np.unique(np.concatenate([filled, np.flatnonzero(ended[:-1]) + 1]))
-
-
-def sentence_runs(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
-    """(hash, text number, first byte, last byte) of the runs: from each
-    sentence the shortest run forwards, and to each sentence the shortest run
-    backwards, that has ``min_words``. Together they cover every repeated
-    stretch of whole sentences of that length. Bytes count from the text's
-    start; sentences without words are skipped over."""
-    starts = sentence_starts(words)
-    first_word = np.searchsorted(words.starts, np.append(starts, len(words.data)))
-    filled = np.diff(first_word) > 0
-    begin = starts[filled]
-    end = np.append(starts, len(words.data))[1:][filled]
-    first_word, last_word = first_word[:-1][filled], first_word[1:][filled]
-    owner = np.searchsorted(words.text_offsets, begin, side="right") - 1
-    text_first, text_last = words.word_offsets[owner], words.word_offsets[owner + 1]
-    at = np.arange(len(begin))
-    forward = np.searchsorted(last_word, first_word + min_words)
-    can = first_word + min_words <= text_last
-    backward = np.searchsorted(first_word, last_word - min_words, side="right") - 1
-    could = last_word - min_words >= text_first
-    runs = np.unique(np.concatenate([at[can] << 32 | forward[can], backward[could] << 32 | at[could]]))
-    first, last = runs >> 32, runs & 0xFFFFFFFF
-    running = np.zeros(len(words.hashes) + 1, dtype=np.uint64)
-    scale = powers(BASE, max(1, len(words.hashes)))
-    np.cumsum(words.hashes * scale[: len(words.hashes)], out=running[1:])
-    inverse = powers(BASE_INVERSE, max(1, len(words.hashes)))
-    a, b = first_word[first], last_word[last]
-    hashes = mix((running[b] - running[a]) * inverse[a] + (b - a).astype(np.uint64))
-    base = words.text_offsets[owner[first]]
-    return hashes, owner[first], begin[first] - base, end[last] - base
-
-
-def _runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """All runs; ``again`` marks those that occurred earlier in their text."""
-
+BEFORE_PASSAGE = re.compile(rb"\s(\S*)\Z")
+AFTER_PASSAGE = re.compile(rb"\S*\s*")
+
+
+def _run_hashes(words: Words, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on, across texts."""
+    n = len(words.hashes)
+    if n < width:
+        return np.zeros(0, dtype=np.uint64)
+    running = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(words.hashes * powers(BASE, n), out=running[1:])
+    return mix((running[width:] - running[:-width]) * powers(BASE_INVERSE, n)[: n - width + 1])
+
+
+def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """The smallest or largest of every ``width`` consecutive values."""
+    span = 1
+    while span * 2 <= width:
+        values = best(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return best(values[:-rest], values[rest:]) if rest else values
+
+
+def chosen_runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, first word) of the chosen runs of half the passage length: those
+    with the smallest hash in any stretch of ``min_words`` within a text."""
+    width = max(1, min_words // 2)
+    reach = min_words - width + 1
+    n = len(words.hashes) - min_words + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    runs = _run_hashes(words, width)
+    lowest = _sliding(runs, reach, np.minimum)
+    owner = np.repeat(np.arange(len(words.word_offsets) - 1), np.diff(words.word_offsets))
+    lowest = np.where(owner[:n] == owner[min_words - 1 :], lowest, 0)
+    edge = np.zeros(reach - 1, dtype=np.uint64)
+    at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), reach, np.maximum) == runs)
+    return runs[at], at
+
+
+def _chosen(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, words in hashed_words(batch.column(1)):
-                hashes, owner, begin, end = sentence_runs(words, min_words)
-                order = np.lexsort((begin, hashes, owner))
-                same = (np.diff(hashes[order]) == 0) & (np.diff(owner[order]) == 0)
-                again = np.zeros(len(hashes), dtype=bool)
-                again[order[1:][same]] = True
+                hashes, at = chosen_runs(words, min_words)
+                owner = np.searchsorted(words.word_offsets, at, side="right") - 1
+                at = (at - words.word_offsets[owner]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array(at)], ["run", "doc_id", "at"])
+
+    return docs.mapInArrow(run, "run long, doc_id long, at int")
+
+
+def _stretches(spotted: DataFrame, min_words: int) -> DataFrame:
+    """All stretches of ``min_words`` that hold one of the text's ``spots``;
+    ``first_at`` is where the same stretch first occurs in its text."""
+    back = min_words - max(1, min_words // 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, spots = batch.column(0).to_numpy(), batch.column(2)
+            for first, words in hashed_words(batch.column(1)):
+                own = spots.slice(first, len(words.word_offsets) - 1)
+                owner = np.repeat(np.arange(len(own)), pc.list_value_length(own).to_numpy())
+                at = own.flatten().to_numpy() + words.word_offsets[owner]
+                # Starts that reach a spot: counted up where they begin and down where they end.
+                change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+                np.add.at(change, np.maximum(at - back, words.word_offsets[owner]), 1)
+                np.add.at(change, at + 1, -1)
+                start = np.flatnonzero(np.cumsum(change) > 0)
+                owner = np.searchsorted(words.word_offsets, start, side="right") - 1
+                whole = start + min_words <= words.word_offsets[owner + 1]
+                start, owner = start[whole], owner[whole]
+                hashes = _run_hashes(words, min_words)[start]
+                start = start - words.word_offsets[owner]
+                order = np.lexsort((start, hashes, owner))
+                hashes, owner, start = hashes[order], owner[order], start[order]
+                new = np.ones(len(start), dtype=bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+                first_at = start[new][np.cumsum(new) - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes.view(np.int64)),
-                        pa.array(ids[first + owner]),
-                        pa.array(begin.astype(np.int32)),
-                        pa.array(end.astype(np.int32)),
-                        pa.array(again),
-                    ],
-                    ["run", "doc_id", "begin", "end", "again"],
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array(start.astype(np.int32)), pa.array(first_at.astype(np.int32))],
+                    ["run", "doc_id", "at", "first_at"],
                 )
 
-    known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return known.mapInArrow(run, "run long, doc_id long, begin int, end int, again boolean")
+    return spotted.mapInArrow(run, "run long, doc_id long, at int, first_at int")
 
 
-def _without(text: bytes, cuts: list[dict[str, int]]) -> bytes:
+def _without(text: str, cuts: list[dict[str, int]]) -> str:
+    """The text without the words in ``cuts`` and the marks and white space
+    that belong to them."""
+    [(_, words)] = hashed_words(pa.array([text]), lower=False)
+    data, n = text.encode(), len(words.starts)
+    change = np.zeros(n + 2, dtype=np.int64)
+    for cut in cuts:
+        change[cut["begin"] + 1] += 1
+        change[cut["end"] + 1] -= 1
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
     kept, at = [], 0
-    for begin, end in sorted((cut["begin"], cut["end"]) for cut in cuts):
-        if begin > at:
-            kept.append(text[at:begin])
-        at = max(at, end)
-    return b"".join([*kept, text[at:]])
+    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        begin, end = 0, len(data)
+        if first:
+            begin = int(words.starts[first])
+            own = BEFORE_PASSAGE.search(data[words.ends[first - 1] : begin])
+            begin -= len(own[1]) if own else 0
+        if last < n:
+            end = int(words.ends[last - 1])
+            end += AFTER_PASSAGE.match(data[end : words.starts[last]]).end()
+        kept.append(data[at : max(at, begin)])
+        at = end
+    return b"".join([*kept, data[at:]]).decode()
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -117,23 +145,28 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     ``text``, plus ``removed_chars``. The first occurrence, by document id
     and position, stays whole.
 
-    A passage is one or more whole sentences with at least ``min_words``
-    words; case, punctuation and spacing don't matter. Repeats within one
-    document count too. Every row is kept, with an empty text if all of it
-    was repeated; a null text stays null. The other columns are unchanged
-    (a column named ``removed_chars`` is replaced), and rows without a
-    ``doc_id`` stay as they are. Lines with a text
-    in a language without full stops are split at line breaks only.
+    A passage is any run of at least ``min_words`` words; case, punctuation
+    and spacing don't matter. Repeats within one document count too. Every row
+    is kept, with an empty text if all of it was repeated; a null text stays
+    null. The other columns are unchanged (a column named ``removed_chars`` is
+    replaced), and rows without a ``doc_id`` stay as they are.
     """
     work_dir(docs.sparkSession)
     docs = docs.drop("removed_chars")
-    runs = _runs(docs, min_words)
+    known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    chosen = _chosen(known, min_words)
+    recurring = chosen.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run").checkpoint()
+    spots = chosen.join(recurring, "run").groupBy("doc_id").agg(F.collect_list("at").alias("spots")).checkpoint()
+    runs = _stretches(known.join(spots, "doc_id").select("doc_id", "text", "spots"), min_words).checkpoint()
     repeated = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     # Written out, so that the join below deals both sides itself and can split
     # a passage that a large share of the documents have.
     repeated = repeated.select("run", "first").checkpoint()
-    later = runs.join(repeated, "run").filter("again or doc_id <> first")
-    cuts = later.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("begin", "end")).alias("cuts")).checkpoint()
+    later = runs.join(repeated, "run").filter("at > first_at or doc_id <> first")
+    # A repeat that overlaps the first occurrence leaves that whole.
+    begin = F.when(F.col("doc_id") == F.col("first"), F.greatest("at", F.col("first_at") + min_words)).otherwise(F.col("at"))
+    span = F.struct(begin.cast("int").alias("begin"), (F.col("at") + min_words).cast("int").alias("end"))
+    cuts = later.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(span).alias("cuts")).checkpoint()
 
     names = [*docs.columns, "removed_chars"]
     text_at = docs.columns.index("text")
@@ -144,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             texts = columns[text_at]
             touched = pc.and_(pc.is_valid(cuts), pc.is_valid(texts))
             pairs = zip(texts.filter(touched).to_pylist(), cuts.filter(touched).to_pylist())
-            shortened = pa.array([_without(text.encode(), spans).decode() for text, spans in pairs], texts.type)
+            shortened = pa.array([_without(text, spans) for text, spans in pairs], texts.type)
             columns[text_at] = pc.replace_with_mask(texts, touched, shortened)
             removed = pc.subtract(pc.utf8_length(texts), pc.utf8_length(columns[text_at]))
             yield pa.RecordBatch.from_arrays([*columns, pc.fill_null(removed, 0).cast(pa.int32())], names)

@@ -104,6 +104,16 @@ def test_only_later_passages_are_cut(spark):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_within_sentences_are_cut(spark):
+    """A repeat that begins and ends in mid-sentence, and one word over and over."""
+    passage = " ".join(words(1, 20)) + ". " + " ".join(words(2, 20))
+    own = [" ".join(words(100 + i, 25)) for i in range(4)]
+    texts = {1: f"{own[0]} {passage} {own[1]}.", 2: f"{own[2]} {passage}, {own[3]}.", 3: "again " * 90}
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert found == {1: texts[1], 2: f"{own[2]} {own[3]}.", 3: "again " * 30}
+
+
 def test_passage_removal_keeps_odd_rows(spark):
     """Null ids and texts, repeats within one text, and columns named like the operator's own."""
     passage = " ".join(words(4, 40)) + "."
