@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from epipanel.sources.session_tables import work_dir
 
 MAX_EXAMPLES = 20_000
-# Statistics are kept for at most this many host endings, the most frequent ones.
-MAX_SUFFIXES = 1000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -110,7 +108,7 @@ def fit_url_model(labelled: DataFrame, limit: int = MAX_EXAMPLES) -> UrlModel:
     endings = (
         rows.filter("half = 0").groupBy(_host_ending(url_host("url")).alias("_ending"))
         .agg(F.count("*").alias("_seen"), ((F.sum("blocked") + base_rate) / (F.count("*") + 1)).alias("_rate"))
-        .orderBy(F.desc("_seen"), "_ending").limit(MAX_SUFFIXES).checkpoint()
+        .checkpoint()
     )
     model = UrlModel(endings, float(base_rate), None)
     examples = rows.filter("half = 1")

@@ -58,6 +58,11 @@ def test_url_parts_and_longest_rule(spark):
     assert {r.url[7:12]: r.verdict for r in url_filter.judge_urls(unseen, labelled, {}).collect()} == {"cheap": "block", "sitez": "allow"}
 
 
+def test_every_labelled_host_ending_counts(spark):
+    labelled = spark.range(3000).selectExpr("concat('http://site', id, '.com/') url", "1 blocked")
+    assert url_filter.fit_url_model(labelled).endings.count() > 1200
+
+
 def vectors(spark):
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(400, 16))
