@@ -1,11 +1,14 @@
 """Removal of passages that occur in more than one place.
 
-A passage may begin and end anywhere, also within a sentence. Of each text's
-short word runs a few are chosen by their content alone, such that every
-passage holds a chosen run and its copies hold the same one. Where chosen runs
-recur, all stretches of the shortest length around them are hashed and
-counted. Words covered by a stretch that occurred earlier are cut out, so each
-passage stays where it comes first.
+Every run of several consecutive sentences is hashed, and equal runs are found
+across all documents. Adjoining runs that occurred earlier make a region. As a
+passage may begin and end in mid-sentence, a region is then extended word by
+word for as long as the text agrees with where it occurred first. Regions long
+enough are cut out, so each passage stays where it comes first.
+
+Sentences end at full stops, marks and line breaks. A longer stretch without
+any is divided at words chosen by their hash, so text without punctuation
+has sentences too, and copies of a passage are divided alike.
 """
 
 from __future__ import annotations
@@ -19,27 +22,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.window import Window
 
 from epipanel.llm.word_hashes import BASE, BASE_INVERSE, Words, hashed_words, mix, powers
 from epipanel.sources.session_tables import work_dir
 
 # A passage counts from this many words on.
 MIN_WORDS = 30
-
+SPAN_SENTENCES = 3
+# In every stretch of this many words at least one sentence begins.
+SENTENCE_WORDS = 10
+# Up to here from its ends a copy of a passage may be divided in another way.
+EDGE_WORDS = 2 * SENTENCE_WORDS
+
+SENTENCE_END = np.zeros(256, dtype=bool)
+SENTENCE_END[list(b".!?\n")] = True
 BEFORE_PASSAGE = re.compile(rb"\s(\S*)\Z")
 AFTER_PASSAGE = re.compile(rb"\S*\s*")
 
 
-def _run_hashes(words: Words, width: int) -> np.ndarray:
-    """Hash of the ``width`` words from each word on, across texts."""
-    n = len(words.hashes)
-    if n < width:
-        return np.zeros(0, dtype=np.uint64)
-    running = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(words.hashes * powers(BASE, n), out=running[1:])
-    return mix((running[width:] - running[:-width]) * powers(BASE_INVERSE, n)[: n - width + 1])
-
-
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     """The smallest or largest of every ``width`` consecutive values."""
     span = 1
@@ -50,83 +51,128 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def chosen_runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, first word) of the chosen runs of half the passage length: those
-    with the smallest hash in any stretch of ``min_words`` within a text."""
-    width = max(1, min_words // 2)
-    reach = min_words - width + 1
-    n = len(words.hashes) - min_words + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    runs = _run_hashes(words, width)
-    lowest = _sliding(runs, reach, np.minimum)
-    owner = np.repeat(np.arange(len(words.word_offsets) - 1), np.diff(words.word_offsets))
-    lowest = np.where(owner[:n] == owner[min_words - 1 :], lowest, 0)
-    edge = np.zeros(reach - 1, dtype=np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), reach, np.maximum) == runs)
-    return runs[at], at
-
-
-def _chosen(docs: DataFrame, min_words: int) -> DataFrame:
+def sentence_starts(words: Words) -> np.ndarray:
+    """The words, in ascending order, at which sentences begin. The first
+    word of every text is one of them."""
+    n = len(words.hashes)
+    begins = np.zeros(n, dtype=bool)
+    begins[words.word_offsets[:-1][np.diff(words.word_offsets) > 0]] = True
+    marks = np.concatenate([[0], np.cumsum(SENTENCE_END[words.data])])
+    begins[1:] |= marks[words.starts[1:]] > marks[words.ends[:-1]]
+    if n < SENTENCE_WORDS:
+        return np.flatnonzero(begins)
+    # The smallest value of any stretch begins a sentence: a real one, else the word with the smallest hash.
+    rank = np.where(begins, np.uint64(0), words.hashes | np.uint64(1))
+    edge = np.zeros(SENTENCE_WORDS - 1, dtype=np.uint64)
+    lowest = np.concatenate([edge, _sliding(rank, SENTENCE_WORDS, np.minimum), edge])
+    return np.flatnonzero(_sliding(lowest, SENTENCE_WORDS, np.maximum) == rank)
+
+
+def sentence_spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word, word after the last) of every run of
+    ``SPAN_SENTENCES`` sentences within a text."""
+    starts = sentence_starts(words)
+    owner = np.searchsorted(words.word_offsets, starts, side="right")
+    last = np.arange(len(starts)) + SPAN_SENTENCES - 1
+    begin = np.flatnonzero(last < len(starts))
+    begin = begin[owner[begin] == owner[last[begin]]]
+    # What follows a text's last sentence is the start of the next text.
+    first, after = starts[begin], np.append(starts, len(words.hashes))[begin + SPAN_SENTENCES]
+    running = np.zeros(len(words.hashes) + 1, dtype=np.uint64)
+    np.cumsum(words.hashes * powers(BASE, len(words.hashes)), out=running[1:])
+    hashes = mix((running[after] - running[first]) * powers(BASE_INVERSE, len(running))[first])
+    return hashes, first, after
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """(run, doc_id, at, size) of all spans; positions count words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, words in hashed_words(batch.column(1)):
-                hashes, at = chosen_runs(words, min_words)
+                hashes, at, after = sentence_spans(words)
                 owner = np.searchsorted(words.word_offsets, at, side="right") - 1
-                at = (at - words.word_offsets[owner]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array(at)], ["run", "doc_id", "at"])
-
-    return docs.mapInArrow(run, "run long, doc_id long, at int")
-
-
-def _stretches(spotted: DataFrame, min_words: int) -> DataFrame:
-    """All stretches of ``min_words`` that hold one of the text's ``spots``;
-    ``first_at`` is where the same stretch first occurs in its text."""
-    back = min_words - max(1, min_words // 2)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, spots = batch.column(0).to_numpy(), batch.column(2)
-            for first, words in hashed_words(batch.column(1)):
-                own = spots.slice(first, len(words.word_offsets) - 1)
-                owner = np.repeat(np.arange(len(own)), pc.list_value_length(own).to_numpy())
-                at = own.flatten().to_numpy() + words.word_offsets[owner]
-                # Starts that reach a spot: counted up where they begin and down where they end.
-                change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                np.add.at(change, np.maximum(at - back, words.word_offsets[owner]), 1)
-                np.add.at(change, at + 1, -1)
-                start = np.flatnonzero(np.cumsum(change) > 0)
-                owner = np.searchsorted(words.word_offsets, start, side="right") - 1
-                whole = start + min_words <= words.word_offsets[owner + 1]
-                start, owner = start[whole], owner[whole]
-                hashes = _run_hashes(words, min_words)[start]
-                start = start - words.word_offsets[owner]
-                order = np.lexsort((start, hashes, owner))
-                hashes, owner, start = hashes[order], owner[order], start[order]
-                new = np.ones(len(start), dtype=bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                first_at = start[new][np.cumsum(new) - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array(start.astype(np.int32)), pa.array(first_at.astype(np.int32))],
-                    ["run", "doc_id", "at", "first_at"],
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array((at - words.word_offsets[owner]).astype(np.int32)), pa.array((after - at).astype(np.int32))],
+                    ["run", "doc_id", "at", "size"],
                 )
 
-    return spotted.mapInArrow(run, "run long, doc_id long, at int, first_at int")
+    return docs.mapInArrow(run, "run long, doc_id long, at int, size int")
 
 
-def _without(text: str, cuts: list[dict[str, int]]) -> str:
-    """The text without the words in ``cuts`` and the marks and white space
+def _repeated_regions(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, begin, end, least, left, right): stretches covered by spans
+    that occurred earlier. ``left`` and ``right`` say where the first and the last
+    span occurred first, and the region must not begin before ``least``."""
+    spans = _spans(docs)
+    where = F.struct("doc_id", "at")
+    firsts = spans.groupBy("run").agg(F.min(where).alias("first"), F.count("*").alias("n")).filter("n > 1").select("run", "first")
+    # Written out, so that the join below deals both sides itself and can split
+    # a run that a large share of the documents have.
+    later = spans.join(firsts.checkpoint(), "run").filter(where != F.col("first"))
+    # A repeat that overlaps the first occurrence leaves that whole.
+    least = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.at") + min_words).otherwise(0)
+    placed = later.select(
+        "doc_id", F.greatest("at", least).alias("begin"), (F.col("at") + F.col("size")).alias("end"), least.alias("least"),
+        F.col("first").alias("left"), F.struct(F.col("first.doc_id"), (F.col("first.at") + F.col("size")).alias("at")).alias("right"),
+    ).filter("begin < end")
+    # A document's spans, so no window is longer than a text.
+    order = Window.partitionBy("doc_id").orderBy("begin", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = placed.withColumn("apart", (F.coalesce(reached, F.lit(-1)) < F.col("begin")).cast("int"))
+    numbered = marked.withColumn("region", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc_id", "region").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.min_by("least", "begin").alias("least"),
+        F.min_by("left", "begin").alias("left"), F.max_by("right", "end").alias("right"),
+    ).drop("region")
+
+
+def _beside(words: Words, text: int, at: int, leading: bool) -> np.ndarray:
+    """Hashes of the words that lead up to a position, nearest first, or
+    follow from it on."""
+    low, high = words.word_offsets[text], words.word_offsets[text + 1]
+    at = min(low + at, high)
+    near = words.hashes[max(low, at - EDGE_WORDS) : at][::-1] if leading else words.hashes[at : min(high, at + EDGE_WORDS)]
+    return near.astype(np.uint32).view(np.int32)
+
+
+def _agreeing(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words agree from the start."""
+    n = min(len(one), len(other))
+    differs = np.flatnonzero(one[:n] != other[:n])
+    return int(differs[0]) if len(differs) else n
+
+
+def passages(edges: list[dict], words: Words, min_words: int) -> list[tuple[int, int]]:
+    """(begin, end) of a text's repeated passages. Each region has two edges,
+    with the words beside it where it occurred first."""
+    stretches = []
+    for edge in edges:
+        begin, end, leading = edge["begin"], edge["end"], edge["leading"]
+        own = _beside(words, 0, begin if leading else end, leading)
+        more = _agreeing(own, np.array(edge["beside"], np.int32))
+        stretches.append((max(begin - more, min(begin, edge["least"])), end) if leading else (begin, end + more))
+    joined: list[tuple[int, int]] = []
+    for begin, end in sorted(stretches):
+        if joined and begin <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((begin, end))
+    return [(begin, end) for begin, end in joined if end - begin >= min_words]
+
+
+def _without(text: str, edges: list[dict], min_words: int) -> str:
+    """The text without its repeated passages and the marks and white space
     that belong to them."""
+    [(_, words)] = hashed_words(pa.array([text]))
+    cuts = passages(edges, words, min_words)
+    if not cuts:
+        return text
     [(_, words)] = hashed_words(pa.array([text]), lower=False)
     data, n = text.encode(), len(words.starts)
-    change = np.zeros(n + 2, dtype=np.int64)
-    for cut in cuts:
-        change[cut["begin"] + 1] += 1
-        change[cut["end"] + 1] -= 1
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
     kept, at = [], 0
-    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+    for first, last in cuts:
         begin, end = 0, len(data)
         if first:
             begin = int(words.starts[first])
@@ -145,8 +191,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     ``text``, plus ``removed_chars``. The first occurrence, by document id
     and position, stays whole.
 
-    A passage is any run of at least ``min_words`` words; case, punctuation
-    and spacing don't matter. Repeats within one document count too. Every row
+    A passage is a stretch of at least ``min_words`` words, each in a run of
+    three sentences that occurred earlier or next to one and equal to what
+    stood there. Case, punctuation and spacing within sentences don't matter.
+    Repeats within one document count too. Every row
     is kept, with an empty text if all of it was repeated; a null text stays
     null. The other columns are unchanged (a column named ``removed_chars`` is
     replaced), and rows without a ``doc_id`` stay as they are.
@@ -154,38 +202,51 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     work_dir(docs.sparkSession)
     docs = docs.drop("removed_chars")
     known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    chosen = _chosen(known, min_words)
-    recurring = chosen.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run").checkpoint()
-    spots = chosen.join(recurring, "run").groupBy("doc_id").agg(F.collect_list("at").alias("spots")).checkpoint()
-    runs = _stretches(known.join(spots, "doc_id").select("doc_id", "text", "spots"), min_words).checkpoint()
-    repeated = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    # Written out, so that the join below deals both sides itself and can split
-    # a passage that a large share of the documents have.
-    repeated = repeated.select("run", "first").checkpoint()
-    later = runs.join(repeated, "run").filter("at > first_at or doc_id <> first")
-    # A repeat that overlaps the first occurrence leaves that whole.
-    begin = F.when(F.col("doc_id") == F.col("first"), F.greatest("at", F.col("first_at") + min_words)).otherwise(F.col("at"))
-    span = F.struct(begin.cast("int").alias("begin"), (F.col("at") + min_words).cast("int").alias("end"))
-    cuts = later.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(span).alias("cuts")).checkpoint()
+    regions = _repeated_regions(known, min_words).checkpoint()
+    sides = F.array(*(F.struct(F.lit(side == "left").alias("leading"), F.col(side).alias("first")) for side in ("left", "right")))
+    edges = regions.select("doc_id", "begin", "end", "least", F.inline(sides))
+    places = edges.select("first", "leading").distinct().groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "leading")).alias("places"))
 
     names = [*docs.columns, "removed_chars"]
-    text_at = docs.columns.index("text")
+    text_at, id_at = docs.columns.index("text"), docs.columns.index("doc_id")
+
+    def with_notes(notes: DataFrame, column: str) -> DataFrame:
+        """The documents and what is noted about them. The plan is the same
+        for all notes up to the join, so Spark shuffles the texts once."""
+        notes = notes.select(F.col("doc_id").alias("noted_id"), F.col(column).alias("noted"))
+        joined = docs.join(notes, docs["doc_id"] == notes["noted_id"], "left").drop("noted_id")
+        # Numbered names, as the documents may have a column called like ours.
+        return joined.toDF(*map(str, range(len(names))))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(len(names) - 1)))
+            ids, noted = batch.column(id_at).cast(pa.int64()).to_pylist(), batch.column(len(names) - 1).to_pylist()
+            for first, words in hashed_words(batch.column(text_at)):
+                found = [
+                    (ids[first + i], place["at"], place["leading"], _beside(words, i, place["at"], place["leading"]))
+                    for i in range(len(words.word_offsets) - 1) for place in noted[first + i]
+                ]
+                kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["doc_id", "at", "leading", "beside"])
+
+    around = with_notes(places, "places").mapInArrow(look_up, "doc_id long, at int, leading boolean, beside array<int>")
+    around = around.select(F.struct("doc_id", "at").alias("first"), "leading", "beside")
+    edge = F.struct("begin", "end", "least", "leading", "beside")
+    cuts = edges.join(around, ["first", "leading"]).groupBy("doc_id").agg(F.collect_list(edge).alias("edges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, cuts = batch.columns
+            *columns, noted = batch.columns
             texts = columns[text_at]
-            touched = pc.and_(pc.is_valid(cuts), pc.is_valid(texts))
-            pairs = zip(texts.filter(touched).to_pylist(), cuts.filter(touched).to_pylist())
-            shortened = pa.array([_without(text, spans) for text, spans in pairs], texts.type)
+            touched = pc.and_(pc.is_valid(noted), pc.is_valid(texts))
+            pairs = zip(texts.filter(touched).to_pylist(), noted.filter(touched).to_pylist())
+            shortened = pa.array([_without(text, edges, min_words) for text, edges in pairs], texts.type)
             columns[text_at] = pc.replace_with_mask(texts, touched, shortened)
             removed = pc.subtract(pc.utf8_length(texts), pc.utf8_length(columns[text_at]))
             yield pa.RecordBatch.from_arrays([*columns, pc.fill_null(removed, 0).cast(pa.int32())], names)
 
-    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").select(*[docs[f"`{c}`"] for c in docs.columns], cuts["cuts"])
-    # Numbered names, as the documents may have a column called like ours.
-    joined = joined.toDF(*map(str, range(len(names))))
-    return joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_chars", IntegerType())]))
+    return with_notes(cuts, "edges").mapInArrow(cut, StructType([*docs.schema, StructField("removed_chars", IntegerType())]))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

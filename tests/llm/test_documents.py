@@ -114,6 +114,38 @@ def test_passages_within_sentences_are_cut(spark):
     assert found == {1: texts[1], 2: f"{own[2]} {own[3]}.", 3: "again " * 30}
 
 
+def without_earlier_stretches(texts: dict[int, list[str]], size: int) -> dict[int, list[str]]:
+    """The words left when all stretches of ``size`` words that occurred earlier are cut."""
+    seen, left = set(), {}
+    for i in sorted(texts):
+        own, covered = texts[i], set()
+        for at in range(len(own) - size + 1):
+            stretch = tuple(word.strip(".") for word in own[at : at + size])
+            if stretch in seen:
+                covered.update(range(at, at + size))
+            seen.add(stretch)
+        left[i] = [word for at, word in enumerate(own) if at not in covered]
+    return left
+
+
+def test_cuts_equal_a_search_for_all_earlier_stretches(spark):
+    """Passages of 51 to 90 words, with and without full stops, anywhere in other texts."""
+    draw, texts = random.Random(11), {}
+
+    def prose(seed: int, n: int) -> list[str]:
+        return [word + "." * (draw.random() < 0.09) for word in words(seed, n)]
+
+    shared = [prose(5000 + i, draw.randint(51, 90)) for i in range(6)] + [words(6000 + i, 60) for i in range(3)]
+    for i in range(150):
+        own = prose(10 * i, draw.randint(1, 90))
+        for k, passage in enumerate(draw.sample(shared, draw.choice([0, 0, 1, 2, 3])), 1):
+            own += passage + prose(10 * i + k, draw.randint(1, 60))
+        texts[i] = own
+    docs = spark.createDataFrame([(i, " ".join(t), "x", 1) for i, t in texts.items()], SCHEMA).repartition(5)
+    found = {r.doc_id: r.text.replace(".", "").split() for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert found == {i: " ".join(t).replace(".", "").split() for i, t in without_earlier_stretches(texts, 30).items()}
+
+
 def test_passage_removal_keeps_odd_rows(spark):
     """Null ids and texts, repeats within one text, and columns named like the operator's own."""
     passage = " ".join(words(4, 40)) + "."
