@@ -85,7 +85,8 @@ def sentence_spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _spans(docs: DataFrame) -> DataFrame:
-    """(run, doc_id, at, size) of all spans; positions count words."""
+    """(run, doc_id, at, size, back) of all spans; positions count words, and
+    ``back`` is how far back the text had the same run for the first time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,29 +94,34 @@ def _spans(docs: DataFrame) -> DataFrame:
             for first, words in hashed_words(batch.column(1)):
                 hashes, at, after = sentence_spans(words)
                 owner = np.searchsorted(words.word_offsets, at, side="right") - 1
+                order = np.lexsort((at, hashes, owner))
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (np.diff(owner[order]) != 0) | (np.diff(hashes[order]) != 0)
+                back = np.empty(len(order), dtype=np.int64)
+                back[order] = at[order] - at[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                numbers = (at - words.word_offsets[owner], after - at, back)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), pa.array((at - words.word_offsets[owner]).astype(np.int32)), pa.array((after - at).astype(np.int32))],
-                    ["run", "doc_id", "at", "size"],
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + owner]), *(pa.array(n.astype(np.int32)) for n in numbers)],
+                    ["run", "doc_id", "at", "size", "back"],
                 )
 
-    return docs.mapInArrow(run, "run long, doc_id long, at int, size int")
+    return docs.mapInArrow(run, "run long, doc_id long, at int, size int, back int")
 
 
 def _repeated_regions(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, begin, end, least, left, right): stretches covered by spans
-    that occurred earlier. ``left`` and ``right`` say where the first and the last
-    span occurred first, and the region must not begin before ``least``."""
+    that occurred earlier. ``left`` and ``right`` are the first and the last
+    span with the document that had it first; the region must not begin before ``least``."""
     spans = _spans(docs)
-    where = F.struct("doc_id", "at")
-    firsts = spans.groupBy("run").agg(F.min(where).alias("first"), F.count("*").alias("n")).filter("n > 1").select("run", "first")
+    firsts = spans.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").select("run", "first_id")
     # Written out, so that the join below deals both sides itself and can split
     # a run that a large share of the documents have.
-    later = spans.join(firsts.checkpoint(), "run").filter(where != F.col("first"))
+    later = spans.join(firsts.checkpoint(), "run").filter("doc_id <> first_id or back > 0")
     # A repeat that overlaps the first occurrence leaves that whole.
-    least = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.at") + min_words).otherwise(0)
+    least = F.when(F.col("doc_id") == F.col("first_id"), F.col("at") - F.col("back") + min_words).otherwise(0)
+    first = F.struct(F.col("first_id").alias("doc_id"), "run")
     placed = later.select(
-        "doc_id", F.greatest("at", least).alias("begin"), (F.col("at") + F.col("size")).alias("end"), least.alias("least"),
-        F.col("first").alias("left"), F.struct(F.col("first.doc_id"), (F.col("first.at") + F.col("size")).alias("at")).alias("right"),
+        "doc_id", F.greatest("at", least).alias("begin"), (F.col("at") + F.col("size")).alias("end"), least.alias("least"), first.alias("first")
     ).filter("begin < end")
     # A document's spans, so no window is longer than a text.
     order = Window.partitionBy("doc_id").orderBy("begin", "end")
@@ -124,7 +130,7 @@ def _repeated_regions(docs: DataFrame, min_words: int) -> DataFrame:
     numbered = marked.withColumn("region", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("doc_id", "region").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"), F.min_by("least", "begin").alias("least"),
-        F.min_by("left", "begin").alias("left"), F.max_by("right", "end").alias("right"),
+        F.min_by("first", "begin").alias("left"), F.max_by("first", "end").alias("right"),
     ).drop("region")
 
 
@@ -132,7 +138,7 @@ def _beside(words: Words, text: int, at: int, leading: bool) -> np.ndarray:
     """Hashes of the words that lead up to a position, nearest first, or
     follow from it on."""
     low, high = words.word_offsets[text], words.word_offsets[text + 1]
-    at = min(low + at, high)
+    at = min(at, high)
     near = words.hashes[max(low, at - EDGE_WORDS) : at][::-1] if leading else words.hashes[at : min(high, at + EDGE_WORDS)]
     return near.astype(np.uint32).view(np.int32)
 
@@ -205,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     regions = _repeated_regions(known, min_words).checkpoint()
     sides = F.array(*(F.struct(F.lit(side == "left").alias("leading"), F.col(side).alias("first")) for side in ("left", "right")))
     edges = regions.select("doc_id", "begin", "end", "least", F.inline(sides))
-    places = edges.select("first", "leading").distinct().groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "leading")).alias("places"))
+    places = edges.select("first", "leading").distinct().groupBy("first.doc_id").agg(F.collect_list(F.struct("first.run", "leading")).alias("places"))
 
     names = [*docs.columns, "removed_chars"]
     text_at, id_at = docs.columns.index("text"), docs.columns.index("doc_id")
@@ -223,15 +229,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             batch = batch.filter(pc.is_valid(batch.column(len(names) - 1)))
             ids, noted = batch.column(id_at).cast(pa.int64()).to_pylist(), batch.column(len(names) - 1).to_pylist()
             for first, words in hashed_words(batch.column(text_at)):
-                found = [
-                    (ids[first + i], place["at"], place["leading"], _beside(words, i, place["at"], place["leading"]))
-                    for i in range(len(words.word_offsets) - 1) for place in noted[first + i]
-                ]
-                kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["doc_id", "at", "leading", "beside"])
-
-    around = with_notes(places, "places").mapInArrow(look_up, "doc_id long, at int, leading boolean, beside array<int>")
-    around = around.select(F.struct("doc_id", "at").alias("first"), "leading", "beside")
+                hashes, at, after = sentence_spans(words)
+                found = []
+                for i, (low, high) in enumerate(np.searchsorted(at, np.stack([words.word_offsets[:-1], words.word_offsets[1:]], axis=1))):
+                    where = dict(zip(hashes[low:high][::-1].view(np.int64).tolist(), range(high - 1, low - 1, -1)))
+                    for place in noted[first + i]:
+                        span, leading = where[place["run"]], place["leading"]
+                        found.append((ids[first + i], place["run"], leading, _beside(words, i, at[span] if leading else after[span], leading)))
+                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["doc_id", "run", "leading", "beside"])
+
+    around = with_notes(places, "places").mapInArrow(look_up, "doc_id long, run long, leading boolean, beside array<int>")
+    around = around.select(F.struct("doc_id", "run").alias("first"), "leading", "beside")
     edge = F.struct("begin", "end", "least", "leading", "beside")
     cuts = edges.join(around, ["first", "leading"]).groupBy("doc_id").agg(F.collect_list(edge).alias("edges"))
 
