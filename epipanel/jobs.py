@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import approx, cases, factors, outbreaks, quality, steps, vaccination
+from epipanel.plans import approx, cases, factors, outbreaks, peers, quality, steps, trends, vaccination
 from epipanel.sources import feed, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -100,7 +100,15 @@ outbreak_waves = over_tables(outbreaks.outbreak_waves, tables.deaths)
 income_group_gap = over_tables(outbreaks.income_group_gap, tables.deaths, tables.vaccinations)
 nowcast_recent_cases = over_tables(outbreaks.nowcast_recent_cases, tables.case_reports)
 
+growth_phases = over_tables(trends.growth_phases, tables.deaths)
+effective_reproduction_number = over_tables(trends.effective_reproduction_number, tables.deaths)
+weekday_adjusted_cases = over_tables(trends.weekday_adjusted_cases, tables.deaths)
+excess_reporting_days = over_tables(trends.excess_reporting_days, tables.deaths)
+peer_country_comparison = over_tables(peers.peer_country_comparison, tables.socioeconomics, tables.deaths)
+
 # Data quality
+rollup_reconciliation = over_tables(quality.rollup_reconciliation, tables.deaths)
+revision_error_by_horizon = over_tables(quality.revision_error_by_horizon, tables.wide_feed)
 stale_locations = over_tables(quality.stale_locations, tables.deaths, tables.vaccinations, tables.socioeconomics)
 validate_panel_keys = over_tables(quality.validate_panel_keys, tables.deaths, tables.vaccinations, tables.socioeconomics)
 location_dimension = over_tables(quality.location_dimension, tables.deaths, tables.socioeconomics)

@@ -8,11 +8,16 @@ disagrees with its regional reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.operators.relational import drop_exact_copies, latest_date, union_all
+from epipanel.functions.expressions import pct
+from epipanel.operators.relational import drop_exact_copies, drop_rollups, latest_date, union_all
 from epipanel.operators.reports import daily_flows
+from epipanel.sources.feed import FEED_VALUE_HISTORY_SQL, feed_value_history
+from epipanel.sources.session_tables import work_dir
+
+HORIZON_DAYS = (1, 7, 28)
 
 
 def stale_locations(deaths: DataFrame, vacc: DataFrame, socio: DataFrame) -> DataFrame:
@@ -143,6 +148,58 @@ def region_revision_latency(reports: DataFrame) -> DataFrame:
     )
 
 
+def rollup_reconciliation(deaths: DataFrame) -> DataFrame:
+    """The days on which the World's or a continent's own row disagrees with
+    the sum of its countries. A missing row or sum disagrees with any number."""
+    rows = drop_exact_copies(deaths.select("location", "continent", "date", "new_cases", "new_deaths"))
+    countries = drop_rollups(rows)
+    # One sum per continent and one over all of them, from a single pass.
+    sums = countries.groupingSets([["date", "continent"], ["date"]], "date", "continent").agg(
+        F.coalesce("continent", F.lit("World")).alias("location"), F.count("*").alias("countries"),
+        F.sum("new_cases").alias("summed_cases"), F.sum("new_deaths").alias("summed_deaths"),
+    ).drop("continent")
+    reported = rows.filter("continent IS NULL").select(
+        "location", "date", F.col("new_cases").alias("reported_cases"), F.col("new_deaths").alias("reported_deaths")
+    )
+    continents = countries.select(F.col("continent").alias("location")).distinct()
+    known = reported.join(continents, "location", "left_semi").union(reported.filter("location = 'World'"))
+    both = known.join(sums.join(known.select("location").distinct(), "location", "left_semi"), ["location", "date"], "full")
+    return both.filter("NOT (reported_cases <=> summed_cases AND reported_deaths <=> summed_deaths)").select(
+        "location", "date", F.coalesce("countries", F.lit(0)).alias("countries"),
+        "reported_cases", "summed_cases", "reported_deaths", "summed_deaths",
+    )
+
+
+def revision_error_by_horizon(wide: DataFrame) -> DataFrame:
+    """How far the figures published 1, 7 and 28 days after a date were from
+    their final values, per location and measure.
+
+    The versions of a figure are merged into its final value and those known at
+    each horizon in one aggregation, so nothing is joined. Dates whose
+    horizon lies after the last delivery, or without a final value, don't count."""
+    work_dir(wide.sparkSession)
+    versions = feed_value_history(wide).checkpoint()
+    value = F.struct("version", "value")
+
+    def cut_off(days: int) -> Column:
+        return F.date_add("date", days + 1).cast("timestamp")
+
+    figures = versions.groupBy("location", "measure", "date").agg(
+        F.max(value)["value"].alias("final"),
+        *[F.max(F.when(F.col("valid_from") < cut_off(days), value))["value"].alias(f"after_{days}") for days in HORIZON_DAYS],
+    ).filter("final IS NOT NULL")
+    horizons = F.array(*[
+        F.struct(F.lit(days).alias("horizon"), F.col(f"after_{days}").alias("published"), cut_off(days).alias("cut_off")) for days in HORIZON_DAYS
+    ])
+    counted = figures.select("location", "measure", "final", F.inline(horizons)).filter(F.col("cut_off") <= latest_date(versions, "valid_from"))
+    error = F.col("published") - F.col("final")
+    size = F.sum(F.when(F.col("published").isNotNull(), F.abs("final")))
+    return counted.groupBy("location", "measure", "horizon").agg(
+        F.count("*").alias("dates"), F.count_if(F.col("published").isNull()).alias("missing"), F.count_if(error != 0).alias("revised"),
+        pct(F.sum(error), size).alias("bias_percentage"), pct(F.sum(F.abs(error)), size).alias("error_percentage"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
@@ -203,3 +260,28 @@ SELECT location, region, count(*) AS days, count(hours) AS revised_days, min(hou
        quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.9) AS p90_hours, max(hours) AS max_hours
 FROM h GROUP BY location, region
 """
+
+ROLLUP_RECONCILIATION_SQL = """
+WITH d AS (SELECT DISTINCT location, continent, date, new_cases, new_deaths FROM deaths),
+m AS (SELECT continent AS location, date, new_cases, new_deaths FROM d WHERE continent IS NOT NULL
+      UNION ALL SELECT 'World', date, new_cases, new_deaths FROM d WHERE continent IS NOT NULL),
+s AS (SELECT location, date, count(*) AS n, CAST(sum(new_cases) AS BIGINT) AS c, CAST(sum(new_deaths) AS BIGINT) AS k FROM m GROUP BY location, date),
+r AS (SELECT location, date, new_cases AS c, new_deaths AS k FROM d
+      WHERE continent IS NULL AND (location = 'World' OR location IN (SELECT continent FROM d WHERE continent IS NOT NULL)))
+SELECT location, date, coalesce(n, 0) AS countries, r.c AS reported_cases, s.c AS summed_cases, r.k AS reported_deaths, s.k AS summed_deaths
+FROM r FULL JOIN (SELECT * FROM s WHERE location IN (SELECT location FROM r)) s USING (location, date)
+WHERE r.c IS DISTINCT FROM s.c OR r.k IS DISTINCT FROM s.k
+"""
+
+REVISION_ERROR_BY_HORIZON_SQL = f"""
+WITH v AS MATERIALIZED ({FEED_VALUE_HISTORY_SQL}),
+f AS (SELECT location, measure, date, value AS final FROM v WHERE valid_to IS NULL AND value IS NOT NULL),
+q AS (SELECT f.*, h AS horizon, CAST(date + h + 1 AS TIMESTAMP) AS cut_off FROM f, (VALUES (1), (7), (28)) t(h)),
+k AS (SELECT q.*, v.value AS published FROM q LEFT JOIN v ON v.location = q.location AND v.measure = q.measure AND v.date = q.date
+        AND v.valid_from < cut_off AND (v.valid_to >= cut_off OR v.valid_to IS NULL)
+      WHERE cut_off <= (SELECT max(valid_from) FROM v))
+SELECT location, measure, horizon, count(*) AS dates, count(*) - count(published) AS missing, count(*) FILTER (WHERE published <> final) AS revised,
+       1e2 * sum(published - final) / nullif(sum(abs(final)) FILTER (WHERE published IS NOT NULL), 0) AS bias_percentage,
+       1e2 * sum(abs(published - final)) / nullif(sum(abs(final)) FILTER (WHERE published IS NOT NULL), 0) AS error_percentage
+FROM k GROUP BY location, measure, horizon
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from epipanel import jobs
-from epipanel.plans import cases, factors, outbreaks, quality, steps, vaccination
+from epipanel.plans import cases, factors, outbreaks, peers, quality, steps, trends, vaccination
 from epipanel.sources import feed
 from epipanel.streaming import reports
 
@@ -33,7 +33,10 @@ STATEMENTS = {
         "continent_age_vs_cases", "latest_factor_snapshot", "factor_correlations")},
     **{n: getattr(quality, n.upper() + "_SQL") for n in (
         "stale_locations", "validate_panel_keys", "location_dimension", "reports_vs_panel_reconciliation",
-        "region_revision_latency")},
+        "region_revision_latency", "rollup_reconciliation", "revision_error_by_horizon")},
+    **{n: getattr(trends, n.upper() + "_SQL") for n in (
+        "effective_reproduction_number", "weekday_adjusted_cases", "excess_reporting_days")},
+    "peer_country_comparison": peers.PEER_COUNTRY_COMPARISON_SQL,
     **{n: getattr(steps, n.upper() + "_SQL") for n in (
         "running_totals_all_locations", "share_of_location_total", "aligned_panel", "latest_deaths_rows",
         "location_population_pairs", "outbreak_peak_locations", "yearly_fatality_by_continent",
