@@ -102,3 +102,34 @@ def test_near_vectors_equal_brute_force(spark):
     assert [found[i].component_id for i in range(400)] == label.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(400, 407))
     assert near_vectors.near_vector_groups(df.limit(0)).count() == 0
+
+
+def test_links_of_many_lists_and_blocks_equal_brute_force(spark, monkeypatch):
+    """Random vectors with pairs just above and below the threshold, a crowd
+    larger than a block, and a second length of vector."""
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 64)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 128)
+    draw = np.random.default_rng(8)
+
+    def beside(vectors: np.ndarray, cosine: float) -> np.ndarray:
+        other = draw.normal(size=vectors.shape)
+        other -= (other * vectors).sum(axis=1, keepdims=True) * vectors
+        return cosine * vectors + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+
+    single = draw.normal(size=(2600, 32))
+    single /= np.linalg.norm(single, axis=1, keepdims=True)
+    crowd = np.repeat(single[:1], 400, axis=0) + draw.normal(0, 0.02, (400, 32))
+    wide = np.concatenate([single, beside(single[100:900], 0.905), beside(single[900:1000], 0.895), crowd])
+    short = draw.normal(size=(60, 3))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(wide)] + [(10_000 + i, v.tolist(), 1) for i, v in enumerate(short)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell int").repartition(6)
+    found = {r.vec_id: r for r in near_vectors.near_vector_groups(df).collect()}
+    links = {}
+    for first, vectors in ((0, wide), (10_000, short)):
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        near = units @ units.T >= 0.9
+        links |= {first + i: int(row.sum()) - 1 for i, row in enumerate(near)}
+    right = sum(found[i].n_links == n for i, n in links.items())
+    assert right >= 0.998 * len(links)
+    assert all(found[i].n_links <= n for i, n in links.items())
+    assert sum(r.n_links for r in found.values()) >= 0.999 * sum(links.values())
