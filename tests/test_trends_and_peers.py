@@ -57,11 +57,11 @@ def test_equally_good_cuttings_take_the_longest_last_phase():
 
 def test_growth_phases_of_a_made_up_epidemic(spark):
     weekly = [100 * 2**week for week in range(8)] + [100 * 2**7 // 2**week for week in range(1, 8)]
-    # Starts on a Wednesday, so the first days are no whole week; one week is missing at the end.
+    # The first days and the last are no whole week. The peak fits both phases and goes to the last.
     days = [9] * 5 + [n for cases in weekly for n in (cases, 0, 0, 0, 0, 0, 0)] + [5]
     got = trends.growth_phases(daily(spark, {"Ora": days, "Pia": [1] * 20}, MONDAY - dt.timedelta(days=5))).collect()
     assert [(r.location, r.phase, r.start_week, r.end_week) for r in got] == [
-        ("Ora", 1, MONDAY, MONDAY + dt.timedelta(weeks=7)), ("Ora", 2, MONDAY + dt.timedelta(weeks=8), MONDAY + dt.timedelta(weeks=14))
+        ("Ora", 1, MONDAY, MONDAY + dt.timedelta(weeks=6)), ("Ora", 2, MONDAY + dt.timedelta(weeks=7), MONDAY + dt.timedelta(weeks=14))
     ]
     assert got[0].weekly_growth == pytest.approx(math.log(2), abs=0.01) and got[1].weekly_growth == pytest.approx(-math.log(2), abs=0.01)
 
