@@ -4,8 +4,11 @@ made up for the tests."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from epipanel.llm import near_vectors, page_text, top_vectors, url_filter
 
@@ -26,6 +29,30 @@ def test_article_text_is_kept_whole(spark):
     assert page_text.main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post category-social'>{}</article>",
+    "<article class='post comments-open'>{}</article>",
+    "<div class='has-sidebar'><article>{}</article></div>",
+    "<main class='content-with-sidebar'>{}</main>",
+    "<form id=all><main>{}</main><p>Your mail</p></form>",
+    "<article>{}<p class='advert'>Buy</p><p class=cookie-notice>We use cookies<ul><li class='ad-slot'>Buy</ul></article>",
+    "<div id='comments-section'><article>First!</article></div><article>{}</article><div class='related-posts'><article>More</article></div>",
+])
+def test_names_of_elements_tell_furniture_from_articles(page):
+    text = "<p>One <span class='ad'>buy <span>now</span></span>two.<p>Three<span class='advert'>"
+    blocks = page_text.page_blocks(page.format(text) + "<p>after</p>")
+    assert [text for zone, text in blocks if zone == page_text.ARTICLE] == ["One two.", "Three"]
+
+
+def test_pages_without_article_elements_keep_their_words(spark, sf_dir):
+    """The main text hardly changes if only repetition tells it from menus."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    plain = pages.withColumn("html", F.regexp_replace("html", "(</?)article", "$1div"))
+    whole, found = ({r.page_id: r.text.split() for r in page_text.main_text(df).collect()} for df in (pages, plain))
+    kept = sum((Counter(whole[i]) & Counter(found[i])).total() for i in whole)
+    assert kept >= 0.99 * sum(map(len, whole.values()))
+
+
 def test_runs_repeated_on_a_host_are_boilerplate(spark):
     top, end = "Welcome to the small daily paper of our town", "Written by the people who live here since 1900"
     rows = [(i, f"http://{host}/{i}", f"<body><div>{top}</div><p>Story {i} is about number {i * i} and nothing else at all {i}</p><div>{end}</div>")
