@@ -8,11 +8,12 @@ described, and take DataFrames, so they also run on tables from elsewhere.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import approx, cases, factors, outbreaks, peers, quality, steps, trends, vaccination
+from epipanel.plans import approx, cases, continents, factors, latency, outbreaks, peers, quality, steps, trends, vaccination
 from epipanel.sources import feed, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -165,3 +166,16 @@ def rows_per_location_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct days per location in each daily table, stacked."""
     socio, deaths, vacc = (read(spark, base_dir) for read in FACTOR_TABLES)
     return steps.rows_per_location_by_table(deaths, vacc, socio)
+
+
+def continent_totals_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The continents' stored totals before and after the feed was merged."""
+    totals, _ = continents.merge_into_continent_totals(spark, tables.wide_feed(spark, base_dir), tables.deaths(spark, base_dir))
+    return totals
+
+
+def any_period_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the stored latency summaries of a folder's reports up to date and
+    answer every month, every year and the whole time from them."""
+    store = latency.LatencyStore(spark, hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+    return latency.latency_by_period(store.update(tables.case_reports(spark, base_dir)))

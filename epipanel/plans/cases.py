@@ -11,9 +11,9 @@ countries leave them out with ``countries_only=True``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions import duckdb_sql as q
@@ -46,6 +46,7 @@ from epipanel.operators.relational import (
 )
 
 FLOWS = ("cases", "deaths", "tests")
+BLOCK_DAYS = 32
 
 
 def _places(deaths: DataFrame, countries_only: bool) -> DataFrame:
@@ -427,16 +428,29 @@ def case_doubling_time(deaths: DataFrame) -> DataFrame:
     """For every location and day with cases, the latest earlier day whose
     total was at or below half of that day's, and how many days ago it was.
 
-    A location has one total per calendar day, so its history is gathered into
-    one sorted array and searched in place; the days are spread again
-    before the search. Repeated rows count once."""
-    days = deaths.filter(F.col("total_cases").isNotNull()).groupBy("location", "date").agg(F.max("total_cases").alias("total_cases"))
-    history = days.groupBy("location").agg(F.array_sort(F.collect_list(F.struct("date", "total_cases"))).alias("history"))
-    each = history.select("location", "history", F.posexplode("history").alias("at", "day")).filter("day.total_cases > 0")
-    half = F.filter(F.slice("history", 1, F.col("at")), lambda x: x["total_cases"] * 2 <= F.col("day.total_cases"))
-    half_date = F.try_element_at(half, F.lit(-1))["date"]
-    found = each.select("location", "day.date", "day.total_cases", half_date.alias("half_date"))
-    return found.withColumn("doubling_days", F.datediff("date", "half_date"))
+    A location has one total per calendar day. Its history is cut into blocks
+    of days, each with its smallest total, so a day looks for the last block that holds
+    such a total and searches only that. Repeated rows count once."""
+    totals = deaths.filter(F.col("total_cases").isNotNull()).groupBy("location", "date").agg(F.max("total_cases").alias("total_cases"))
+    days = totals.withColumn("block", F.floor(F.unix_date("date") / BLOCK_DAYS))
+    blocks = days.groupBy("location", "block").agg(
+        F.min("total_cases").alias("least"), F.array_sort(F.collect_list(F.struct("date", "total_cases"))).alias("days")
+    )
+    earlier = Window.partitionBy("location").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    known = blocks.withColumn("earlier", F.collect_list(F.struct("block", "least")).over(earlier))
+
+    def fits(total: str) -> Callable[[Column], Column]:
+        return lambda x: x[total] * 2 <= F.col("day.total_cases")
+
+    # The own block first; if no earlier day of it fits, the last earlier block that has one.
+    each = known.select("location", "earlier", "days", F.posexplode("days").alias("at", "day")).filter("day.total_cases > 0")
+    own = F.try_element_at(F.filter(F.slice("days", 1, F.col("at")), fits("total_cases")), F.lit(-1))["date"]
+    last = F.try_element_at(F.filter("earlier", fits("least")), F.lit(-1))["block"]
+    asked = each.select("location", "day", own.alias("own_date"), F.when(own.isNull(), last).alias("block"))
+    found = asked.join(blocks.select("location", "block", "days"), ["location", "block"], "left")
+    there = F.try_element_at(F.filter("days", fits("total_cases")), F.lit(-1))["date"]
+    dated = found.select("location", "day.date", "day.total_cases", F.coalesce("own_date", there).alias("half_date"))
+    return dated.withColumn("doubling_days", F.datediff("date", "half_date"))
 
 
 # --------------------------------------------------------------------------

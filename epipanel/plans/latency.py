@@ -7,7 +7,6 @@ reading the earlier ones again.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from epipanel.sources.feed import write_once
 from epipanel.sources.session_tables import work_dir
-from epipanel.sources.tables import case_reports
 
 # Keeps ranks within about 0.3% of the number of reports.
 SKETCH_SIZE = 1024
@@ -46,6 +44,11 @@ def latency_quantiles(summaries: DataFrame, *by: str | Column) -> DataFrame:
     return merged.select("*", *[F.col("hours")[i].alias(name) for i, name in enumerate(QUANTILES)]).drop("sketch", "hours")
 
 
+def moment(value: datetime) -> Column:
+    """A wall-clock time, whatever the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 class LatencyStore:
     """The stored summaries of one growing table of reports.
 
@@ -72,11 +75,11 @@ class LatencyStore:
         """Add the reports that arrived since the last update and return the
         summaries of all."""
         stored = self.newest()
-        fresh = reports if stored is None else reports.filter(F.col("reported_at") > F.lit(stored[0]))
+        fresh = reports if stored is None else reports.filter(F.col("reported_at") > moment(stored[0]))
         until = fresh.agg(F.max("reported_at")).first()[0]
         if until is None:
             return latency_summaries(reports) if stored is None else stored[1]
-        summaries = latency_summaries(fresh.filter(F.col("reported_at") <= F.lit(until)))
+        summaries = latency_summaries(fresh.filter(F.col("reported_at") <= moment(until)))
         if stored is not None:
             summaries = merged_summaries(summaries.unionByName(stored[1]), "location", "date")
         return write_once(self.spark, summaries, f"{self.folder}/until-{until:%Y%m%dT%H%M%S%f}")
@@ -86,10 +89,3 @@ def latency_by_period(summaries: DataFrame) -> DataFrame:
     """Report delays of each location by month, by year and over all dates."""
     periods = F.array(F.date_format("date", "yyyy-MM"), F.date_format("date", "yyyy"), F.lit("all"))
     return latency_quantiles(summaries.withColumn("period", F.explode(periods)), "location", "period")
-
-
-def any_period_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bring the stored summaries of a folder's reports up to date and answer
-    every month, every year and the whole time from them."""
-    store = LatencyStore(spark, hashlib.sha256(base_dir.encode()).hexdigest()[:16])
-    return latency_by_period(store.update(case_reports(spark, base_dir)))

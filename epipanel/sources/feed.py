@@ -130,14 +130,15 @@ def canonical_locations(rows: DataFrame) -> DataFrame:
 
 
 def accepted_rows(wide: DataFrame) -> DataFrame:
-    """Every feed row that passes validation, typed, with names as delivered."""
-    return typed_values(validated_feed(wide).filter(F.col("reason").isNull()))
+    """Every feed row that passes validation, typed, with names as delivered.
+    Written out, so the raw text is parsed once however often they are read."""
+    work_dir(wide.sparkSession)
+    return typed_values(validated_feed(wide).filter(F.col("reason").isNull())).checkpoint()
 
 
-def accepted_feed(wide: DataFrame) -> DataFrame:
-    """One typed row per location and date: the latest delivery of the
-    accepted rows, with canonical location names."""
-    rows = accepted_rows(wide)
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per location and date: the latest delivery of the typed,
+    accepted ``rows``, with canonical location names."""
     value_cols = [c for c in FEED_VALUE_COLUMNS if c not in ("location", "date")]
     # Redeliveries are reduced before the join, so a busy location brings one row per day to it.
     latest = rows.groupBy(F.lower("location").alias("key"), "date").agg(
@@ -152,6 +153,22 @@ def accepted_feed(wide: DataFrame) -> DataFrame:
     )
 
 
+def accepted_feed(wide: DataFrame) -> DataFrame:
+    """The latest delivery of every location and date of a raw feed."""
+    return latest_deliveries(accepted_rows(wide))
+
+
+def latest_values(wide: DataFrame) -> DataFrame:
+    """One typed row per location and date from all rows of its latest
+    delivery: of each value the greatest, so that a blank in one row doesn't
+    hide what another has. Names as in ``latest_deliveries``."""
+    rows = accepted_rows(wide)
+    value_cols = [c for c in FEED_VALUE_COLUMNS if c not in ("location", "date")]
+    deliveries = rows.groupBy(F.lower("location").alias("key"), "date", "loaded_at").agg(*[F.max(c).alias(c) for c in value_cols])
+    latest = deliveries.groupBy("key", "date").agg(F.max_by(F.struct(*value_cols), "loaded_at").alias("w"))
+    return latest.join(canonical_locations(rows), "key").select("location", "date", "w.*")
+
+
 def feed_value_history(wide: DataFrame) -> DataFrame:
     """Every version of each delivered figure with the time it was valid, so
     the data can be read as it was published at any moment.
@@ -241,8 +258,10 @@ def load_wide_feed(spark: SparkSession, wide: DataFrame, out_root: str | None =
     accepted rows as the three typed tables. Returns the stored tables."""
     root = (out_root or f"{work_dir(spark).rstrip('/')}/feed").rstrip("/")
     folder = f"{root}/load-{version_tag(wide)}"
-    quarantine = write_once(spark, quarantined_rows(wide), f"{folder}/quarantine")
-    feed = write_once(spark, accepted_feed(wide), f"{folder}/feed")
+    # The raw text is parsed once; everything else reads the result.
+    validated = write_once(spark, validated_feed(wide), f"{folder}/validated")
+    quarantine = write_once(spark, validated.filter("reason IS NOT NULL"), f"{folder}/quarantine")
+    feed = write_once(spark, latest_deliveries(typed_values(validated.filter("reason IS NULL"))), f"{folder}/feed")
     tables = {name: write_once(spark, df, f"{folder}/{name}") for name, df in split_feed(feed).items()}
     return FeedLoad(folder, feed, tables, quarantine)
 
@@ -343,10 +362,12 @@ def _feed_sql() -> dict[str, str]:
     FULL OUTER JOIN (SELECT location, date FROM accepted) f
       ON f.location = t.location AND f.date = t.date""")
     merge = f"WITH accepted AS ({latest})\n" + "\nUNION ALL\n".join(merges)
-    return {"load": latest, "summary": summary, "merge": merge, "history": history}
+    return {"load": latest, "summary": summary, "merge": merge, "history": history, "accepted": accepted}
 
 
 _FEED_SQL = _feed_sql()
+# Common table expressions up to ``renamed``: every accepted row, typed, with canonical names.
+ACCEPTED_FEED_SQL = _FEED_SQL["accepted"]
 LOAD_WIDE_FEED_SQL = _FEED_SQL["load"]
 FEED_VALUE_HISTORY_SQL = _FEED_SQL["history"]
 FEED_QUARANTINE_SUMMARY_SQL = _FEED_SQL["summary"]

@@ -165,7 +165,7 @@ def daily_flow_stream(reports: DataFrame) -> DataFrame:
     day = reports.groupBy("location", "date").agg(F.collect_set(report).alias("reports"))
     winners = winning_reports(F.col("reports"))
     def total(items: Column, field: str) -> Column:
-        return F.aggregate(items, F.lit(0).cast("bigint"), lambda acc, x: acc + x[field])
+        return F.aggregate(items, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x[field], F.lit(0)))
 
     tests = F.filter(winners, lambda x: x["new_tests"].isNotNull())
     return day.select(

@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pytest
 
-from epipanel.plans import latency, peers, quality, trends
+from epipanel.plans import continents, latency, outbreaks, peers, quality, trends
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, DEATHS_SCHEMA, WIDE_FEED_SCHEMA
 
 MONDAY = dt.date(2021, 3, 1)
@@ -171,3 +171,34 @@ def test_latency_summaries_grow_with_later_reports(spark):
             low, high = np.searchsorted(own, row[name], "left") + 1, np.searchsorted(own, row[name], "right")
             slack = max(1, 0.01 * len(own))
             assert low - slack <= share * len(own) <= high + slack
+
+
+def test_merged_feeds_change_continent_totals_once(spark):
+    names = [f.name for f in WIDE_FEED_SCHEMA]
+
+    def delivered(location: str, continent: str | None, day: int, cases: str | None, deaths: str | None, file: str = "f1"):
+        values = {"location": location, "continent": continent, "date": str(MONDAY + dt.timedelta(days=day)), "new_cases": cases, "new_deaths": deaths}
+        return tuple((values | {"source_file": file, "loaded_at": dt.datetime(2021, 4, 1)}).get(name) for name in names)
+
+    days = [(name, continent, MONDAY + dt.timedelta(days=day), 10, 5, 1, None, 5, 1) for name, continent in (("Ora", "Asia"), ("Pia", "Europe")) for day in range(3)]
+    deaths = spark.createDataFrame(days + days[:2], DEATHS_SCHEMA)
+    feed = spark.createDataFrame([
+        delivered("Ora", "Asia", 0, "5", "1"), delivered("Ora", "Asia", 1, "9", None), delivered("Ora", "Asia", 1, None, "2", "f2"),
+        delivered("Pia", "Asia", 0, "5", "1"), delivered("Qua", "Africa", 0, None, "4"),
+    ], WIDE_FEED_SCHEMA)
+    totals, merged = continents.merge_into_continent_totals(spark, feed, deaths)
+    # Africa is new, one day moves from Europe to Asia, and one changes within Asia.
+    assert sorted(map(tuple, totals.collect())) == [
+        ("Africa", None, None, None, 4, None, None, 1), ("Asia", 15, 24, 3, 5, None, None, 2), ("Europe", 15, 10, 3, 2, None, None, 1)
+    ]
+    again, _ = continents.merge_into_continent_totals(spark, feed, merged)
+    assert all(r.changed_days == 0 and r.cases_before == r.cases_after and r.deaths_before == r.deaths_after for r in again.collect())
+
+
+def test_missing_revisions_count_as_no_cases(spark):
+    # Revisions of 5, unknown and 7 cases for one region's day.
+    rows = [
+        (i, "Ora", "r", MONDAY, cases, 0, None, i, "press_release", dt.datetime(2021, 3, 2) + dt.timedelta(hours=i)) for i, cases in ((1, 5), (2, None), (3, 7))
+    ]
+    [row] = outbreaks.nowcast_recent_cases(spark.createDataFrame(rows, CASE_REPORTS_SCHEMA)).collect()
+    assert row.reported_cases == 7
