@@ -23,8 +23,6 @@ CONTROL = {"\\": "\\\\", "<s>": "\\s", "</s>": "\\e", "[INST]": "\\i", "[/INST]"
 ORIGINAL = {escaped: control for control, escaped in CONTROL.items()}
 CONTROL_PATTERN = re.compile("|".join(map(re.escape, CONTROL)))
 ESCAPED_PATTERN = re.compile(r"\\.", re.DOTALL)
-# Turns rendered together; longer conversations keep their first turn and the latest ones.
-WINDOW_TURNS = 32
 LEARNED_ROLE = "assistant"
 
 
@@ -53,11 +51,10 @@ def _added(template: Template, turns: list[Turn], before: str) -> str:
     return output[len(before) :]
 
 
-def render_turn(template: Template, history: list[Turn], turn: Turn) -> tuple[str, int, int]:
-    """What the turn adds to the rendered history, and where in it the turn's
+def render_turn(template: Template, history: list[Turn], turn: Turn, before: str) -> tuple[str, int, int]:
+    """What the turn adds to ``before``, the rendered history, and where in it the turn's
     text begins and ends. The text is found by rendering the turn with two
     other texts: the output up to where these differ stands before it."""
-    before = template(history) if history else ""
     added = _added(template, [*history, turn], before)
     one, other = (_added(template, [*history, (turn[0], probe)], before) for probe in "01")
     begin = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), None)
@@ -77,25 +74,23 @@ def format_conversations(df: DataFrame, template: Template = instruction_templat
     assistant's text). Rows of a conversation are together and in order. An
     empty table gives no rows.
 
-    A conversation streams through one task, which holds its first and latest
-    turns only. A template may treat the first turn differently, but must not
-    depend on turns further back than ``WINDOW_TURNS``.
+    The template is always given the whole conversation up to a turn, so it may
+    number turns or look back at any of them. One task therefore holds a
+    conversation, and its work grows with the square of the number of turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, history, position, start = None, [], 0, 0
+        current, history, output = None, [], ""
         for batch in batches:
             rows = []
             for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns)):
                 if conv_id != current:
-                    current, history, position, start = conv_id, [], 0, 0
+                    current, history, output = conv_id, [], ""
                 turn = (role or "", text or "")
-                formatted, begin, end = render_turn(template, history, turn)
-                rows.append((conv_id, position, start, formatted, begin, end, turn[0] == LEARNED_ROLE))
+                formatted, begin, end = render_turn(template, history, turn, output)
+                rows.append((conv_id, len(history), len(output), formatted, begin, end, turn[0] == LEARNED_ROLE))
                 history.append(turn)
-                if len(history) > WINDOW_TURNS:
-                    history = [history[0], *history[-WINDOW_TURNS // 2 :]]
-                position, start = position + 1, start + len(formatted)
+                output += formatted
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), FORMATTED.types)], FORMATTED.names)
 

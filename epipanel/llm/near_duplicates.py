@@ -277,7 +277,8 @@ def near_duplicate_groups(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     idf = spark.sparkContext.broadcast(shingle_idf(docs))
     signed = document_bands(docs, idf).checkpoint()
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    # Written out, so that the join below can split a text that very many documents have.
+    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first")).checkpoint()
     same_text = signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first")
     distinct = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
@@ -318,6 +319,7 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: one stays of each group."""
-    kept = near_duplicate_groups(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents without near duplicates: one stays of each group.
+    Documents without an id can't be named as anyone's copy and stay."""
+    copies = near_duplicate_groups(docs.filter("doc_id IS NOT NULL")).filter("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

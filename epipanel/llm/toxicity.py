@@ -170,14 +170,16 @@ class ToxicityModel:
         """Add the score (0 to 1) of each whole text; null counts as empty.
         All rows and other columns are kept, but a column with the score's
         name is replaced."""
-        kept = df.drop(score, "_features")
+        kept = df.drop(score)
         if self.trees is None:
             return kept.withColumn(score, F.lit(0.0))
-        scored = self._raw(_with_features(kept, text, self.lexicons))
+        # Numbered names, as the table may have columns called like the model's.
+        numbers = {c: f"c{i}" for i, c in enumerate(kept.columns)}
+        scored = self._raw(_with_features(kept.toDF(*numbers.values()), numbers[text], self.lexicons))
         calibrated = self.calibration.transform(scored)
         # A hundredth of the uncalibrated score keeps the order among equal steps.
         value = F.least(F.greatest(F.col("_calibrated") * 0.99 + F.col("_raw") * 0.01, F.lit(0.0)), F.lit(1.0))
-        return calibrated.select(*[F.col(f"`{c}`") for c in kept.columns], value.alias(score))
+        return calibrated.select(*[F.col(n).alias(c) for c, n in numbers.items()], value.alias(score))
 
     def _raw(self, features: DataFrame) -> DataFrame:
         vectors = features.withColumn("_vector", array_to_vector("_features"))

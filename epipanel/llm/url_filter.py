@@ -90,8 +90,10 @@ class UrlModel:
         kept = df.drop(score)
         if self.trees is None:
             return kept.withColumn(score, F.lit(self.base_rate))
-        scored = self.trees.transform(self.features(kept, url))
-        return scored.select(*[F.col(f"`{c}`") for c in kept.columns], vector_to_array("_probability")[1].alias(score))
+        # Numbered names, as the table may have columns called like the model's.
+        numbers = {c: f"c{i}" for i, c in enumerate(kept.columns)}
+        scored = self.trees.transform(self.features(kept.toDF(*numbers.values()), numbers[url]))
+        return scored.select(*[F.col(n).alias(c) for c, n in numbers.items()], vector_to_array("_probability")[1].alias(score))
 
 
 def fit_url_model(labelled: DataFrame, limit: int = MAX_EXAMPLES) -> UrlModel:

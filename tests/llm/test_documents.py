@@ -6,10 +6,13 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from epipanel.llm import near_duplicates, packing, repeated_passages, toxicity
 from epipanel.llm.components import connected_components
 
@@ -52,7 +55,10 @@ def test_groups_equal_brute_force(spark, documents):
     found = near_duplicates.near_duplicate_groups(documents).collect()
     assert {r.doc_id: r.group_id for r in found} == group
     assert all(r.kept == (r.doc_id == r.group_id) for r in found)
-    assert near_duplicates.keep_one_per_group(documents).columns == documents.columns
+    nameless = documents.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
+    kept = near_duplicates.keep_one_per_group(documents.union(nameless))
+    assert kept.columns == documents.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(set(group.values())) + Counter({None: 2})
     assert near_duplicates.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
@@ -195,7 +201,7 @@ def test_held_out_toxic_texts_score_higher(spark):
             # Insults of a language invented for the test, and English ones.
             text[3:3] = draw.sample([*(f"grumbl{e}" for e in "aeiou"), "idiot", "moron"], 3)
         rows.append((i, " ".join(text), toxic, "x"))
-    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int, label string")
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int, _raw string")
     model = toxicity.fit_toxicity(df.filter("doc_id < 600"))
     odd = spark.createDataFrame([(1000, None, None, "x"), (1001, "", None, "x")], df.schema)
     scored = {r.doc_id: r for r in model.score(df.filter("doc_id >= 600").union(odd)).collect()}
@@ -203,3 +209,28 @@ def test_held_out_toxic_texts_score_higher(spark):
     assert sum(right) / len(right) > 0.95
     assert all(0 <= r.score <= 1 for r in scored.values()) and scored[1000].score == scored[1001].score
     assert {r.score for r in toxicity.fit_toxicity(df.limit(0)).score(df.limit(5)).collect()} == {0.0}
+
+
+def test_the_pipeline_packs_what_its_stages_keep(spark, tmp_path):
+    """Made-up documents: insults, near copies, a shared passage, empty and missing texts."""
+    draw = random.Random(9)
+    passage = " ".join(words(1, 60)) + "."
+    texts = {i: " ".join(words(100 + i, 60)) + "." for i in range(600)}
+    toxic = {i for i in texts if i % 5 == 0}
+    for i in toxic:
+        texts[i] = " ".join(draw.sample(["idiot", "moron", "stupid", "loser"], 3)) + " you " + texts[i]
+    texts |= {1001: texts[1], 1002: " ".join(edited(texts[2].split(), 5, 1)), 1003: f"{texts[3]} {passage}", 1004: f"{' '.join(words(999, 80))}. {passage}"}
+    texts |= {1005: None, 1006: ""}
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(600)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    packed = {}
+    for row in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        packed[row.doc_id] = packed.get(row.doc_id, 0) + row.n_tokens
+    clean = set(range(600)) - toxic
+    assert len(packed.keys() & clean) >= 0.98 * len(clean) and len(packed.keys() & toxic) <= 0.05 * len(toxic)
+    assert not packed.keys() & {1001, 1002}
+    # Of 1003 the passage stays, which comes first there, and of 1004 the rest.
+    assert packed[1003] == 61 and packed[1004] == 81
+    assert len(packed.keys() & {1005, 1006}) == 1

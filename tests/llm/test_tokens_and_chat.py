@@ -91,4 +91,21 @@ def test_templates_that_rewrite_history_are_refused():
         return "".join(f"[{text}]" for _, text in turns[:-1]) + f"<{turns[-1][1]}>" if turns else ""
 
     with pytest.raises(chat_format.HistoryRewritten):
-        chat_format.render_turn(latest_marked, [("user", "a")], ("assistant", "b"))
+        chat_format.render_turn(latest_marked, [("user", "a")], ("assistant", "b"), latest_marked([("user", "a")]))
+
+
+def test_long_conversations_are_rendered_from_their_first_turn(spark):
+    """Templates that number turns, and one that changes the second turn once there are a hundred."""
+    turns = [(1, i, "user" if i % 2 else "assistant", f"text {i}") for i in range(150)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+
+    def numbered(turns):
+        return "".join(f"{i}/{role}: {text}\n" for i, (role, text) in enumerate(turns))
+
+    def forgetful(turns):
+        return numbered(turns if len(turns) < 100 else [turns[0], ("user", "forgotten"), *turns[2:]])
+
+    output = "".join(r.formatted for r in chat_format.format_conversations(df, numbered).collect())
+    assert output == numbered([(role, text) for *_, role, text in turns])
+    with pytest.raises(Exception, match="turn 100 changes"):
+        chat_format.format_conversations(df, forgetful).collect()
