@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import approx, cases, continents, factors, latency, outbreaks, peers, quality, steps, trends, vaccination
+from epipanel.plans import approx, cases, continents, curves, factors, forecasts, latency, outbreaks, peers, quality, situation, steps, trends, vaccination
 from epipanel.sources import feed, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -105,6 +105,7 @@ growth_phases = over_tables(trends.growth_phases, tables.deaths)
 effective_reproduction_number = over_tables(trends.effective_reproduction_number, tables.deaths)
 weekday_adjusted_cases = over_tables(trends.weekday_adjusted_cases, tables.deaths)
 excess_reporting_days = over_tables(trends.excess_reporting_days, tables.deaths)
+similar_outbreak_curves = over_tables(curves.similar_outbreak_curves, tables.deaths)
 peer_country_comparison = over_tables(peers.peer_country_comparison, tables.socioeconomics, tables.deaths)
 
 # Data quality
@@ -174,6 +175,19 @@ def continent_totals_after_merge(spark: SparkSession, base_dir: str) -> DataFram
     return totals
 
 
+def forecast_weekly_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store forecasts of the four weeks to come; returns those of the last
+    four known weeks, made without them, beside what happened."""
+    held_back, _ = forecasts.forecast_weekly_cases(spark, tables.deaths(spark, base_dir))
+    return held_back
+
+
+def weekly_situation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the feed into the panel and report each country's latest full week."""
+    panel = tables.wide_feed(spark, base_dir), tables.deaths(spark, base_dir), tables.vaccinations(spark, base_dir)
+    return situation.weekly_situation_report(spark, *panel).report
+
+
 def any_period_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bring the stored latency summaries of a folder's reports up to date and
     answer every month, every year and the whole time from them."""

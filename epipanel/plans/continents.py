@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.relational import drop_exact_copies, drop_rollups
-from epipanel.sources.feed import ACCEPTED_FEED_SQL, latest_values, version_tag, write_once
+from epipanel.sources.feed import ACCEPTED_FEED_SQL, latest_values, upsert, version_tag, write_once
 from epipanel.sources.session_tables import work_dir
 from epipanel.sources.tables import DEATHS_SCHEMA
 
@@ -71,8 +71,7 @@ def merge_into_continent_totals(spark: SparkSession, wide: DataFrame, deaths: Da
     changes = signed_changes(changed_days(delivered, current))
     both = before.withColumn("changed_days", F.lit(0).cast("long")).unionByName(changes)
     after = write_once(spark, both.groupBy("continent").agg(*[F.sum(c).alias(c) for c in (*TOTALS, "changed_days")]), f"{folder}/totals")
-    kept = current.join(delivered.select("location", "date"), ["location", "date"], "left_anti")
-    merged = write_once(spark, kept.unionByName(delivered), f"{folder}/deaths")
+    merged = write_once(spark, upsert(current, delivered), f"{folder}/deaths")
 
     def total(name: str, side: str) -> Column:
         return F.when(F.col(f"{side}.{name}_values") > 0, F.col(f"{side}.{name}_sum")).alias(f"{name}_{side}")

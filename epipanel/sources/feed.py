@@ -162,7 +162,11 @@ def latest_values(wide: DataFrame) -> DataFrame:
     """One typed row per location and date from all rows of its latest
     delivery: of each value the greatest, so that a blank in one row doesn't
     hide what another has. Names as in ``latest_deliveries``."""
-    rows = accepted_rows(wide)
+    return greatest_values(accepted_rows(wide))
+
+
+def greatest_values(rows: DataFrame) -> DataFrame:
+    """``latest_values`` of typed, accepted ``rows``."""
     value_cols = [c for c in FEED_VALUE_COLUMNS if c not in ("location", "date")]
     deliveries = rows.groupBy(F.lower("location").alias("key"), "date", "loaded_at").agg(*[F.max(c).alias(c) for c in value_cols])
     latest = deliveries.groupBy("key", "date").agg(F.max_by(F.struct(*value_cols), "loaded_at").alias("w"))
@@ -253,14 +257,25 @@ class FeedLoad:
     quarantine: DataFrame
 
 
-def load_wide_feed(spark: SparkSession, wide: DataFrame, out_root: str | None = None) -> FeedLoad:
-    """Validate and type the feed, quarantine rejected rows and write the
-    accepted rows as the three typed tables. Returns the stored tables."""
+def stored_validation(spark: SparkSession, wide: DataFrame, out_root: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+    """The folder of a feed's results, its validated rows and those rejected.
+    The raw text is parsed once; everything else reads the result."""
     root = (out_root or f"{work_dir(spark).rstrip('/')}/feed").rstrip("/")
     folder = f"{root}/load-{version_tag(wide)}"
-    # The raw text is parsed once; everything else reads the result.
     validated = write_once(spark, validated_feed(wide), f"{folder}/validated")
-    quarantine = write_once(spark, validated.filter("reason IS NOT NULL"), f"{folder}/quarantine")
+    return folder, validated, write_once(spark, validated.filter("reason IS NOT NULL"), f"{folder}/quarantine")
+
+
+def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``current`` with the rows of ``incoming`` added, which replace those of
+    the same location and date."""
+    return current.join(incoming.select("location", "date"), ["location", "date"], "left_anti").unionByName(incoming)
+
+
+def load_wide_feed(spark: SparkSession, wide: DataFrame, out_root: str | None = None) -> FeedLoad:
+    """Validate and type the feed, quarantine rejected rows and write the
+    accepted rows as the three typed tables. Returns the stored tables."""
+    folder, validated, quarantine = stored_validation(spark, wide, out_root)
     feed = write_once(spark, latest_deliveries(typed_values(validated.filter("reason IS NULL"))), f"{folder}/feed")
     tables = {name: write_once(spark, df, f"{folder}/{name}") for name, df in split_feed(feed).items()}
     return FeedLoad(folder, feed, tables, quarantine)
@@ -295,10 +310,8 @@ def merge_feed_into_panel(
                 F.count(F.when(F.col("in_table") & F.col("in_feed").isNull(), 1)).alias("rows_kept"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
-        kept = current.join(incoming.select("location", "date"), ["location", "date"], "left_anti")
-        result = kept.unionByName(incoming.select(*cols))
         tag = version_tag(panel[name])
-        merged[name] = write_once(spark, result, f"{load.folder}/merged-{name}-{tag}")
+        merged[name] = write_once(spark, upsert(current, incoming.select(*cols)), f"{load.folder}/merged-{name}-{tag}")
     summary = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return summary, merged
 

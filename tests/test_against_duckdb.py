@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from epipanel import jobs
-from epipanel.plans import cases, continents, factors, outbreaks, peers, quality, steps, trends, vaccination
+from epipanel.plans import cases, continents, factors, outbreaks, peers, quality, situation, steps, trends, vaccination
 from epipanel.sources import feed
 from epipanel.streaming import reports
 
@@ -37,6 +37,7 @@ STATEMENTS = {
     **{n: getattr(trends, n.upper() + "_SQL") for n in (
         "effective_reproduction_number", "weekday_adjusted_cases", "excess_reporting_days")},
     "continent_totals_after_merge": continents.CONTINENT_TOTALS_AFTER_MERGE_SQL,
+    "weekly_situation_report": situation.WEEKLY_SITUATION_REPORT_SQL,
     "peer_country_comparison": peers.PEER_COUNTRY_COMPARISON_SQL,
     **{n: getattr(steps, n.upper() + "_SQL") for n in (
         "running_totals_all_locations", "share_of_location_total", "aligned_panel", "latest_deaths_rows",
