@@ -20,7 +20,7 @@ Stages
    set of report days in an update-mode aggregation and re-emits its
    sessions from every batch that brings it reports.
 4. ``weekly windows`` (keyed by location, region and week) keeps the distinct
-   reports of each week in an update-mode aggregation; ``late audit`` is a
+   reports of each week in an update-mode aggregation and writes a week once a later one has begun; ``late audit`` is a
    stateless filter. Neither has a time limit after which reports are ignored.
 
 Because reports can be delivered late, stages 1-3 and the weekly windows emit
@@ -33,6 +33,7 @@ one micro-batch. All routing, state and shuffling is Spark's.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,9 +41,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from epipanel.sources.feed import write_once
 from epipanel.sources.session_tables import work_dir
-from epipanel.streaming.keyed_state import running_totals
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
+from epipanel.streaming.keyed_state import running_totals
+from epipanel.streaming.snapshots import batch_folder, newest_snapshot, overlay, stored_batches
 
 # --------------------------------------------------------------------------
 # Arrival time as a number
@@ -197,12 +200,19 @@ def _write_batch_once(output: str):
 
 def run_versioned_updates(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None) -> StreamFolders:
     """Run an update-mode aggregation, writing each micro-batch's updated
-    keys once, tagged with the batch number as their version. By default it
-    processes all available input and stops."""
+    keys once, tagged with the batch number as their version."""
+    return run_batches(stream, folders, _write_batch_once(folders.output), trigger)
+
+
+def run_batches(
+    stream: DataFrame, folders: StreamFolders, write: Callable[[DataFrame, int], None], trigger: dict | None = None
+) -> StreamFolders:
+    """Run an update-mode aggregation and hand each micro-batch's updated keys
+    to ``write``. By default it processes all available input and stops."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(_write_batch_once(folders.output))
+        .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
     )
     query = writer.start()
@@ -378,9 +388,8 @@ def current_region_sessions(spark: SparkSession, folders: StreamFolders) -> Data
 # --------------------------------------------------------------------------
 # Stage 4: weekly arrival windows and the late-report audit
 # --------------------------------------------------------------------------
-WEEK_SCHEMA = (
-    "location string, region string, week date, reports long, new_cases long, new_deaths long, version long"
-)
+WEEK_SCHEMA = "location string, region string, week date, reports long, new_cases long, new_deaths long"
+REGION_WEEK = ["location", "region", "week"]
 
 
 def weekly_region_stream(reports: DataFrame) -> DataFrame:
@@ -401,20 +410,47 @@ def weekly_region_stream(reports: DataFrame) -> DataFrame:
     )
 
 
+def newest_week(weeks: DataFrame) -> Column:
+    """The latest week that has a report. It is open: any earlier one is over."""
+    return F.lit(weeks.agg(F.max("week")).first()[0]).cast("date")
+
+
+def _write_complete_weeks(output: str):
+    """foreachBatch writer: hold weeks back until a report of a later week
+    shows that they are over, then write them once. Weeks that are over and
+    get another report are written again as a new version."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = newest_snapshot(spark, f"{output}/pending", WEEK_SCHEMA, batch_id)
+        held_back = before.filter(F.col("week") == newest_week(before))
+        pending = write_once(spark, overlay(held_back, batch, REGION_WEEK), batch_folder(f"{output}/pending", batch_id))
+        complete = pending.filter(F.col("week") < newest_week(pending)).withColumn("version", F.lit(batch_id).cast("bigint"))
+        write_once(spark, complete, batch_folder(f"{output}/complete", batch_id))
+
+    return write
+
+
 def run_weekly_windows(
     spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> StreamFolders:
-    """Keep each region's weekly counts up to date: a week is written as its
-    reports arrive and again whenever one more is delivered later."""
-    folders = stream_folders(spark, "weekly_region_reports", source, root)
-    return run_versioned_updates(weekly_region_stream(report_stream(spark, source, max_files_per_trigger)), folders, trigger)
+    """Write each region's weekly counts once the week is complete."""
+    folders = stream_folders(spark, "weekly_windows", source, root)
+    stream = weekly_region_stream(report_stream(spark, source, max_files_per_trigger))
+    return run_batches(stream, folders, _write_complete_weeks(folders.output), trigger)
+
+
+def complete_weeks(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """What each region sent in each week that is over."""
+    versions = stored_batches(spark, f"{folders.output}/complete", f"{WEEK_SCHEMA}, version long")
+    return latest_version(versions, REGION_WEEK, ["reports", "new_cases", "new_deaths"])
 
 
 def current_weekly_windows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Reports per location and weekly window, summed over its regions."""
-    weeks = latest_version(
-        read_versions(spark, folders, WEEK_SCHEMA), ["location", "region", "week"], ["reports", "new_cases", "new_deaths"]
-    )
+    """Reports per location and weekly window, summed over its regions, with
+    the week that is still open."""
+    pending = newest_snapshot(spark, f"{folders.output}/pending", WEEK_SCHEMA)
+    weeks = complete_weeks(spark, folders).unionByName(pending.filter(F.col("week") == newest_week(pending)))
     return (
         weeks.groupBy("location", F.col("week").cast("timestamp_ntz").alias("window_start"), F.date_add("week", 7).cast("timestamp_ntz").alias("window_end"))
         .agg(F.sum("reports").alias("reports"), F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))

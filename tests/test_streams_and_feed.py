@@ -16,6 +16,7 @@ from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from epipanel.sources import feed, session_tables
 from epipanel.sources.tables import WIDE_FEED_SCHEMA
 from epipanel.streaming import reports as R
+from epipanel.streaming import silences
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,9 @@ JOBS = [
     ("stream_region_reporting_sessions", R.run_region_sessions, R.current_region_sessions),
     ("stream_weekly_report_windows", R.run_weekly_windows, R.current_weekly_windows),
     ("stream_late_report_audit", R.run_late_audit, R.current_late_audit),
+    ("stream_silent_regions", silences.run_silence_alarms, silences.current_silences),
 ]
+STATEMENTS = {**vars(R), **vars(silences)}
 
 
 @pytest.mark.parametrize("name, run, current", JOBS, ids=[j[0] for j in JOBS])
@@ -68,7 +71,7 @@ def test_stream_resumes_without_loss_or_double_counting(spark, split_reports, na
     deliver(files[2:], source)
     folders = run(spark, source, root=root)
     first = rows_of_spark(current(spark, folders))
-    cols, expected = rows_of_duck(full, getattr(R, name.upper() + "_SQL"))
+    cols, expected = rows_of_duck(full, STATEMENTS[name.upper() + "_SQL"])
     assert_same_rows(first, expected)
     files_before = sorted(os.listdir(folders.output))
     folders = run(spark, source, root=root)
