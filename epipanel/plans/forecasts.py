@@ -15,8 +15,8 @@ HORIZONS = 4
 RULES = [(weeks, follow) for weeks in (1, 3, 5, 9) for follow in (0.0, 0.5, 1.0)]
 TREND_WEEKS = 3
 STEEPEST_GROWTH = 1.0
-# Weeks after which an error counts half when rules are compared. Epidemics change pace so fast that
-# older errors say little about the weeks ahead.
+# Weeks after which an error counts half when rules are compared. Short, so that calm weeks
+# aren't forecast by the rule that suited the last wave.
 HALF_LIFE = 2
 
 
