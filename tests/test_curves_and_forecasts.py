@@ -126,3 +126,9 @@ def test_situation_after_a_delivery(spark):
     assert [r.reason for r in result.quarantine.collect()] == ["bad_number"] and result.deaths.count() == 28
     again = situation.weekly_situation_report(spark, *inputs)
     assert again.report.inputFiles() == result.report.inputFiles() and again.deaths.inputFiles() == result.deaths.inputFiles()
+
+
+def test_empty_tables_give_no_rows(spark):
+    feed, deaths, vaccinations = (spark.createDataFrame([], schema) for schema in (WIDE_FEED_SCHEMA, DEATHS_SCHEMA, VACCINATIONS_SCHEMA))
+    assert [df.count() for df in forecasts.forecast_weekly_cases(spark, deaths)] == [0, 0]
+    assert situation.weekly_situation_report(spark, feed, deaths, vaccinations).report.count() == 0
