@@ -25,7 +25,7 @@ POSITIVES, NEGATIVES = 5, 5
 LOWEST_PERCENT = 80
 ANCHOR_ROWS, CANDIDATE_ROWS = 512, 4096
 # Matrices with a side up to this are multiplied directly.
-LEAF = 16
+LEAF = 32
 
 
 def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,6 +49,17 @@ def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.block([[both + left - upper + last, right + upper], [lower + left, both - lower + right + first]])[:rows, :columns]
 
 
+def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Inner product of each row of ``x`` with each of ``y``, all int64.
+
+    Floating-point matrices multiply many times faster. They are used where
+    even the recursion's sums of blocks stay below 2 ** 53 and so are exact."""
+    largest = [max(abs(int(m.min())), abs(int(m.max()))) for m in (x, y)]
+    if largest[0] * largest[1] * x.shape[1] < 2**33:
+        return strassen(x.astype(float), np.ascontiguousarray(y.T, dtype=float)).astype(np.int64)
+    return strassen(x, np.ascontiguousarray(y.T))
+
+
 def best_allowed(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of each row's ``k`` highest allowed scores, ties to the
     first column."""
@@ -89,13 +100,16 @@ def _compare(anchors: DataFrame, candidates: DataFrame, pick: Callable, schema:
                 asked, stored = (column.slice(at, 1).flatten() for column in batch.columns)
                 rows, ids, labels, x = _matrix(asked)
                 _, other_ids, other_labels, y = _matrix(stored)
-                scores = strassen(x, np.ascontiguousarray(y.T))
+                scores = inner_products(x, y)
                 found = pick(asked.take(pa.array(rows)), ids, labels, other_ids, other_labels, scores)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names)
 
     slots = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = anchors.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))).select("size", "slot", "anchors")
     stored = candidates.withColumn("slot", F.pmod("tile", F.lit(slots)).cast("int")).select("size", "slot", "candidates")
+    # With a fixed number of partitions: tiles are few bytes for the work they make, so merging partitions by size
+    # would leave it all to a task or two.
+    asked, stored = (side.repartition(slots, "size", "slot") for side in (asked, stored))
     return asked.join(stored, ["size", "slot"]).select("anchors", "candidates").mapInArrow(run, schema)
 
 
@@ -128,7 +142,9 @@ def mine_hard_negatives(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(label).cast("long").alias("label"),
         F.col(embedding).cast("array<double>").alias("vector"), is_anchor.alias("is_anchor"),
     )
-    finite = F.forall("vector", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    # NaN counts as the largest number, and looking for a number among nulls gives null.
+    infinity = F.lit(float("inf"))
+    finite = (F.array_max("vector") < infinity) & (F.array_min("vector") > -infinity) & ~F.array_contains("vector", infinity)
     rows = rows.filter((F.size("vector") > 0) & finite).dropna(subset=["vec_id", "label"])
     rows = rows.withColumns({"x": F.transform("vector", lambda c: F.floor(c * SCALE)), "size": F.size("vector")})
     candidates = _tiles(rows.select("size", "vec_id", "label", "x"), CANDIDATE_ROWS, "candidates").checkpoint()

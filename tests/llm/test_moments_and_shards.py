@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from epipanel.llm.hard_negatives import best_allowed, mine_hard_negatives, strassen
+from epipanel.llm import hard_negatives
+from epipanel.llm.hard_negatives import best_allowed, inner_products, mine_hard_negatives, strassen
 from epipanel.llm.sharding import shard_rows
 from epipanel.llm.whitening import block_moments, whiten
 
@@ -70,6 +72,24 @@ def test_best_allowed_breaks_ties_by_column():
     assert row.tolist() == [0, 0] and column.tolist() == [2, 3]
 
 
+@pytest.mark.parametrize("largest", [2**8, 2**30])
+def test_inner_products_are_exact(largest):
+    random = np.random.default_rng(5)
+    x, y = random.integers(-largest, largest, (70, 65)), random.integers(-largest, largest, (90, 65))
+    assert (inner_products(x, y) == x @ y.T).all()
+
+
+def test_small_tiles_are_compared_by_many_tasks(spark):
+    rows = spark.range(400).selectExpr("2 AS size", "id AS vec_id", "id % 3 AS label", "array(id, 1L) AS x")
+    anchors, candidates = (hard_negatives._tiles(rows, 20, name) for name in ("anchors", "candidates"))
+
+    def task(asked, ids, labels, other_ids, other_labels, scores):
+        return [[TaskContext.get().partitionId()]]
+
+    found = hard_negatives._compare(anchors, candidates, task, "task long").collect()
+    assert len(found) == 400 and len(set(found)) > 2
+
+
 def expected_negatives(rows, anchors):
     known = {i: (label, np.floor(256 * np.array(v)).astype(int)) for i, label, v in rows}
     for anchor in anchors:
