@@ -152,3 +152,12 @@ def test_filters(df):
     assert R.filter_in_list(df, "continent", ["Asia"]).count() == 3
     assert R.filter_not_null(df, "new_cases", "new_deaths").count() == 6
     assert R.filter_compare(df, F.col("new_cases") > 3, F.col("new_deaths") >= 1).count() == 4
+
+
+def test_whole_tables_are_joined_without_a_broadcast(spark):
+    from epipanel.operators.relational import join_composite_key, join_three_way
+
+    table = spark.range(5).selectExpr("string(id) AS location", "date'2023-01-01' AS date")
+    for joined in (join_three_way(table, table, table), join_composite_key(table, table)):
+        assert joined.count() == 5
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
