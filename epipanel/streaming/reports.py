@@ -8,10 +8,10 @@ batch, and readers only ever see committed files.
 
 Stages
 ------
-1. ``daily flows`` (keyed by location and date): applies report revisions
-   and appends a new *version* of a day's national flows whenever one of its
-   regions changes. Keying by (location, date) spreads even a location that
-   holds a large share of all reports over many keys.
+1. ``daily flows`` stores the counted report of each region and day in every
+   batch and appends a new *version* of a day's national flows whenever one of its
+   regions reports. What it must remember lies in these files, not in the state store's
+   memory, and no task gathers all reports of a location or day.
 2. ``running totals`` and ``latest snapshot`` read stage 1's sink as a
    stream, keyed by location. Running totals keep one entry per reporting
    day, bounded by the calendar, not by the report volume; the snapshot is
@@ -25,7 +25,7 @@ Stages
 
 Because reports can be delivered late, stages 1-3 and the weekly windows emit
 versioned rows; the current table is the highest version per key
-(``current_*`` readers). Stages 1, 2b, 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
+(``current_*`` readers). Stages 2b, 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
 running totals use a small per-key Python function over one key's rows of
 one micro-batch. All routing, state and shuffling is Spark's.
 """
@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from epipanel.operators.reports import daily_flows, latest_revisions
 from epipanel.sources.feed import write_once
 from epipanel.sources.session_tables import work_dir
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
@@ -143,42 +144,10 @@ FLOW_SCHEMA = (
     "location string, date date, new_cases long, new_deaths long, new_tests long, "
     "regions long, version long"
 )
-
-
-def winning_reports(reports: Column) -> Column:
-    """From an array of report structs (region first, then revision,
-    reported_at and report_id), the winning report of each region: after an
-    ascending sort a region's winner is its last element."""
-    ordered = F.array_sort(reports)
-
-    def last_of_region(x: Column, i: Column) -> Column:
-        following = F.try_element_at(ordered, i + F.lit(2))
-        return F.coalesce(following["region"] != x["region"], F.lit(True))
-
-    return F.filter(ordered, last_of_region)
-
-
-def daily_flow_stream(reports: DataFrame) -> DataFrame:
-    """National daily flows from a report stream, as an update-mode
-    aggregation keyed by (location, date). The state of a key is the set of
-    distinct reports of that day (at most regions x revisions, copies
-    collapse), held in Spark's state store; the winners and sums are
-    computed from it with higher-order functions, all in the JVM."""
-    report = F.struct("region", "revision", "reported_at", "report_id", "new_cases", "new_deaths", "new_tests")
-    day = reports.groupBy("location", "date").agg(F.collect_set(report).alias("reports"))
-    winners = winning_reports(F.col("reports"))
-    def total(items: Column, field: str) -> Column:
-        return F.aggregate(items, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x[field], F.lit(0)))
-
-    tests = F.filter(winners, lambda x: x["new_tests"].isNotNull())
-    return day.select(
-        "location",
-        "date",
-        total(winners, "new_cases").alias("new_cases"),
-        total(winners, "new_deaths").alias("new_deaths"),
-        F.when(F.size(tests) > 0, total(tests, "new_tests")).alias("new_tests"),
-        F.size(winners).cast("bigint").alias("regions"),
-    )
+COUNTED_SCHEMA = (
+    "location string, region string, date date, revision int, reported_at timestamp_ntz, report_id long, "
+    "new_cases long, new_deaths long, new_tests long"
+)
 
 
 def _write_batch_once(output: str):
@@ -198,6 +167,23 @@ def _write_batch_once(output: str):
     return write
 
 
+def _write_flows(output: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: store the batch's counted report of each region
+    and day, then the national flows of the days it touched, with what earlier batches
+    hold of them. A region's report is a maximum, so batches can be merged in any order."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.sparkSession.read.schema(COUNTED_SCHEMA)
+        _write_batch_once(f"{output}/counted")(latest_revisions(batch), batch_id)
+        counted = stored.parquet(f"{output}/counted/batch-{batch_id:012d}")
+        if batch_id > 0:
+            touched = counted.select("location", "date").distinct()
+            counted = stored.parquet(f"{output}/counted/batch-*").join(touched, ["location", "date"], "left_semi")
+        _write_batch_once(output)(daily_flows(counted), batch_id)
+
+    return write
+
+
 def run_versioned_updates(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None) -> StreamFolders:
     """Run an update-mode aggregation, writing each micro-batch's updated
     keys once, tagged with the batch number as their version."""
@@ -207,8 +193,8 @@ def run_versioned_updates(stream: DataFrame, folders: StreamFolders, trigger: di
 def run_batches(
     stream: DataFrame, folders: StreamFolders, write: Callable[[DataFrame, int], None], trigger: dict | None = None
 ) -> StreamFolders:
-    """Run an update-mode aggregation and hand each micro-batch's updated keys
-    to ``write``. By default it processes all available input and stops."""
+    """Hand each micro-batch of ``stream`` to ``write``; of an update-mode
+    aggregation these are the updated keys. By default it processes all available input and stops."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
@@ -240,8 +226,8 @@ def read_versions(
 
 
 def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
-    folders = stream_folders(spark, "daily_flows", source, root)
-    return run_versioned_updates(daily_flow_stream(report_stream(spark, source, max_files_per_trigger)), folders, trigger)
+    folders = stream_folders(spark, "national_flows", source, root)
+    return run_batches(report_stream(spark, source, max_files_per_trigger), folders, _write_flows(folders.output), trigger)
 
 
 def flow_versions(

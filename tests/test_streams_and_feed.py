@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -90,6 +91,20 @@ def test_small_batches_give_the_same_flows(spark, split_reports):
     assert_same_rows(rows_of_spark(R.current_daily_flows(spark, folders)), expected)
 
 
+def test_a_day_with_very_many_regions_takes_no_longer_than_its_reports(spark):
+    source, root = tempfile.mkdtemp(prefix="report-source-"), tempfile.mkdtemp(prefix="stream-root-")
+    # Made-up reports: 20,000 regions of one location, each with a revised count for the same day.
+    made = spark.range(40_000).selectExpr(
+        "id AS report_id", "'Ora' AS location", "string(id % 20000) AS region", "date'2023-01-01' AS date", "1 + id DIV 20000 AS new_cases",
+        "0L AS new_deaths", "CAST(NULL AS long) AS new_tests", "int(1 + id DIV 20000) AS revision", "'made up' AS source", "timestamp_ntz'2023-01-02 00:00:00' AS reported_at",
+    )
+    made.write.mode("append").parquet(source)
+    began = time.monotonic()
+    folders = R.run_daily_flows(spark, source, root=root)
+    assert [tuple(r) for r in R.current_daily_flows(spark, folders).collect()] == [("Ora", dt.date(2023, 1, 1), 40_000, 0, None, 20_000)]
+    assert time.monotonic() - began < 60
+
+
 def test_sessions_split_on_gaps_longer_than_gap(spark):
     epoch = dt.date(1970, 1, 1)
     rows = [([16, 0, 30, 7, 15],), ([3],)]
