@@ -12,10 +12,10 @@ Stages
    batch and appends a new *version* of a day's national flows whenever one of its
    regions reports. What it must remember lies in these files, not in the state store's
    memory, and no task gathers all reports of a location or day.
-2. ``running totals`` and ``latest snapshot`` read stage 1's sink as a
-   stream, keyed by location. Running totals keep one entry per reporting
-   day, bounded by the calendar, not by the report volume; the snapshot is
-   an update-mode aggregation whose state is one struct per location.
+2. ``running totals`` read stage 1's sink as a stream, keyed by location. They keep
+   one entry per reporting day, bounded by the calendar, not by the report
+   volume. ``latest snapshot`` reads the reports themselves and stores only those of each
+   location's newest day.
 3. ``region sessions`` (keyed by location and region) keeps each region's
    set of report days in an update-mode aggregation and re-emits its
    sessions from every batch that brings it reports.
@@ -23,9 +23,9 @@ Stages
    reports of each week in an update-mode aggregation and writes a week once a later one has begun; ``late audit`` is a
    stateless filter. Neither has a time limit after which reports are ignored.
 
-Because reports can be delivered late, stages 1-3 and the weekly windows emit
+Because reports can be delivered late, stages 1, 2a, 3 and the weekly windows emit
 versioned rows; the current table is the highest version per key
-(``current_*`` readers). Stages 2b, 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
+(``current_*`` readers). Stage 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
 running totals use a small per-key Python function over one key's rows of
 one micro-batch. All routing, state and shuffling is Spark's.
 """
@@ -267,14 +267,10 @@ def current_running_totals(spark: SparkSession, folders: StreamFolders) -> DataF
 # --------------------------------------------------------------------------
 # Stage 2b: newest reported day per location
 # --------------------------------------------------------------------------
-SNAPSHOT_SCHEMA = "location string, latest_date date, new_cases long, new_deaths long, regions long, version long"
-
-
 def latest_day_stream(flows: DataFrame) -> DataFrame:
-    """Newest day of each location with that day's newest flow version, as
-    an update-mode aggregation keyed by location. The maximum of a
-    (date, version, flows) struct is merged in every map task, so a busy
-    location ships one row per task, and its state is one struct."""
+    """Newest day of each location with that day's newest flow version. The maximum
+    of a (date, version, flows) struct is merged in every map task, so a busy
+    location ships one row per task."""
     newest = F.max(F.struct("date", "version", "new_cases", "new_deaths", "regions"))
     best = flows.groupBy("location").agg(newest.alias("s"))
     return best.select(
@@ -286,17 +282,35 @@ def latest_day_stream(flows: DataFrame) -> DataFrame:
     )
 
 
+def newest_day_reports(reports: DataFrame) -> DataFrame:
+    """The reports of each location's newest day. The newest days are few, so they
+    are sent to the reports, which needn't be sorted or moved."""
+    newest = reports.groupBy("location").agg(F.max("date").alias("date"))
+    return reports.join(F.broadcast(newest), ["location", "date"], "left_semi")
+
+
+def _write_snapshot(output: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: of all reports so far, store the counted ones of each
+    location's newest day, then that day's flows. Later batches need no others, as a
+    location's newest day never moves back."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = newest_snapshot(spark, f"{output}/counted", COUNTED_SCHEMA, batch_id)
+        known = before.unionByName(batch.select(*before.columns))
+        counted = write_once(spark, latest_revisions(newest_day_reports(known)), batch_folder(f"{output}/counted", batch_id))
+        _write_batch_once(output)(daily_flows(counted), batch_id)
+
+    return write
+
+
 def run_latest_snapshot(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
-    flows = run_daily_flows(spark, source, root, trigger, max_files_per_trigger)
-    folders = stream_folders(spark, "latest_snapshot", source, root)
-    return run_versioned_updates(
-        latest_day_stream(flow_versions(spark, flows, stream=True, max_files_per_trigger=max_files_per_trigger)), folders, trigger
-    )
+    folders = stream_folders(spark, "newest_days", source, root)
+    return run_batches(report_stream(spark, source, max_files_per_trigger), folders, _write_snapshot(folders.output), trigger)
 
 
 def current_latest_snapshot(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    rows = read_versions(spark, folders, SNAPSHOT_SCHEMA)
-    return latest_version(rows, ["location"], ["latest_date", "new_cases", "new_deaths", "regions"])
+    return latest_day_stream(flow_versions(spark, folders))
 
 
 # --------------------------------------------------------------------------

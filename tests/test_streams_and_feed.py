@@ -105,6 +105,22 @@ def test_a_day_with_very_many_regions_takes_no_longer_than_its_reports(spark):
     assert time.monotonic() - began < 60
 
 
+def test_the_snapshot_stores_only_reports_of_the_newest_days(spark):
+    source, root = tempfile.mkdtemp(prefix="report-source-"), tempfile.mkdtemp(prefix="stream-root-")
+
+    def send(*reports):
+        made = [(i, "Ora", region, dt.date(2023, 1, day), cases, 0, None, revision, "made up", dt.datetime(2023, 1, 9)) for i, region, day, cases, revision in reports]
+        spark.createDataFrame(made, R.CASE_REPORTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        return R.run_latest_snapshot(spark, source, root=root)
+
+    # Made-up reports: a second region and a correction of the newest day come later, with a late report of an older day.
+    send((1, "north", 1, 5, 1), (2, "south", 1, 6, 1), (3, "north", 2, 7, 1))
+    folders = send((4, "south", 2, 8, 1), (5, "north", 2, 9, 2), (6, "west", 1, 100, 1))
+    assert [tuple(r) for r in R.current_latest_snapshot(spark, folders).collect()] == [("Ora", dt.date(2023, 1, 2), 17, 0, 2)]
+    stored = R.newest_snapshot(spark, f"{folders.output}/counted", R.COUNTED_SCHEMA)
+    assert sorted((r.region, r.date.day, r.new_cases) for r in stored.collect()) == [("north", 2, 9), ("south", 2, 8)]
+
+
 def test_sessions_split_on_gaps_longer_than_gap(spark):
     epoch = dt.date(1970, 1, 1)
     rows = [([16, 0, 30, 7, 15],), ([3],)]
