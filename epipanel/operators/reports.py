@@ -53,7 +53,11 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
 def daily_flows(reports: DataFrame) -> DataFrame:
     """National daily flows: per (location, date) the sums over the counted
     report of each region; ``new_tests`` is NULL when no region has tests."""
-    counted = latest_revisions(reports)
+    return national_sums(latest_revisions(reports))
+
+
+def national_sums(counted: DataFrame) -> DataFrame:
+    """Per (location, date) the sums over its regions' counted reports."""
     return counted.groupBy("location", "date").agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),

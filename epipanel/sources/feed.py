@@ -239,11 +239,12 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return min((str(f.getPath().getParent()) for f in found or ()), default=None)
 
 
-def write_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+def write_once(spark: SparkSession, df: DataFrame, folder: str, by_date: bool = True) -> DataFrame:
     """Write ``df`` below ``folder`` unless a complete copy is already there,
-    then read the stored rows back (which also cuts the lineage)."""
+    then read the stored rows back (which also cuts the lineage). Rows with a date
+    are laid out by it, unless ``by_date`` is false."""
     if complete_attempt(spark, folder) is None:
-        if "date" in df.columns and "reason" not in df.columns:
+        if by_date and "date" in df.columns and "reason" not in df.columns:
             df = df.repartitionByRange("date").sortWithinPartitions("date", "location")
         df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
     return spark.read.schema(df.schema).parquet(complete_attempt(spark, folder))

@@ -25,9 +25,8 @@ Stages
 
 Because reports can be delivered late, stages 1, 2a, 3 and the weekly windows emit
 versioned rows; the current table is the highest version per key
-(``current_*`` readers). Stage 3 and the weekly windows are update-mode aggregations evaluated in the JVM; the
-running totals use a small per-key Python function over one key's rows of
-one micro-batch. All routing, state and shuffling is Spark's.
+(``current_*`` readers). Stage 3 and the weekly windows are update-mode aggregations; the running totals
+are summed anew from the earliest day that a batch changes. All routing, state and shuffling is Spark's.
 """
 
 from __future__ import annotations
@@ -36,16 +35,15 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from epipanel.operators.reports import daily_flows, latest_revisions
+from epipanel.functions.expressions import running_sum
+from epipanel.operators.reports import daily_flows, latest_revisions, national_sums
 from epipanel.sources.feed import write_once
 from epipanel.sources.session_tables import work_dir
 from epipanel.sources.tables import CASE_REPORTS_SCHEMA, table_path
-from epipanel.streaming.keyed_state import running_totals
 from epipanel.streaming.snapshots import batch_folder, newest_snapshot, overlay, stored_batches
 
 # --------------------------------------------------------------------------
@@ -173,13 +171,12 @@ def _write_flows(output: str) -> Callable[[DataFrame, int], None]:
     hold of them. A region's report is a maximum, so batches can be merged in any order."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.sparkSession.read.schema(COUNTED_SCHEMA)
-        _write_batch_once(f"{output}/counted")(latest_revisions(batch), batch_id)
-        counted = stored.parquet(f"{output}/counted/batch-{batch_id:012d}")
+        spark, folder = batch.sparkSession, f"{output}/counted"
+        counted = write_once(spark, latest_revisions(batch), batch_folder(folder, batch_id), by_date=False)
         if batch_id > 0:
             touched = counted.select("location", "date").distinct()
-            counted = stored.parquet(f"{output}/counted/batch-*").join(touched, ["location", "date"], "left_semi")
-        _write_batch_once(output)(daily_flows(counted), batch_id)
+            counted = latest_revisions(stored_batches(spark, folder, COUNTED_SCHEMA).join(touched, ["location", "date"], "left_semi"))
+        _write_batch_once(output)(national_sums(counted), batch_id)
 
     return write
 
@@ -226,7 +223,7 @@ def read_versions(
 
 
 def run_daily_flows(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
-    folders = stream_folders(spark, "national_flows", source, root)
+    folders = stream_folders(spark, "day_flows", source, root)
     return run_batches(report_stream(spark, source, max_files_per_trigger), folders, _write_flows(folders.output), trigger)
 
 
@@ -247,20 +244,37 @@ def current_daily_flows(spark: SparkSession, folders: StreamFolders) -> DataFram
 # Stage 2a: running totals per location
 # --------------------------------------------------------------------------
 TOTALS_SCHEMA = "location string, date date, total_cases long, total_deaths long, version long"
-_TOTALS_STATE = "days string, version long"
+
+
+def totals_from(flows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Running totals of the locations in ``changed`` from their ``first`` changed day
+    onwards, by the newest version of each day in ``flows``. One exchange and one sort serve all steps."""
+    versions = Window.partitionBy("location").orderBy("date", "version")
+    known = flows.join(changed, "location").withColumn("next", F.lead("date").over(versions))
+    newest = known.filter("next IS NULL OR next > date")
+    totals = newest.select("location", "date", running_sum("new_cases").alias("total_cases"), running_sum("new_deaths").alias("total_deaths"), "first")
+    return totals.filter("date >= first").drop("first")
+
+
+def _write_totals(flows: StreamFolders, output: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: the totals that the batch's daily flows change."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.groupBy("location").agg(F.min("date").alias("first"))
+        _write_batch_once(output)(totals_from(flow_versions(batch.sparkSession, flows), changed), batch_id)
+
+    return write
 
 
 def run_running_totals(spark: SparkSession, source: str, root: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamFolders:
     flows = run_daily_flows(spark, source, root, trigger, max_files_per_trigger)
-    folders = stream_folders(spark, "running_totals", source, root)
-    stream = flow_versions(spark, flows, stream=True, max_files_per_trigger=max_files_per_trigger).groupBy("location").applyInPandasWithState(
-        running_totals, TOTALS_SCHEMA, _TOTALS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return run_to_sink(stream, folders, trigger)
+    folders = stream_folders(spark, "location_totals", source, root)
+    stream = flow_versions(spark, flows, stream=True, max_files_per_trigger=max_files_per_trigger)
+    return run_batches(stream, folders, _write_totals(flows, folders.output), trigger)
 
 
 def current_running_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    totals = read_sink(spark, folders, TOTALS_SCHEMA)
+    totals = read_versions(spark, folders, TOTALS_SCHEMA)
     return latest_version(totals, ["location", "date"], ["total_cases", "total_deaths"])
 
 

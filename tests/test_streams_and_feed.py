@@ -105,6 +105,15 @@ def test_a_day_with_very_many_regions_takes_no_longer_than_its_reports(spark):
     assert time.monotonic() - began < 60
 
 
+def test_totals_are_summed_anew_from_the_first_changed_day(spark):
+    # Made-up flows: the second day was revised, and its new version is stored twice.
+    rows = [("Ora", 1, 5, 0), ("Ora", 2, 3, 0), ("Ora", 2, 7, 1), ("Ora", 2, 7, 1), ("Ora", 3, 4, 0), ("Elsewhere", 2, 1, 0)]
+    flows = spark.createDataFrame([(name, dt.date(2023, 1, day), cases, 1, None, 1, version) for name, day, cases, version in rows], R.FLOW_SCHEMA)
+    changed = spark.createDataFrame([("Ora", dt.date(2023, 1, 2))], "location string, first date")
+    got = sorted(tuple(r) for r in R.totals_from(flows, changed).collect())
+    assert got == [("Ora", dt.date(2023, 1, 2), 12, 2), ("Ora", dt.date(2023, 1, 3), 16, 3)]
+
+
 def test_the_snapshot_stores_only_reports_of_the_newest_days(spark):
     source, root = tempfile.mkdtemp(prefix="report-source-"), tempfile.mkdtemp(prefix="stream-root-")
 
