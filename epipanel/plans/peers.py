@@ -20,16 +20,19 @@ def nearest_points(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     ``points`` has an id and an array ``at``. Points are laid out in cells, and
     each is compared with those in its own and the adjoining cells. Its search ends when
     ``k`` neighbours lie within one cell's width, as nothing outside can
-    be nearer; the others go on with cells twice as wide. Ties go to the
-    smaller id. Points at the same place stand for each other, so a crowd of
+    be nearer; the others go on with cells twice as wide. Only pairs that near are ranked
+    before the last round. The first cells suit the middle half of the points, so a few far ones
+    don't make crowded cells of the rest. Ties go to the smaller id. Points at the same place stand for each other, so a crowd of
     equal points is not compared pair by pair."""
     work_dir(points.sparkSession)
     # Of equal points no more than k + 1 can be among anyone's nearest.
     place = Window.partitionBy("at").orderBy("id")
     stored = points.withColumn("nth", F.row_number().over(place)).filter(F.col("nth") <= k + 1).drop("nth").checkpoint()
     extent = [F.max(F.col("at")[i]) - F.min(F.col("at")[i]) for i in range(dimensions)]
-    n, widest = points.agg(F.count("*"), F.greatest(*extent, F.lit(0.0)) if dimensions else F.lit(0.0)).first()
-    width = (widest or 0.0) / max(1.0, n ** (1 / max(1, dimensions))) or 1.0
+    quarters = [F.percentile_approx(F.col("at")[i], [0.25, 0.75]) for i in range(dimensions)]
+    middle = [q[1] - q[0] for q in quarters]
+    n, widest, usual = points.agg(F.count("*"), *[F.greatest(*spread, F.lit(0.0), F.lit(0.0)) for spread in (extent, middle)]).first()
+    width = max(usual or 0.0, (widest or 0.0) / 1000) / max(1.0, n ** (1 / max(1, dimensions))) or 1.0
     found, searching = None, points
     while True:
         cells = {f"cell_{i}": F.floor(F.col("at")[i] / width) for i in range(dimensions)}
@@ -40,13 +43,14 @@ def nearest_points(points: DataFrame, dimensions: int, k: int) -> DataFrame:
         pairs = (asked.join(other, [*cells]) if cells else asked.crossJoin(other)).filter("id <> other").select(
             "id", "other", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance")
         )
+        is_last = width > (widest or 0.0)
         nearest = Window.partitionBy("id").orderBy("distance", "other")
-        ranked = pairs.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
-        if width > (widest or 0.0):
+        ranked = (pairs if is_last else pairs.filter(F.col("distance") <= width)).withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+        if is_last:
             # Everything lies in adjoining cells now.
             return ranked if found is None else found.union(ranked)
         ranked = ranked.checkpoint()
-        settled = ranked.filter((F.col("rank") == k) & (F.col("distance") <= width)).select("id")
+        settled = ranked.filter(F.col("rank") == k).select("id")
         done = ranked.join(settled, "id", "left_semi")
         found = done if found is None else found.union(done)
         searching = searching.join(settled, "id", "left_anti").checkpoint()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -202,3 +203,14 @@ def test_missing_revisions_count_as_no_cases(spark):
     ]
     [row] = outbreaks.nowcast_recent_cases(spark.createDataFrame(rows, CASE_REPORTS_SCHEMA)).collect()
     assert row.reported_cases == 7
+
+
+def test_a_far_point_does_not_crowd_the_cells_of_the_others(spark):
+    # Made-up points: a close grid of 20,000 and a single one far away.
+    grid = spark.range(20_000).selectExpr("string(id) AS id", "array(id % 200 / 200D, id DIV 200 / 100D) AS at")
+    far = spark.createDataFrame([("far", [1000.0, 1000.0])], "id string, at array<double>")
+    began = time.monotonic()
+    nearest = peers.nearest_points(grid.union(far), 2, 2)
+    assert nearest.count() == 2 * 20_001
+    assert sorted(r.other for r in nearest.filter("id = '10100'").collect()) == ["10099", "10101"]
+    assert time.monotonic() - began < 60
