@@ -73,15 +73,16 @@ def nearest_curves(curves: DataFrame, k: int) -> DataFrame:
     nearby, give or take the distance. Curves are laid out in cells by the sums of both
     halves; one cell width bounds the distance of all that share no cell. A
     search ends when ``k`` curves lie within that width, and the others go on with cells twice
-    as wide. Equal curves stand for each other, so a crowd of them isn't compared pair by pair."""
+    as wide. Only pairs that near are ranked before the last round. Equal curves stand for each other, so a crowd of them isn't compared pair by pair."""
     work_dir(curves.sparkSession)
+    curves = curves.checkpoint()
     length = 2 * REACH + 1
 
     def half(first: int, end: int, pick) -> Column:
         near = [[F.col("curve")[j] for j in range(max(0, i - WARP), min(length, i + WARP + 1))] for i in range(first, end)]
         return _sum_of([pick(*own) for own in near])
 
-    asked = curves.select("location", "peak_week", "curve", *[_sum_of([F.col("curve")[i] for i in range(*half_of)]).alias(name) for name, half_of in HALVES.items()]).checkpoint()
+    asked = curves.select("location", "peak_week", "curve", *[_sum_of([F.col("curve")[i] for i in range(*half_of)]).alias(name) for name, half_of in HALVES.items()])
     # Whatever week is ruled out, k of the equal curves in the first k + 1 weeks are enough.
     week = Window.partitionBy("curve").orderBy("peak_week")
     own = Window.partitionBy("curve", "peak_week").orderBy("location")
@@ -98,13 +99,14 @@ def nearest_curves(curves: DataFrame, k: int) -> DataFrame:
         looked_up = asked.select("*", *[F.floor(F.col(name) / width).alias(f"cell_{name}") for name in HALVES])
         pairs = looked_up.join(cells, [f"cell_{name}" for name in HALVES]).filter("location <> other AND peak_week <> other_week")
         measured = pairs.select("location", "peak_week", "other", "other_week", warped_distance("curve", "other_curve").alias("distance"))
+        is_last = width >= REACH
         nearest = Window.partitionBy("location").orderBy("distance", "other")
-        ranked = measured.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
-        if width >= REACH:
+        ranked = (measured if is_last else measured.filter(F.col("distance") <= width)).withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+        if is_last:
             # No sum of a half exceeds this width, so every curve has been compared.
             return ranked if found is None else found.union(ranked)
         ranked = ranked.checkpoint()
-        settled = ranked.filter((F.col("rank") == k) & (F.col("distance") <= width)).select("location")
+        settled = ranked.filter(F.col("rank") == k).select("location")
         done = ranked.join(settled, "location", "left_semi")
         found = done if found is None else found.union(done)
         asked = asked.join(settled, "location", "left_anti").checkpoint()
