@@ -38,13 +38,32 @@ def stale_locations(deaths: DataFrame, vacc: DataFrame, socio: DataFrame) -> Dat
     return union_all(*parts)
 
 
+def rows_of_months_with_repeats(table: DataFrame) -> DataFrame:
+    """The rows of every month in which a location has more rows than days.
+
+    A key that occurs more than once always lies in such a month. Telling
+    them takes one count and one bit per day for each location and month, far
+    less memory than a group for every row. A missing date counts as one day
+    of a month of its own."""
+    month = F.trunc("date", "month")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date"))
+    days = F.coalesce(F.bit_count(F.bit_or(day_bit)), F.lit(1))
+    repeats = (
+        table.groupBy(F.col("location").alias("place"), month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), days.alias("days"))
+        .filter(F.col("n") > F.col("days"))
+    )
+    same_month = F.col("location").eqNullSafe(F.col("place")) & month.eqNullSafe(F.col("month"))
+    return table.join(repeats, same_month, "left_semi")
+
+
 def duplicate_keys(table: DataFrame, table_name: str) -> DataFrame:
     """Keys of one table that occur more than once, with the number of rows
-    (copies) and of distinct whole rows (versions). Copies are counted
-    map-side before the first exchange, so a key with very many copies never
-    gathers its raw rows in one task."""
+    (copies) and of distinct whole rows (versions). Whole rows are compared
+    only in months that hold a repeated key. Their copies are counted before
+    rows are exchanged by version, so many copies of a row travel as one."""
     cols = table.columns
-    per_version = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    per_version = rows_of_months_with_repeats(table).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_version.groupBy("location", "date").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
@@ -59,7 +78,7 @@ def validate_panel_keys(
     """Keys that occur more than once in the typed daily tables.
 
     With ``fail_on_conflict`` the run fails when any key holds more than one
-    distinct row. The test is part of the plan, so the tables are read once."""
+    distinct row. The test is part of the plan and needs no run of its own."""
     result = union_all(
         duplicate_keys(deaths, "deaths"),
         duplicate_keys(vacc, "vaccinations"),

@@ -72,6 +72,14 @@ def test_copies_merge_before_the_first_exchange(spark, small_dir):
     assert first_node(keys, "HashAggregate") < first_node(keys, "Exchange")
 
 
+def test_whole_rows_are_compared_only_in_months_with_repeats(spark, small_dir):
+    # A group for every whole row would fill a task's memory on large tables.
+    text = plan(jobs.validate_panel_keys(spark, small_dir))
+    semi_join = re.search(r"^\((\d+)\) \w+Join\b.*\n(?:.+\n)*?Join type: LeftSemi", text, re.M)
+    whole_rows = re.search(r"^\((\d+)\) HashAggregate\b.*\n(?:.+\n)*?Keys \[9\]", text, re.M)
+    assert semi_join and int(semi_join[1]) < int(whole_rows[1])
+
+
 # --------------------------------------------------------------------------
 # Properties
 # --------------------------------------------------------------------------

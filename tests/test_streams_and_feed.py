@@ -283,6 +283,21 @@ def test_keys_with_disagreeing_rows_fail_the_run(spark):
         validate_panel_keys(differing, copies, copies).collect()
 
 
+def test_repeated_keys_are_found_whatever_their_month(spark):
+    from epipanel.plans.quality import rows_of_months_with_repeats, validate_panel_keys
+
+    last, before_1970 = dt.date(2023, 1, 31), dt.date(1969, 12, 31)
+    january = [("A", dt.date(2023, 1, d), 1) for d in range(1, 32)]
+    unique = [("A", dt.date(2023, 2, d), 1) for d in range(1, 29)] + [("B", last, 1), ("B", None, 1), (None, before_1970, 1)]
+    repeated = [("A", last, 2), ("C", None, 1), ("C", None, 1), (None, last, 1), (None, last, 1), (None, last, 3), ("D", before_1970, None), ("D", before_1970, None)]
+    table = spark.createDataFrame(january + unique + repeated, "location string, date date, cases int")
+    found = validate_panel_keys(table, table.limit(0), table.limit(0), fail_on_conflict=False).collect()
+    assert {tuple(r)[1:] for r in found} == {("A", last, 2, 2), ("C", None, 2, 1), (None, last, 3, 2), ("D", before_1970, 2, 1)}
+    assert len(found) == 4
+    # Months without a repeated day are left out before whole rows are compared.
+    assert sorted(map(str, rows_of_months_with_repeats(table).collect())) == sorted(map(str, spark.createDataFrame(january + repeated, table.schema).collect()))
+
+
 # --------------------------------------------------------------------------
 # Running-total state function, against a plain recomputation
 # --------------------------------------------------------------------------
