@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import re
 import time
 
 import numpy as np
@@ -205,6 +206,27 @@ def test_missing_revisions_count_as_no_cases(spark):
     assert row.reported_cases == 7
 
 
+def test_recent_cases_are_estimated_from_one_shuffle_of_the_reports(spark):
+    def report(report_id, location, date, cases, revision, days_later):
+        sent = dt.datetime.combine(date, dt.time(12)) + dt.timedelta(days=days_later)
+        return report_id, location, "r", date, cases, 0, None, revision, "press_release", sent
+
+    earlier = MONDAY - dt.timedelta(days=60)
+    rows = [
+        report(1, "Ora", earlier, 5, 1, 1), report(2, "Ora", earlier, 10, 2, 9),
+        # A lower revision that comes last changes nothing, nor does a copy.
+        report(3, "Ora", earlier, 99, 1, 20), report(2, "Ora", earlier, 10, 2, 9),
+        report(4, "Ora", MONDAY, 4, 1, 1), report(5, None, earlier, 5, 1, 1), report(6, None, MONDAY, 3, 1, 1),
+        report(7, "Pia", MONDAY, 2, 1, 1),
+    ]
+    found = outbreaks.nowcast_recent_cases(spark.createDataFrame(rows, CASE_REPORTS_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(location#\d+, region#", plan)) == 1
+    assert {tuple(r) for r in found.collect()} == {
+        ("Ora", MONDAY, 0, 4, 0.5, 8.0), (None, MONDAY, 0, 3, None, None), ("Pia", MONDAY, 0, 2, None, None)
+    }
+
+
 def test_a_far_point_does_not_crowd_the_cells_of_the_others(spark):
     # Made-up points: a close grid of 20,000 and a single one far away.
     grid = spark.range(20_000).selectExpr("string(id) AS id", "array(id % 200 / 200D, id DIV 200 / 100D) AS at")
