@@ -71,7 +71,7 @@ def merge_into_continent_totals(spark: SparkSession, wide: DataFrame, deaths: Da
     changes = signed_changes(changed_days(delivered, current))
     both = before.withColumn("changed_days", F.lit(0).cast("long")).unionByName(changes)
     after = write_once(spark, both.groupBy("continent").agg(*[F.sum(c).alias(c) for c in (*TOTALS, "changed_days")]), f"{folder}/totals")
-    merged = write_once(spark, upsert(current, delivered), f"{folder}/deaths")
+    merged = write_once(spark, upsert(current, delivered), f"{folder}/deaths", by_date=False)
 
     def total(name: str, side: str) -> Column:
         return F.when(F.col(f"{side}.{name}_values") > 0, F.col(f"{side}.{name}_sum")).alias(f"{name}_{side}")

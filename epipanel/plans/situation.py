@@ -66,7 +66,7 @@ def weekly_situation_report(
     folder = f"{folder}/situation-{version_tag(deaths)}-{version_tag(vaccinations)}"
 
     def updated(table: DataFrame, columns: list[str], name: str) -> DataFrame:
-        return write_once(spark, upsert(drop_exact_copies(table.select(*columns)), delivered.select(*columns)), f"{folder}/{name}")
+        return write_once(spark, upsert(drop_exact_copies(table.select(*columns)), delivered.select(*columns)), f"{folder}/{name}", by_date=False)
 
     deaths = updated(deaths, DEATHS_SCHEMA.fieldNames(), "deaths")
     vaccinations = updated(vaccinations, VACCINATIONS_SCHEMA.fieldNames(), "vaccinations")

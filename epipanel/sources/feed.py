merge_feed_into_panel: replace days while rows are laid out by date

Symptom: merge_feed_into_panel moved about twelve times its input through shuffles.
Evidence: Each daily table was shuffled by row, then by key for an anti-join, then by date for writing, and its keys again for the counts.
Fix: upsert() shuffles old and new rows together by date, which is also the order they are stored in, and drops replaced days there. The counts come from one bit per day for each location and month. Exact copies are still merged before any shuffle.
Effect: at 1 GB of input CPU 1064 -> 953 s, shuffle 2.97 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.57 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 4642 -> 3422 s, shuffle 26.43 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.36 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 990 -> 638 MB; with hot keys, at 1 GB of input CPU 1044 -> 960 s, shuffle 2.98 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.57 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -269,8 +269,37 @@ def stored_validation(spark: SparkSession, wide: DataFrame, out_root: str | None
 
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """``current`` with the rows of ``incoming`` added, which replace those of
-    the same location and date."""
-    return current.join(incoming.select("location", "date"), ["location", "date"], "left_anti").unionByName(incoming)
+    the same location and date; these two columns come first.
+
+    Both are shuffled once, by ranges of dates, and come out laid out by date,
+    so that ``write_once`` needs no shuffle of its own (``by_date=False``)."""
+    rows = current.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
+    same_day = Window.partitionBy("date", "location")
+    marked = rows.repartitionByRange("date").withColumn("has_new", F.max("is_new").over(same_day))
+    # A missing location or date equals no other.
+    merged = marked.filter("is_new OR NOT has_new OR location IS NULL OR date IS NULL")
+    return merged.select("location", "date", *[c for c in current.columns if c not in ("location", "date")])
+
+
+def merge_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row: the days of ``current`` that ``incoming`` replaces, those it
+    adds and those that are kept.
+
+    Each location and month has one bit per day, so only a row for each month
+    is shuffled and held in memory. A missing date has a bit of its own."""
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(F.dayofmonth("date"), F.lit(0)))
+    none = F.lit(0).cast("long")
+
+    def days(rows: DataFrame, in_table: Column, in_feed: Column) -> DataFrame:
+        return rows.select("location", F.trunc("date", "month").alias("month"), in_table.alias("in_table"), in_feed.alias("in_feed"))
+
+    both = days(current, day_bit, none).unionByName(days(incoming, none, day_bit))
+    months = both.groupBy("location", "month").agg(F.bit_or("in_table").alias("in_table"), F.bit_or("in_feed").alias("in_feed"))
+    return months.selectExpr(
+        "coalesce(sum(bit_count(in_table & in_feed)), 0) AS rows_replaced",
+        "coalesce(sum(bit_count(in_feed & ~in_table)), 0) AS rows_inserted",
+        "coalesce(sum(bit_count(in_table & ~in_feed)), 0) AS rows_kept",
+    )
 
 
 def load_wide_feed(spark: SparkSession, wide: DataFrame, out_root: str | None = None) -> FeedLoad:
@@ -301,18 +330,9 @@ def merge_feed_into_panel(
         cols = schema.fieldNames()
         current = panel[name].select(*cols).distinct()
         incoming = load.tables[name]
-        keys_current = current.select("location", "date").distinct().withColumn("in_table", F.lit(True))
-        keys_feed = incoming.select("location", "date").withColumn("in_feed", F.lit(True))
-        both = keys_current.join(keys_feed, ["location", "date"], "full_outer")
-        counts.append(
-            both.agg(
-                F.count(F.when(F.col("in_table") & F.col("in_feed"), 1)).alias("rows_replaced"),
-                F.count(F.when(F.col("in_feed") & F.col("in_table").isNull(), 1)).alias("rows_inserted"),
-                F.count(F.when(F.col("in_table") & F.col("in_feed").isNull(), 1)).alias("rows_kept"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
+        counts.append(merge_counts(panel[name], incoming).select(F.lit(name).alias("table_name"), "*"))
         tag = version_tag(panel[name])
-        merged[name] = write_once(spark, upsert(current, incoming.select(*cols)), f"{load.folder}/merged-{name}-{tag}")
+        merged[name] = write_once(spark, upsert(current, incoming.select(*cols)), f"{load.folder}/merged-{name}-{tag}", by_date=False)
     summary = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return summary, merged
 

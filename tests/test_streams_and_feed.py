@@ -256,6 +256,28 @@ def test_merge_keeps_keys_unique_and_counts_add_up(spark, small_dir):
     assert sorted(summary2.collect()) == sorted(summary.collect())
 
 
+def test_an_upsert_shuffles_rows_once_and_lays_them_out_by_date(spark):
+    def rows(*made):
+        return spark.createDataFrame([(place, day and dt.date(2023, 1, day), cases) for place, day, cases in made], "location string, date date, new_cases long")
+
+    # Made-up rows: Ora's second day holds two different rows, and two rows lack a part of their key.
+    current = rows(("Ora", 1, 1), ("Ora", 2, 2), ("Ora", 2, 3), ("Pia", 1, 4), ("Pia", 1, 5), (None, 1, 6), ("Ora", None, 7))
+    incoming = rows(("Pia", 1, 8), ("Pia", 3, None))
+    merged = feed.upsert(current, incoming)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert feed.upsert(current.select("new_cases", "date", "location"), incoming).columns == ["location", "date", "new_cases"]
+    stored = feed.write_once(spark, merged, tempfile.mkdtemp(prefix="upsert-") + "/merged", by_date=False)
+    assert sorted((r.location, r.date and r.date.day, r.new_cases) for r in stored.filter("location IS NOT NULL AND date IS NOT NULL").collect()) == [
+        ("Ora", 1, 1), ("Ora", 2, 2), ("Ora", 2, 3), ("Pia", 1, 8), ("Pia", 3, None)
+    ]
+    assert sorted(r.new_cases for r in stored.filter("location IS NULL OR date IS NULL").collect()) == [6, 7]
+    assert stored.groupBy("date").agg(F.count_distinct("_metadata.file_path").alias("files")).filter("files > 1").count() == 0
+
+    assert feed.merge_counts(current, incoming).collect() == [(1, 1, 4)]
+    assert feed.merge_counts(current.limit(0), incoming.limit(0)).collect() == [(0, 0, 0)]
+
+
 def test_result_table_rejects_long_names(spark):
     ddl = "continent VARCHAR(200), location VARCHAR(200), first_dose_per_population DECIMAL(10,4)"
     long_name = "x" * 201  # made up: longer than the declared column
