op6_top_vectors: search queries in batches by matrix products

Symptom: op6_top_vectors spent most of its CPU time in Python, far more than its multiplications need.
Evidence: Each query was searched by itself in every block of candidates, with copies of single postings and sorted lists of tuples; a pair of blocks took 1.07 s where the plain products take 0.02 s.
Fix: MaxScore now works on 64 queries at a time. Essential terms are added by matrix products, and the rest is looked up one candidate at a time only once few can still compete.
Effect: at 0.6 GB of input CPU 264 -> 193 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4817 -> 612 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 124 -> 11 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 240 -> 197 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,10 @@
 """Exact best matches of query vectors by inner product, with MaxScore.
 
-Every dimension is a term whose postings are the candidates' values. For each
-query the terms whose upper bounds together could still lift a candidate into
-the result are essential: their postings are added up for all candidates. The
-other terms are only looked up for candidates that can still compete.
+Every dimension is a term whose postings are the candidates' values. The terms
+whose upper bounds together could still lift any candidate into the result are
+essential: their postings are added up for all candidates. Further terms are
+only looked up for candidates that can still compete, once these are few.
+Queries are searched in batches, so that adding up is a product of matrices.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from pyspark.sql.window import Window
 
 # Numbers in a block of candidates, and in a block of queries.
 SHARD_NUMBERS, QUERY_NUMBERS = 1 << 17, 1 << 16
-# Candidates scored together; the bar rises after each step.
-STEP = 1024
+# Queries and candidates scored together; the bars rise after each step.
+BATCH, STEP = 64, 1024
+# Terms added between two looks at who can still compete, and the share of
+# candidates below which terms are looked up one candidate at a time.
+TERMS, FEW = 16, 1 / 16
+LOWEST = np.iinfo(np.int64).min
 SCALE = 256
 
 
@@ -65,42 +70,56 @@ def _blocks(vectors: DataFrame, numbers: int, prefix: str) -> DataFrame:
     return vectors.mapInArrow(run, f"{prefix}_size long, {prefix}_ids binary, {prefix}_values binary")
 
 
-def best_in_shard(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The query's ``k`` best (score, id) among a shard's candidates, ties to
-    smaller ids. ``postings`` has a row for each term; ``low`` and ``high``
-    are the terms' bounds."""
-    most = np.maximum(query * low, query * high)
-    least = np.minimum(query * low, query * high)
-    terms = np.argsort(least - most, kind="stable")
-    most, least = most[terms], least[terms]
-    # Most that the terms from i on can add, and the same above what every candidate has of them.
-    rest = np.concatenate([np.cumsum(most[::-1])[::-1], [0]])
-    spread = np.concatenate([np.cumsum((most - least)[::-1])[::-1], [0]])
-    floor, bar, best = least.sum(), None, []
+def _best_of_each(k: int, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rank and columns of each query's ``k`` best matches, ties to smaller ids."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    best = rank < k
+    return rank[best], query[best], ids[best], score[best]
+
+
+def best_in_shard(asked: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, id, score) of each query's ``k`` best among a shard's candidates,
+    ties to smaller ids. ``asked`` has a row for each query, ``postings`` one
+    for each term; ``ids`` are in rising order."""
+    ends = asked * postings.min(axis=1), asked * postings.max(axis=1)
+    most, least = np.maximum(*ends), np.minimum(*ends)
+    # Most that the terms from i on can add, and the same above the least that any candidate has of them.
+    rest, spread = (np.pad(x[:, ::-1].cumsum(axis=1)[:, ::-1], ((0, 0), (0, 1))) for x in (most, most - least))
+    highest = least.sum(axis=1)[:, None] + spread
+    terms = len(postings)
+    bar = np.full(len(asked), LOWEST, postings.dtype)
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, postings.dtype)
     for first in range(0, len(ids), STEP):
         part = slice(first, first + STEP)
-        alive = np.flatnonzero(ids[part] != own_id)
-        essential = len(terms)
-        if bar is not None:
-            if floor + spread[0] < bar:
-                break
-            essential = max(1, min(len(terms), int((floor + spread >= bar).sum())))
-        score = query[terms[:essential]] @ postings[terms[:essential], part]
-        score = score[alive]
-        at = essential
-        while bar is not None and len(alive):
-            competes = score + rest[at] >= bar
-            alive, score = alive[competes], score[competes]
-            if at == len(terms):
-                break
-            more = terms[at : at + 8]
-            score = score + query[more] @ postings[np.ix_(more, first + alive)]
-            at = min(at + 8, len(terms))
-        best += zip((-score).tolist(), ids[part][alive].tolist())
-        best = sorted(best)[:k]
-        if len(best) == k:
-            bar = -best[-1][0]
-    return [(int(-score), vec_id) for score, vec_id in best]
+        # The essential terms: no candidate can be ruled out before they are added.
+        added = min(terms, int((highest >= bar[:, None]).sum(axis=1).max()))
+        sums = asked[:, :added] @ postings[:added, part]
+        competes = sums + rest[:, added, None] >= bar[:, None]
+        while added < terms and np.count_nonzero(competes) > FEW * competes.size:
+            more = slice(added, added + TERMS)
+            sums += asked[:, more] @ postings[more, part]
+            added = min(added + TERMS, terms)
+            competes = sums + rest[:, added, None] >= bar[:, None]
+        if first == 0:
+            # All terms are added here, and the first k set the bar.
+            sums[ids[part] == own_ids[:, None]] = LOWEST
+            if sums.shape[1] > k:
+                competes = sums >= np.partition(sums, -k, axis=1)[:, -k, None]
+        query, at = np.nonzero(competes)
+        score, at = sums[query, at], at + first
+        for term in range(added, terms, TERMS):
+            more = slice(term, term + TERMS)
+            score = score + (asked[query, more] * postings[more, at].T).sum(axis=1)
+            still = score + rest[query, min(term + TERMS, terms)] >= bar[query]
+            query, at, score = query[still], at[still], score[still]
+        other = ids[at] != own_ids[query]
+        found = query[other], ids[at[other]], score[other]
+        rank, *best = _best_of_each(k, *map(np.concatenate, zip(best, found)))
+        full = rank == k - 1
+        bar[best[0][full]] = best[2][full]
+    return tuple(best)
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -124,19 +143,19 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5, vec_id: s
                 order = np.argsort(ids, kind="stable")
                 ids, postings = ids[order], np.frombuffer(row["shard_values"], np.int64).reshape(-1, size)[order].T
                 asked = np.frombuffer(row["query_values"], np.int64).reshape(-1, size)
-                if np.abs(asked).max() * float(np.abs(postings).max()) * size < 2**52:
-                    # Doubles hold such sums exactly and multiply faster.
-                    asked, postings = asked.astype(np.float64), postings.astype(np.float64)
-                postings = np.ascontiguousarray(postings)
-                low, high = postings.min(axis=1), postings.max(axis=1)
-                found = [
-                    (query_id, match, score)
-                    for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), asked)
-                    for score, match in best_in_shard(query, query_id, ids, postings, low, high, k)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["query_id", "vec_id", "score"]
-                )
+                # Terms in which candidates differ most come first.
+                terms = np.argsort(postings.min(axis=1) - postings.max(axis=1), kind="stable")
+                # Doubles hold sums below this exactly and multiply faster.
+                exact = np.abs(asked).max() * float(np.abs(postings).max()) * size < 2**52
+                kind = np.float64 if exact else np.int64
+                asked, postings = asked[:, terms].astype(kind), np.ascontiguousarray(postings[terms], kind)
+                query_ids = np.frombuffer(row["query_ids"], np.int64)
+                for first in range(0, len(asked), BATCH):
+                    own_ids = query_ids[first : first + BATCH]
+                    query, found, score = best_in_shard(asked[first : first + BATCH], own_ids, ids, postings, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own_ids[query]), pa.array(found), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"]
+                    )
 
     asked = _blocks(finite_vectors(queries, vec_id, embedding), QUERY_NUMBERS, "query")
     shards = _blocks(finite_vectors(candidates, vec_id, embedding), SHARD_NUMBERS, "shard")

@@ -115,6 +115,24 @@ def test_top_matches_equal_brute_force(spark):
     assert top_vectors.top_matches(df.limit(0), df).count() == 0
 
 
+@pytest.mark.parametrize("fading", [0.0, 0.2])
+@pytest.mark.parametrize("kind", [np.int64, np.float64])
+def test_batches_of_queries_find_the_best_of_several_steps(fading, kind):
+    draw = np.random.default_rng(11)
+    strength = 99 * np.exp(-fading * np.arange(48))
+    postings = np.floor(draw.normal(size=(3000, 48)) * strength).astype(kind).T
+    asked = np.floor(draw.normal(size=(20, 48)) * strength).astype(kind)
+    # Some ids come more than once, also that of a query.
+    ids = np.sort(draw.integers(0, 2500, 3000))
+    own_ids = ids[::150]
+    found = top_vectors.best_in_shard(asked, own_ids, ids, postings, 5)
+    expected = []
+    for query, scores in enumerate(asked @ postings):
+        others = sorted((-score, i) for score, i in zip(scores.tolist(), ids.tolist()) if i != own_ids[query])
+        expected += [(query, i, -score) for score, i in others[:5]]
+    assert list(zip(*(x.tolist() for x in found))) == expected
+
+
 def test_near_vectors_equal_brute_force(spark):
     rows, df = vectors(spark)
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
